@@ -1,0 +1,52 @@
+"""A keyed table on plain Parquet that a stream can merge into safely.
+
+Each micro-batch writes a complete new version ``v=<epoch>`` built from the
+latest version below its epoch. Re-running an epoch after a failure rebuilds
+the same version from the same inputs, so replays are idempotent, and readers
+never see a half-written table because a version counts only once its
+``_SUCCESS`` marker exists.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+VERSION_PREFIX = "v="
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
+
+    def versions(self) -> list[int]:
+        fs, jvm = self._fs()
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        if not fs.exists(root):
+            return []
+        out = []
+        for st in fs.listStatus(root):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith(VERSION_PREFIX):
+                done = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
+                if fs.exists(done):
+                    out.append(int(name[len(VERSION_PREFIX):]))
+        return sorted(out)
+
+    def _version_path(self, v: int) -> str:
+        return f"{self.path}/{VERSION_PREFIX}{v:012d}"
+
+    def read(self, below: int | None = None) -> DataFrame | None:
+        """The newest complete version, or the newest one below ``below``."""
+        vs = [v for v in self.versions() if below is None or v < below]
+        if not vs:
+            return None
+        return self.spark.read.parquet(self._version_path(vs[-1]))
+
+    def write(self, df: DataFrame, epoch: int) -> None:
+        df.write.mode("overwrite").parquet(self._version_path(epoch))
