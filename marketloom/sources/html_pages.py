@@ -153,6 +153,8 @@ def company_page_rows(payload_id: str, html: str) -> list[tuple]:
                     continue
                 label = cells[0].text().split("+")[0].strip().lower()
                 out.append((payload_id, "share", section, r, None, label, heads[-1] if heads else None, cells[-1].text()))
+                for c, (h, cell) in enumerate(zip(heads, cells[1:])):
+                    out.append((payload_id, "sharecell", section, r, c, label, h.strip(), cell.text()))
             continue
         for c, h in enumerate(heads):
             out.append((payload_id, "header", section, None, c, None, h.strip(), None))
