@@ -1,0 +1,37 @@
+"""Joins against a side whose size is bounded by something other than the data volume.
+
+A calendar of trading days, one benchmark series or a per-source limits table
+grows with time or configuration, not with the number of symbols or trades.
+Such a side is broadcast only after its row count is checked against the bound
+the caller states; a side over the bound falls back to a shuffle join, which
+adaptive execution may still turn into a broadcast from runtime sizes.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Rows in a side keyed by trading or calendar day: 200 years of days.
+CALENDAR_BOUND = 75_000
+# Rows in a small configuration table (one per source, index or category).
+CONFIG_BOUND = 10_000
+
+
+def fits(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on: str | Sequence[str] | Column,
+    max_rows: int,
+    how: str = "inner",
+) -> DataFrame:
+    """Join ``big`` to ``small``, broadcasting ``small`` only when it is within ``max_rows``."""
+    side = F.broadcast(small) if fits(small, max_rows) else small
+    return big.join(side, on, how)

@@ -1,44 +1,45 @@
 """Keyed merges on plain Parquet tables.
 
 Last-wins and first-wins are decided by an explicit order key, never by
-``dropDuplicates`` (which picks an arbitrary row). The winner per key is
-found with ``max_by``/``min_by`` over a struct of the row, a declarative
-aggregate that Spark combines map-side before the shuffle, so a key that holds
-a third of the rows still ships one partial row per task instead of all its
-rows to one reducer.
+``dropDuplicates`` (which picks an arbitrary row). The winner per key is the
+first row of ``row_number()`` over the key ordered by that order key. Spark
+plans this as a window group limit on both sides of the shuffle, so every map
+task ships at most one row per key (a key holding a third of the rows costs
+one row per task, not all its rows on one reducer), and columns the caller
+never reads are pruned from the scan.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketloom.session import work_path
 
 
-def _order(order: Sequence[str] | Column) -> Column:
-    if isinstance(order, Column):
-        return order
-    return F.struct(*[F.col(c) for c in order])
+def _order(order: Sequence[str] | Column, descending: bool) -> list[Column]:
+    cols = [order] if isinstance(order, Column) else [F.col(c) for c in order]
+    return [F.desc_nulls_last(c) if descending else F.asc_nulls_first(c) for c in cols]
 
 
 def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str] | Column, cols: Sequence[str] | None = None) -> DataFrame:
     """One row per key: the row with the greatest order key, nulls in its values included."""
-    return _pick(df, keys, order, cols, F.max_by)
+    return _pick(df, keys, order, cols, descending=True)
 
 
 def earliest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str] | Column, cols: Sequence[str] | None = None) -> DataFrame:
     """One row per key: the row with the smallest order key."""
-    return _pick(df, keys, order, cols, F.min_by)
+    return _pick(df, keys, order, cols, descending=False)
 
 
-def _pick(df, keys, order, cols, agg) -> DataFrame:
+def _pick(df, keys, order, cols, descending: bool) -> DataFrame:
     keys = list(keys)
     cols = [c for c in (cols or df.columns) if c not in keys]
-    picked = df.groupBy(*keys).agg(agg(F.struct(*[F.col(c) for c in cols]), _order(order)).alias("_w"))
-    return picked.select(*keys, *[F.col("_w")[c].alias(c) for c in cols])
+    w = Window.partitionBy(*keys).orderBy(*_order(order, descending))
+    ranked = df.withColumn("_pick_rn", F.row_number().over(w))
+    return ranked.where(F.col("_pick_rn") == 1).select(*keys, *cols)
 
 
 def upsert_latest(target: DataFrame | None, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

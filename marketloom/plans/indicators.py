@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketloom.operators.joins import CALENDAR_BOUND, join_small
 from marketloom.plans import common
 from marketloom.session import ship_by_value
 from marketloom.tables import catalog
@@ -151,27 +152,51 @@ def _returns(bars: DataFrame) -> DataFrame:
     return bars.withColumn("r", F.col("close") / F.lag("close").over(_w()) - 1)
 
 
+def _window_sums(df: DataFrame, cols: dict, n: int) -> DataFrame:
+    """Sums of each expression over the row and the previous ``n - 1``, with the row index.
+
+    Running sums over an unbounded-preceding frame cost one pass per symbol;
+    the sum over the last ``n`` rows is the running sum minus its value
+    ``n`` rows earlier. A sliding frame would re-aggregate all ``n`` rows for
+    every bar instead.
+    """
+    w = _w()
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
+    df = df.withColumn("_i", F.row_number().over(w))
+    for name, expr in cols.items():
+        df = df.withColumn(f"_c_{name}", F.sum(expr).over(running))
+    for name in cols:
+        df = df.withColumn(name, F.col(f"_c_{name}") - F.coalesce(F.lag(f"_c_{name}", n).over(w), F.lit(0.0)))
+    return df.drop(*[f"_c_{name}" for name in cols])
+
+
 def rolling_beta(spark: SparkSession, root: str, n: int = YEAR_ROWS) -> DataFrame:
     """Rolling beta, correlation, R² and annualised alpha of each stock against the benchmark index.
 
-    Returns are paired on dates both series trade; the benchmark is one index
-    series, bounded by the calendar, and is broadcast.
+    Returns are paired on dates both series trade. The benchmark is one index
+    series, a row per trading day, so the pairing join is sized by the
+    calendar, not by the stock table. Windowed moments come from differenced
+    running sums, linear in the bars per symbol.
     """
     b = _bars(spark, root).select("symbol", "series", "trade_date", "close")
     r = _returns(b)
     stocks = r.where(F.col("series") == "EQ").select("symbol", "trade_date", "r")
     bench = r.where(F.col("symbol") == BENCHMARK).select("trade_date", F.col("r").alias("rb"))
-    pairs = stocks.join(F.broadcast(bench), "trade_date").where(F.col("r").isNotNull() & F.col("rb").isNotNull())
-    frame = _w().rowsBetween(-(n - 1), 0)
-    cnt = F.count("*").over(frame)
-    cov = F.covar_samp("r", "rb").over(frame)
-    var_b = F.var_samp("rb").over(frame)
-    var_s = F.var_samp("r").over(frame)
-    full = (cnt == n) & (var_b != 0)
-    beta = F.when(full, cov / var_b)
-    corr = F.when(full & (var_s != 0), cov / F.sqrt(var_b * var_s))
-    alpha = F.when(full, (F.avg("r").over(frame) - beta * F.avg("rb").over(frame)) * YEAR_ROWS)
-    return pairs.select("symbol", "trade_date", beta.alias("beta"), corr.alias("corr"), (corr * corr).alias("r2"), alpha.alias("alpha_ann"))
+    pairs = join_small(stocks, bench.where(F.col("rb").isNotNull()), "trade_date", CALENDAR_BOUND).where(F.col("r").isNotNull())
+    m = _window_sums(pairs, {"sx": F.col("r"), "sy": F.col("rb"), "sxx": F.col("r") * F.col("r"),
+                             "syy": F.col("rb") * F.col("rb"), "sxy": F.col("r") * F.col("rb")}, n)
+    full = F.col("_i") >= n
+    cov = (F.col("sxy") - F.col("sx") * F.col("sy") / n) / (n - 1)
+    var_b = (F.col("syy") - F.col("sy") * F.col("sy") / n) / (n - 1)
+    var_s = (F.col("sxx") - F.col("sx") * F.col("sx") / n) / (n - 1)
+    m = m.select("symbol", "trade_date", cov.alias("_cov"), var_b.alias("_vb"), var_s.alias("_vs"), full.alias("_full"),
+                 (F.col("sx") / n).alias("_mx"), (F.col("sy") / n).alias("_my"), (F.col("syy") / n).alias("_myy"))
+    # A constant index leaves only rounding noise in the differenced sums.
+    ok = F.col("_full") & (F.col("_vb") > 1e-12 * F.col("_myy"))
+    beta = F.when(ok, F.col("_cov") / F.col("_vb"))
+    corr = F.when(ok & (F.col("_vs") > 0), F.col("_cov") / F.sqrt(F.col("_vb") * F.col("_vs")))
+    alpha = F.when(ok, (F.col("_mx") - beta * F.col("_my")) * YEAR_ROWS)
+    return m.select("symbol", "trade_date", beta.alias("beta"), corr.alias("corr"), (corr * corr).alias("r2"), alpha.alias("alpha_ann"))
 
 
 def volatility_history(spark: SparkSession, root: str) -> DataFrame:
