@@ -66,7 +66,13 @@ def asof_forward(
     values = list(values)
     stream, kcols, lcols = _stream(left, right, keys, left_time, right_time, values, right_first=not inclusive)
     # For the forward direction the right row must sort after the left one when
-    # the join is strict, and before it when inclusive.
-    w = Window.partitionBy(*kcols).orderBy("_t", "_side").rowsBetween(0, Window.unboundedFollowing)
-    carried = stream.withColumn("_v", F.first("_r", ignorenulls=True).over(w)).where(F.col("_l").isNotNull())
+    # the join is strict, and before it when inclusive. The stream is walked
+    # newest first so the carry is a running frame: a frame running to the end
+    # of the partition would be re-aggregated for every row.
+    w = (
+        Window.partitionBy(*kcols)
+        .orderBy(F.desc("_t"), F.desc("_side"))
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
+    carried = stream.withColumn("_v", F.last("_r", ignorenulls=True).over(w)).where(F.col("_l").isNotNull())
     return carried.select(*[F.col("_l")[c].alias(c) for c in lcols], *[F.col("_v")[c].alias(prefix + c) for c in values])

@@ -80,11 +80,16 @@ def max_pain(spark: SparkSession, root: str) -> DataFrame:
         F.sum(F.when(F.col("option_type") == "PE", F.col("open_interest")).otherwise(0)).cast("double").alias("p"),
     )
     up = Window.partitionBy(*CHAIN).orderBy("strike_price").rowsBetween(Window.unboundedPreceding, 0)
-    down = Window.partitionBy(*CHAIN).orderBy("strike_price").rowsBetween(0, Window.unboundedFollowing)
+    whole = Window.partitionBy(*CHAIN)
     k = F.col("strike_price")
+
+    def from_here(x):
+        # Sum over this strike and every higher one, from running and whole-chain sums.
+        return F.sum(x).over(whole) - F.sum(x).over(up) + x
+
     payout = (
         k * F.sum("c").over(up) - F.sum(F.col("c") * k).over(up)
-        + F.sum(F.col("p") * k).over(down) - k * F.sum("p").over(down)
+        + from_here(F.col("p") * k) - k * from_here(F.col("p"))
     )
     s = per_strike.withColumn("payout", payout)
     best = s.groupBy(*CHAIN).agg(F.min_by(F.struct("strike_price", "payout"), F.struct("payout", "strike_price")).alias("b"))

@@ -172,10 +172,16 @@ def security_master_split(landed_df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def security_master_load(spark: SparkSession, root: str) -> DataFrame:
-    """Landed master payloads to the security master; ISIN clashes go to quarantine."""
+    """Landed master payloads to the security master; ISIN clashes go to quarantine.
+
+    The split is computed once into a staging table; the stored master and the
+    quarantine are both written from it, so the payloads are parsed once.
+    """
     accepted, rejected = security_master_split(catalog(spark, root).landed_payloads)
-    stage_table(spark, rejected, "quarantine/stocks_master")
-    stored = stage_table(spark, accepted, "tables/stocks_master")
+    both = accepted.withColumn("reason", F.lit(None).cast("string")).unionByName(rejected)
+    staged = stage_table(spark, both, "staging/stocks_master")
+    stage_table(spark, staged.where(F.col("reason").isNotNull()), "quarantine/stocks_master")
+    stored = stage_table(spark, staged.where(F.col("reason").isNull()).drop("reason"), "tables/stocks_master")
     return stored.select(*MASTER_COLUMNS)
 
 
