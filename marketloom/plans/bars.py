@@ -16,13 +16,17 @@ from marketloom.plans import common
 from marketloom.tables import catalog
 
 
+# The trade columns bar and value jobs read.
+TRADE_COLUMNS = ["tick_id", "symbol", "trade_ts", "price", "quantity"]
+
+
 def _bucket(ts: str, seconds: int) -> F.Column:
     micros = F.unix_micros(F.col(ts))
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(seconds * 1_000_000)))
 
 
 def _ohlc(price: str = "price", qty: str = "quantity") -> list[F.Column]:
-    order_open = F.struct("trade_ts", "tick_id")
+    order_open = common.trade_order()
     return [
         F.min_by(price, order_open).alias("open"),
         F.max(price).alias("high"),
@@ -42,7 +46,7 @@ def trade_bars(ticks: DataFrame, seconds: int) -> DataFrame:
 
 def intraday_bars(spark: SparkSession, root: str, minutes: int = 5) -> DataFrame:
     """Five-minute OHLC bars with volume, VWAP and trade count from unique trades."""
-    bars = trade_bars(common.unique_ticks(catalog(spark, root)), minutes * 60)
+    bars = trade_bars(common.unique_ticks(catalog(spark, root), cols=TRADE_COLUMNS), minutes * 60)
     return bars.select("symbol", "bar_start", "open", "high", "low", "close", "volume", "vwap", "trades")
 
 
@@ -54,7 +58,7 @@ def daily_trade_bars(ticks: DataFrame) -> DataFrame:
 
 def daily_bars(spark: SparkSession, root: str) -> DataFrame:
     """Daily bars by IST trading date from unique trades, with the previous day's close."""
-    d = daily_trade_bars(common.unique_ticks(catalog(spark, root)))
+    d = daily_trade_bars(common.unique_ticks(catalog(spark, root), cols=TRADE_COLUMNS))
     return d.select("symbol", "trade_date", "open", "high", "low", "close", "volume", "value", "vwap", "trades", "prev_close")
 
 
@@ -90,7 +94,7 @@ def market_hours_ticks(spark: SparkSession, root: str) -> DataFrame:
 
 def closing_price(spark: SparkSession, root: str) -> DataFrame:
     """Volume-weighted price of the last 30 minutes (15:00 to 15:30 IST), with day VWAP and value."""
-    t = common.unique_ticks(catalog(spark, root)).where(common.in_market_hours("trade_ts"))
+    t = common.unique_ticks(catalog(spark, root), cols=TRADE_COLUMNS).where(common.in_market_hours("trade_ts"))
     local = F.from_utc_timestamp("trade_ts", common.IST)
     tod = F.unix_micros(local) - F.unix_micros(F.date_trunc("day", local))
     last30 = tod.between(15 * 3600 * 1_000_000, (15 * 3600 + 30 * 60) * 1_000_000)
@@ -194,14 +198,14 @@ def price_history(spark: SparkSession, root: str, end: str = "2025-12-31", days:
 
 def large_deals(spark: SparkSession, root: str, min_value_cr: float = 10.0) -> DataFrame:
     """Block deals: single trades worth more than ``min_value_cr`` crore rupees."""
-    t = common.unique_ticks(catalog(spark, root)).select("tick_id", "symbol", "trade_ts", "price", "quantity")
+    t = common.unique_ticks(catalog(spark, root), cols=TRADE_COLUMNS)
     t = t.withColumn("value_cr", F.col("price") * F.col("quantity") / 1e7)
     return t.where(F.col("value_cr") > min_value_cr)
 
 
 def tick_volume_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles and 99th percentile of trade size per symbol (rank error about 1/accuracy)."""
-    t = common.unique_ticks(catalog(spark, root), with_price=False).select("symbol", "quantity")
+    t = common.unique_ticks(catalog(spark, root), with_price=False, cols=["tick_id", "symbol", "quantity"])
     q = F.percentile_approx("quantity", [0.25, 0.5, 0.75, 0.99], accuracy)
     g = t.groupBy("symbol").agg(F.count("*").alias("trades"), q.alias("_q"))
     return g.select("symbol", "trades", *[F.col("_q")[i].cast("long").alias(n) for i, n in enumerate(["q25", "q50", "q75", "q99"])])

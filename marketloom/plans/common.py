@@ -6,7 +6,7 @@ so a job that needs only two columns of merged bars still prunes the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.operators.merge import latest_by
@@ -37,17 +37,34 @@ def nse_bars(cat: Catalog, series: str | None = None) -> DataFrame:
     return bars
 
 
-def unique_ticks(cat: Catalog, with_price: bool = True) -> DataFrame:
-    """Ticks with repeated trade numbers counted once.
+def unique_ticks(cat: Catalog, with_price: bool = True, cols: list[str] | None = None) -> DataFrame:
+    """Ticks with repeated trade numbers counted once, with the columns a job reads.
 
-    Repeats are exact copies, so keeping any one of them is exact. The
-    deduplication shuffles on ``tick_id``, which is uniform however skewed the
-    symbols are.
+    Rows that share a trade number are exact copies, so a distinct over the
+    selected columns (``tick_id`` always among them) keeps one row per trade.
+    A plain distinct runs as a hash aggregate with a map-side pre-aggregation,
+    and its shuffle key includes the trade number, so it stays uniform however
+    skewed the symbols are.
     """
-    t = cat.ticks.select("tick_id", "symbol", "exchange", "trade_ts", "price", "quantity", "side", "received_at")
+    cols = cols or ["tick_id", "symbol", "exchange", "trade_ts", "price", "quantity", "side", "received_at"]
+    if "tick_id" not in cols:
+        cols = ["tick_id", *cols]
+    t = cat.ticks
     if with_price:
         t = t.where(F.col("price").isNotNull())
-    return t.dropDuplicates(["tick_id"])
+    return t.select(*cols).distinct()
+
+
+def trade_order(ts: str = "trade_ts", tick: str = "tick_id") -> Column:
+    """(trade time, trade number) as one exact decimal sort key.
+
+    Microseconds times 1e20 plus the trade number shifted to be non-negative
+    keeps the lexicographic order in 38 digits. A decimal key, unlike a
+    struct, keeps ``min_by``/``max_by`` on the hash aggregate path.
+    """
+    micros = F.unix_micros(F.col(ts)).cast("decimal(38,0)")
+    shifted = F.col(tick).cast("decimal(38,0)") + F.expr("CAST('9223372036854775808' AS DECIMAL(38,0))")
+    return (micros * F.expr("CAST('100000000000000000000' AS DECIMAL(38,0))") + shifted).cast("decimal(38,0)")
 
 
 def ist_date(ts) -> F.Column:

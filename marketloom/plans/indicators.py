@@ -43,11 +43,34 @@ def _framed(col, agg, n: int, full_col=None):
 SMA_LENGTHS = (5, 20, 50, 200)
 
 
+def _rolling_means(df: DataFrame, specs: dict) -> DataFrame:
+    """Add ``name = mean of expr over the row and the previous n - 1`` for each ``name: (expr, n)``.
+
+    The mean skips nulls and is null until ``n`` rows exist. Each mean comes
+    from running sums and non-null counts differenced ``n`` rows back, so the
+    cost per symbol is linear whatever ``n`` is; a sliding frame would
+    re-aggregate all ``n`` rows for every bar.
+    """
+    w = _w()
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
+    df = df.withColumn("_i", F.row_number().over(w))
+    exprs = {}
+    for name, (expr, _n) in specs.items():
+        exprs[f"_s_{name}"] = F.sum(F.coalesce(expr, F.lit(0.0))).over(running)
+        exprs[f"_c_{name}"] = F.count(expr).over(running)
+    df = df.withColumns(exprs)
+    out = {}
+    for name, (_expr, n) in specs.items():
+        total = F.col(f"_s_{name}") - F.coalesce(F.lag(f"_s_{name}", n).over(w), F.lit(0.0))
+        count = F.col(f"_c_{name}") - F.coalesce(F.lag(f"_c_{name}", n).over(w), F.lit(0))
+        out[name] = F.when((F.col("_i") >= n) & (count > 0), total / count)
+    return df.withColumns(out).drop("_i", *exprs.keys())
+
+
 def moving_averages(spark: SparkSession, root: str) -> DataFrame:
     """Simple moving averages of close with price-above-200 and golden-cross flags."""
     b = _bars(spark, root).select("symbol", "trade_date", "close")
-    for n in SMA_LENGTHS:
-        b = b.withColumn(f"sma_{n}", _framed("close", F.avg, n))
+    b = _rolling_means(b, {f"sma_{n}": (F.col("close"), n) for n in SMA_LENGTHS})
     return b.select(
         "symbol", "trade_date", *[f"sma_{n}" for n in SMA_LENGTHS],
         (F.col("close") > F.col("sma_200")).alias("above_200"), (F.col("sma_50") > F.col("sma_200")).alias("golden"),
@@ -138,10 +161,10 @@ def bands_stochastic(spark: SparkSession, root: str) -> DataFrame:
 def volume_analysis(spark: SparkSession, root: str) -> DataFrame:
     """Rolling mean volumes, spikes above twice the 30-bar mean, and delivery percentage."""
     b = _bars(spark, root, "EQ").select("symbol", "trade_date", "volume", "delivery_qty")
-    for n in (5, 30, 90):
-        b = b.withColumn(f"avg_vol_{n}", _framed("volume", F.avg, n))
     b = b.withColumn("delivery_pct", F.try_divide(F.col("delivery_qty").cast("double"), F.when(F.col("volume") != 0, F.col("volume"))) * 100)
-    b = b.withColumn("avg_delivery_pct_30", _framed("delivery_pct", F.avg, 30))
+    specs = {f"avg_vol_{n}": (F.col("volume").cast("double"), n) for n in (5, 30, 90)}
+    specs["avg_delivery_pct_30"] = (F.col("delivery_pct"), 30)
+    b = _rolling_means(b, specs)
     return b.select(
         "symbol", "trade_date", "avg_vol_5", "avg_vol_30", "avg_vol_90",
         (F.col("volume") > 2 * F.col("avg_vol_30")).alias("spike"), "delivery_pct", "avg_delivery_pct_30",
