@@ -12,6 +12,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketloom.operators.joins import CALENDAR_BOUND, join_small
 from marketloom.plans import common
 from marketloom.tables import catalog
 
@@ -64,6 +65,7 @@ def scheme_returns(spark: SparkSession, root: str) -> DataFrame:
     nav = _navs(spark, root, ["nav", "nav_id", "loaded_at", "category"])
     rets = _with_returns(nav)
     latest = nav.agg(F.max("nav_date").alias("_d"))
+    # A global aggregate is exactly one row.
     return rets.join(F.broadcast(latest), rets.nav_date == latest._d).drop("_d")
 
 
@@ -204,7 +206,7 @@ def fund_regression(spark: SparkSession, root: str, pairs: int = 756) -> DataFra
     cat = catalog(spark, root)
     nav = common.latest_navs(cat, ["nav", "nav_id", "loaded_at"]).select("scheme_code", "nav_date", "nav")
     r = nav.withColumn("r", F.col("nav") / F.lag("nav").over(_by_scheme()) - 1).where(F.col("r").isNotNull())
-    j = r.join(F.broadcast(benchmark_returns(cat).where(F.col("rb").isNotNull())), "nav_date")
+    j = join_small(r, benchmark_returns(cat).where(F.col("rb").isNotNull()), "nav_date", CALENDAR_BOUND)
     j = j.withColumn("_rn", F.row_number().over(Window.partitionBy("scheme_code").orderBy(F.desc("nav_date")))).where(F.col("_rn") <= pairs)
     g = j.groupBy("scheme_code").agg(
         F.count("*").alias("_n"),
@@ -355,8 +357,8 @@ def fund_performance(spark: SparkSession, root: str) -> DataFrame:
         "scheme_code", "category", F.col("nav_date").alias("end_date"), F.col("nav").alias("end_nav"),
         F.explode(F.array(*[F.struct(F.lit(k).alias("lookback"), F.col(f"_d_{k}").alias("start_date"), F.col(f"_n_{k}").alias("start_nav")) for k in LOOKBACKS])).alias("l"),
     ).select("*", "l.*").drop("l").where(F.col("start_date").isNotNull())
-    bench = F.broadcast(benchmark_close_by_day(cat))
-    j = long.join(bench.select(F.col("date").alias("end_date"), F.col("close").alias("b_end_close")), "end_date", "left")
+    bench = benchmark_close_by_day(cat)
+    j = join_small(long, bench.select(F.col("date").alias("end_date"), F.col("close").alias("b_end_close")), "end_date", CALENDAR_BOUND, "left")
     j = j.join(bench.select(F.col("date").alias("start_date"), F.col("close").alias("b_start_close")), "start_date", "left")
     fund = (F.col("end_nav") / F.col("start_nav") - 1) * 100
     bret = (F.col("b_end_close") / F.col("b_start_close") - 1) * 100

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions import classify
 from marketloom.functions import cleaning as C
+from marketloom.operators.joins import CALENDAR_BOUND, join_small
 from marketloom.operators.merge import earliest_by, latest_by, stage_table, upsert_latest, write_table
 from marketloom.session import work_path
 from marketloom.sources import html_pages, landed
@@ -78,7 +79,7 @@ def nav_history_backfill(spark: SparkSession, root: str, as_of: str = "2025-12-3
     rows = nav_file_scan(cat.landed_payloads).groupBy(F.to_date("fetched_at").alias("file_date")).agg(
         F.count("*").alias("nav_rows")
     )
-    out = cal.join(F.broadcast(per_day), "file_date").join(rows, "file_date", "left")
+    out = join_small(cal, per_day, "file_date", CALENDAR_BOUND).join(rows, "file_date", "left")
     return out.select("file_date", "payloads", F.coalesce("nav_rows", F.lit(0)).cast("long").alias("nav_rows"))
 
 

@@ -128,6 +128,7 @@ def dq_freshness(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFram
     """Sources whose last success is missing or older than their allowed age."""
     cp = checkpoints_from_runs(catalog(spark, root).scraper_runs)
     limits = spark.createDataFrame(list(FRESHNESS_LIMIT_HOURS.items()), "source string, limit_hours int")
+    # One row per configured source.
     j = cp.join(F.broadcast(limits), "source")
     stale = F.col("last_success_at").isNull() | (
         F.col("last_success_at") < _ts(as_of) - F.make_dt_interval(F.lit(0), F.col("limit_hours"))

@@ -209,6 +209,7 @@ def market_rankings(spark: SparkSession, root: str, as_of: str = AS_OF, n: int =
     """Top ``n`` members of each index by gain, loss and volume on the last trading date."""
     cat = catalog(spark, root)
     bars = common.nse_bars(cat, "EQ").where(F.col("trade_date") <= F.lit(as_of).cast("date"))
+    # A global aggregate is exactly one row, so broadcasting it is bounded.
     last_day = bars.agg(F.max("trade_date").alias("d"))
     day = bars.join(F.broadcast(last_day), bars.trade_date == last_day.d).select(
         "symbol", "trade_date", "volume", ((F.col("close") / F.col("prev_close") - 1) * 100).alias("change_pct")
@@ -233,6 +234,7 @@ def dq_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Active NSE listings with no NSE bar on the last trading day."""
     cat = catalog(spark, root)
     bars = common.nse_bars(cat)
+    # A global aggregate is exactly one row, so broadcasting it is bounded.
     last_day = common.nse_bars(cat, "EQ").agg(F.max("trade_date").alias("d"))
     that_day = bars.join(F.broadcast(last_day), bars.trade_date == last_day.d).select("symbol")
     s = cat.securities.where(F.col("is_active") & (F.col("exchange") == "NSE")).select("security_id", "symbol")

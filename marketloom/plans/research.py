@@ -76,6 +76,7 @@ def financial_ratios(spark: SparkSession, root: str) -> DataFrame:
     cells = _latest_pages(cells)
     mapping = [(sec, label, name) for sec, rows in STATEMENT_ROWS.items() for label, name in rows.items()]
     m = spark.createDataFrame(mapping, "section string, label string, item string")
+    # The label map is a fixed list of statement rows.
     c = cells.join(F.broadcast(m), ["section", "label"]).select(
         "symbol", "item", F.last_day(classify.period_end("header")).alias("period_end_date"),
         C.to_crore(C.currency("text")).alias("value_cr"), "row_pos",
