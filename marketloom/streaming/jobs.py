@@ -100,6 +100,8 @@ def stream_nav_revisions(spark: SparkSession, landing: str, table_path: str, che
 
 
 LATENESS_MINUTES = 10
+# Arrival-time bucket of the two-level running maximum.
+ARRIVAL_BUCKET_MICROS = 1_000_000
 BAR_COLUMNS = ["symbol", "minute", "open", "high", "low", "close", "volume", "trades"]
 
 
@@ -107,12 +109,14 @@ def _on_time(batch: DataFrame, prior_max) -> DataFrame:
     """Ticks not later than the allowed lateness behind the newest trade received before them.
 
     The running maximum over arrival order is computed in two levels: per
-    arrival minute, then within the minute, so no single task sees the batch.
+    arrival second, then within the second, so no single task sees the batch
+    and the largest window partition is one second of arrivals.
     """
     b = batch.withColumn("_rx", F.unix_micros("received_at")).withColumn("_tx", F.unix_micros("trade_ts"))
-    b = b.withColumn("_bucket", F.col("_rx") - F.pmod("_rx", F.lit(60_000_000)))
+    b = b.withColumn("_bucket", F.col("_rx") - F.pmod("_rx", F.lit(ARRIVAL_BUCKET_MICROS)))
     per_bucket = b.groupBy("_bucket").agg(F.max("_tx").alias("_bmax"))
-    # Maximum over all earlier arrival minutes; one row per minute.
+    # Maximum over all earlier arrival seconds: one row per second of the batch,
+    # ordered in a single window because it is sized by time, not by trades.
     earlier = Window.partitionBy(F.lit(1)).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.withColumn("_before", F.max("_bmax").over(earlier))
     within = Window.partitionBy("_bucket").orderBy("_rx").rangeBetween(Window.unboundedPreceding, -1)
