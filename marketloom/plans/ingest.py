@@ -173,15 +173,17 @@ def security_master_split(landed_df: DataFrame) -> tuple[DataFrame, DataFrame]:
 def security_master_load(spark: SparkSession, root: str) -> DataFrame:
     """Landed master payloads to the security master; ISIN clashes go to quarantine.
 
-    The split is computed once into a staging table; the stored master and the
-    quarantine are both written from it, so the payloads are parsed once.
+    Accepted and quarantined rows are written once, as the two partitions of
+    one load table (``load_status=accepted`` and ``load_status=quarantined``),
+    so the payloads are parsed and merged once.
     """
     accepted, rejected = security_master_split(catalog(spark, root).landed_payloads)
-    both = accepted.withColumn("reason", F.lit(None).cast("string")).unionByName(rejected)
-    staged = stage_table(spark, both, "staging/stocks_master")
-    stage_table(spark, staged.where(F.col("reason").isNotNull()), "quarantine/stocks_master")
-    stored = stage_table(spark, staged.where(F.col("reason").isNull()).drop("reason"), "tables/stocks_master")
-    return stored.select(*MASTER_COLUMNS)
+    both = accepted.withColumn("reason", F.lit(None).cast("string")).withColumn("load_status", F.lit("accepted")).unionByName(
+        rejected.withColumn("load_status", F.lit("quarantined"))
+    )
+    path = work_path(spark, "tables", "stocks_master")
+    write_table(both, path, partition_by=["load_status"])
+    return spark.read.parquet(f"{path}/load_status=accepted").select(*MASTER_COLUMNS)
 
 
 # --- filings ----------------------------------------------------------------
