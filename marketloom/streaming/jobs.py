@@ -1,8 +1,8 @@
 """Structured Streaming jobs over landing folders.
 
 Every stream reads Parquet files as they land, keeps its progress in a
-checkpoint folder, and merges each micro-batch into a ``VersionedTable`` from
-``foreachBatch``. Rows are never dropped for lateness in the keyed merges:
+checkpoint folder, and merges each micro-batch into a ``KeyedTable`` from
+``foreachBatch``, rewriting only the key buckets the batch touches. Rows are never dropped for lateness in the keyed merges:
 each stored row keeps its order key, so a payload that lands late but is
 earlier in input order cannot overwrite a later one, and the final table
 equals a batch load of everything landed.
@@ -17,7 +17,8 @@ from marketloom.operators.joins import CALENDAR_BOUND, join_small
 from marketloom.operators.merge import earliest_by, latest_by
 from marketloom.plans import ingest
 from marketloom.sources import landed
-from marketloom.streaming.versioned import VersionedTable
+from marketloom.plans import common
+from marketloom.streaming.keyed import EpochLog, KeyedTable
 
 ORDER = ingest.ORDER
 
@@ -38,29 +39,35 @@ def _run(query_df: DataFrame, fn, checkpoint: str, available_now: bool = True):
     return q
 
 
-def _merge_latest(table: VersionedTable, keys, order, cols):
+def _merge_latest(table: KeyedTable, keys, order, cols):
     def apply(batch: DataFrame, epoch: int) -> None:
-        stored = table.read(below=epoch)
         rows = batch.select(*keys, *cols, *order)
-        both = rows if stored is None else stored.unionByName(rows)
-        table.write(latest_by(both, keys, order, cols + order), epoch)
+
+        def merge(stored, new):
+            both = new if stored is None else stored.unionByName(new)
+            return latest_by(both, keys, order, cols + order)
+
+        table.merge(rows, epoch, merge)
 
     return apply
 
 
-def _merge_earliest(table: VersionedTable, keys, order, cols):
+def _merge_earliest(table: KeyedTable, keys, order, cols):
     def apply(batch: DataFrame, epoch: int) -> None:
-        stored = table.read(below=epoch)
         rows = batch.select(*keys, *cols, *order)
-        both = rows if stored is None else stored.unionByName(rows)
-        table.write(earliest_by(both, keys, order, cols + order), epoch)
+
+        def merge(stored, new):
+            both = new if stored is None else stored.unionByName(new)
+            return earliest_by(both, keys, order, cols + order)
+
+        table.merge(rows, epoch, merge)
 
     return apply
 
 
 def stream_market_snapshots(spark: SparkSession, landing: str, table_path: str, checkpoint: str, schema, max_files: int | None = None):
     """Stream landed quote payloads into the price snapshot table keyed by (symbol, ts)."""
-    table = VersionedTable(spark, table_path)
+    table = KeyedTable(spark, table_path, ["symbol", "ts"])
     cols = [c for c in ingest.QUOTE_COLUMNS if c not in ("symbol", "ts")]
 
     def apply(batch: DataFrame, epoch: int) -> None:
@@ -72,7 +79,7 @@ def stream_market_snapshots(spark: SparkSession, landing: str, table_path: str,
 
 def stream_news_dedup(spark: SparkSession, landing: str, table_path: str, checkpoint: str, schema, max_files: int | None = None):
     """Stream news listing pages; each link is stored once, the earliest sighting in input order winning."""
-    table = VersionedTable(spark, table_path)
+    table = KeyedTable(spark, table_path, ["url_hash"])
     cols = [c for c in ingest.NEWS_COLUMNS if c != "url_hash"]
 
     def apply(batch: DataFrame, epoch: int) -> None:
@@ -87,14 +94,9 @@ NAV_STREAM_COLUMNS = ["nav", "scheme_name", "amc_name", "category", "loaded_at",
 
 def stream_nav_revisions(spark: SparkSession, landing: str, table_path: str, checkpoint: str, schema, max_files: int | None = None):
     """Fold overlapping NAV deliveries into one row per (scheme, date): greatest loaded_at, then nav_id."""
-    table = VersionedTable(spark, table_path)
-
-    def apply(batch: DataFrame, epoch: int) -> None:
-        stored = table.read(below=epoch)
-        rows = batch.select("scheme_code", "nav_date", *NAV_STREAM_COLUMNS)
-        both = rows if stored is None else stored.unionByName(rows)
-        table.write(latest_by(both, ["scheme_code", "nav_date"], ["loaded_at", "nav_id"]), epoch)
-
+    keys = ["scheme_code", "nav_date"]
+    table = KeyedTable(spark, table_path, keys)
+    apply = _merge_latest(table, keys, ["loaded_at", "nav_id"], [c for c in NAV_STREAM_COLUMNS if c not in ("loaded_at", "nav_id")])
     q = _run(_stream(spark, landing, schema, max_files), apply, checkpoint)
     return q, table
 
@@ -127,7 +129,7 @@ def _on_time(batch: DataFrame, prior_max) -> DataFrame:
 
 
 def _partial_bars(ticks: DataFrame) -> DataFrame:
-    key = F.struct("trade_ts", "tick_id")
+    key = common.trade_order()
     return ticks.groupBy("symbol", F.date_trunc("minute", "trade_ts").alias("minute")).agg(
         F.min_by(F.struct(key.alias("k"), F.col("price").alias("p")), key).alias("o"),
         F.max_by(F.struct(key.alias("k"), F.col("price").alias("p")), key).alias("c"),
@@ -156,23 +158,23 @@ def stream_intraday_bars(spark: SparkSession, landing: str, table_path: str, che
     exact lateness rule, so it drops only ticks the rule would drop too, and
     the rule itself runs per micro-batch against the newest trade time seen.
     """
-    table = VersionedTable(spark, table_path)
-    state = VersionedTable(spark, table_path + "_watermark")
+    table = KeyedTable(spark, table_path, ["symbol", "minute"])
+    state = EpochLog(spark, table_path + "_watermark")
     src = _stream(spark, landing, schema, max_files).withWatermark("trade_ts", f"{LATENESS_MINUTES} minutes")
     src = src.dropDuplicatesWithinWatermark(["tick_id"])
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        prior = state.read(below=epoch)
-        prior_max = prior.first()["max_tx"] if prior is not None else None
+        prior_max = state.before(epoch, "max_tx")
         batch = batch.persist()
         kept = _on_time(batch, prior_max).where(F.col("price").isNotNull())
-        parts = _partial_bars(kept)
-        stored = table.read(below=epoch)
-        merged = _combine_bars(parts if stored is None else stored.unionByName(parts))
-        table.write(merged, epoch)
+
+        def merge(stored, new):
+            return _combine_bars(new if stored is None else stored.unionByName(new))
+
+        table.merge(_partial_bars(kept), epoch, merge)
         new_max = batch.agg(F.max(F.unix_micros("trade_ts")).alias("m")).first()["m"]
         top = max([x for x in (prior_max, new_max) if x is not None], default=None)
-        state.write(spark.createDataFrame([(top,)], "max_tx long"), epoch)
+        state.append(spark.createDataFrame([(epoch, top)], "epoch long, max_tx long"))
         batch.unpersist()
 
     q = _run(src, apply, checkpoint)

@@ -1,0 +1,93 @@
+"""A keyed Parquet table that streams merge into, one touched bucket at a time.
+
+Rows are spread over ``buckets`` hash buckets of the key and stored as
+``bucket=<n>`` partitions. A micro-batch reads only the buckets its keys fall
+in, merges them with the batch, and overwrites just those partitions (dynamic
+partition overwrite), so the work per batch follows the batch, not the table.
+
+Every stored row carries the epoch of the batch that last rewrote its bucket.
+A replayed epoch skips the buckets that already hold its result, so a batch is
+applied to each bucket exactly once even when a failure interrupted the commit
+after some partitions were replaced; merges that add up partial aggregates
+stay correct under replay.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKET = "bucket"
+EPOCH = "_epoch"
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 64):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.buckets = buckets
+
+    def bucket_of(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def _stored(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.path)
+        except AnalysisException:
+            return None
+
+    def read(self) -> DataFrame | None:
+        """The stored rows, without the bucket and epoch bookkeeping."""
+        stored = self._stored()
+        return None if stored is None else stored.drop(BUCKET, EPOCH)
+
+    def merge(self, batch: DataFrame, epoch: int, merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
+        """Merge ``batch`` into the buckets it touches with ``merge(stored_rows, batch_rows)``."""
+        batch = batch.withColumn(BUCKET, self.bucket_of())
+        touched = sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
+        if not touched:
+            return
+        stored = self._stored()
+        if stored is not None:
+            stored = stored.where(F.col(BUCKET).isin(touched))
+            done = {r[0] for r in stored.where(F.col(EPOCH) >= epoch).select(BUCKET).distinct().collect()}
+            touched = [b for b in touched if b not in done]
+            if not touched:
+                return
+            stored = stored.where(F.col(BUCKET).isin(touched)).drop(BUCKET, EPOCH)
+        rows = batch.where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+        merged = merge(stored, rows).withColumn(BUCKET, self.bucket_of()).withColumn(EPOCH, F.lit(epoch))
+        # The merged buckets are staged first: a job may not overwrite the files it reads.
+        staging = f"{self.path}_staging"
+        merged.write.mode("overwrite").parquet(staging)
+        (
+            self.spark.read.parquet(staging)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(self.path)
+        )
+
+
+class EpochLog:
+    """An append-only log of one value per epoch, such as the newest event time seen."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def before(self, epoch: int, column: str):
+        """The greatest ``column`` logged by epochs before ``epoch``, or None."""
+        try:
+            log = self.spark.read.parquet(self.path)
+        except AnalysisException:
+            return None
+        return log.where(F.col("epoch") < epoch).agg(F.max(column)).first()[0]
+
+    def append(self, row: DataFrame) -> None:
+        """Log a row; a replayed epoch logs the same value again, which the maximum ignores."""
+        row.write.mode("append").parquet(self.path)

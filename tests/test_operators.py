@@ -94,3 +94,22 @@ def test_json_round_trip_keeps_malformed_text(spark):
     assert vals == ["1", None]
     kept = [r.v for r in back.select(F.try_variant_get("m", "$", "string").alias("v")).collect()]
     assert kept[1] == "not json"
+
+
+def test_keyed_table_applies_each_epoch_once(spark):
+    from marketloom.streaming.keyed import KeyedTable
+
+    path = os.path.join(tempfile.mkdtemp(prefix="keyed-"), "totals")
+    table = KeyedTable(spark, path, ["k"], buckets=4)
+
+    def add(stored, new):
+        both = new if stored is None else stored.unionByName(new)
+        return both.groupBy("k").agg(F.sum("n").alias("n"))
+
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long")
+    second = spark.createDataFrame([("a", 10), ("c", 5)], "k string, n long")
+    table.merge(first, 0, add)
+    table.merge(second, 1, add)
+    # A replayed epoch finds its buckets already written and changes nothing.
+    table.merge(second, 1, add)
+    assert sorted(table.read().collect()) == [("a", 11), ("b", 2), ("c", 5)]
