@@ -47,7 +47,13 @@ class KeyedTable:
 
     def merge(self, batch: DataFrame, epoch: int, merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
         """Merge ``batch`` into the buckets it touches with ``merge(stored_rows, batch_rows)``."""
-        batch = batch.withColumn(BUCKET, self.bucket_of())
+        batch = batch.withColumn(BUCKET, self.bucket_of()).persist()
+        try:
+            self._merge(batch, epoch, merge)
+        finally:
+            batch.unpersist()
+
+    def _merge(self, batch: DataFrame, epoch: int, merge) -> None:
         touched = sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
         if not touched:
             return
@@ -66,6 +72,7 @@ class KeyedTable:
         merged.write.mode("overwrite").parquet(staging)
         (
             self.spark.read.parquet(staging)
+            .repartition(BUCKET)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
