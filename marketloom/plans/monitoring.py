@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketloom.operators.joins import join_small
 from marketloom.operators.merge import stage_table
 from marketloom.tables import catalog
 
 AS_OF = "2025-12-31 12:00:00"
+# Rows in a per-(source, hour) table: a dozen sources over ten years of hours.
+HOURS_BOUND = 1_000_000
 
 
 def _ts(s: str) -> F.Column:
@@ -46,12 +49,21 @@ def failure_streaks(spark: SparkSession, root: str, threshold: int = 3) -> DataF
     """Maximal runs of consecutive failed fetches per source, flagged at ``threshold``.
 
     A success closes a streak: the running count of successes identifies the
-    streak each failure belongs to.
+    streak each failure belongs to. One source may hold a third of all fetches,
+    so the running count is built in two levels instead of one window over the
+    whole source: successes per (source, hour) are summed over earlier hours
+    (one row per hour), and each hour's fetches are numbered in their own
+    window partition. A streak spanning hours is reassembled by the grouping.
     """
     p = catalog(spark, root).landed_payloads.select("source", "fetched_at", "payload_id", "http_status")
     failed = F.coalesce(F.col("http_status") != 200, F.lit(True))
-    w = Window.partitionBy("source").orderBy("fetched_at", "payload_id").rowsBetween(Window.unboundedPreceding, 0)
-    tagged = p.withColumn("_failed", failed).withColumn("_streak", F.sum(F.when(~failed, 1).otherwise(0)).over(w))
+    ok = F.when(F.col("_failed"), 0).otherwise(1)
+    p = p.withColumn("_failed", failed).withColumn("_hour", F.date_trunc("hour", "fetched_at"))
+    per_hour = p.groupBy("source", "_hour").agg(F.sum(ok).alias("_ok"))
+    earlier = Window.partitionBy("source").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_hour.select("source", "_hour", F.coalesce(F.sum("_ok").over(earlier), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("source", "_hour").orderBy("fetched_at", "payload_id").rowsBetween(Window.unboundedPreceding, 0)
+    tagged = join_small(p, offsets, ["source", "_hour"], HOURS_BOUND).withColumn("_streak", F.col("_offset") + F.sum(ok).over(within))
     g = tagged.where("_failed").groupBy("source", "_streak").agg(
         F.min("fetched_at").alias("streak_start"),
         F.max("fetched_at").alias("streak_end"),
