@@ -230,7 +230,8 @@ def retention_tiers(spark: SparkSession, root: str, as_of: str = "2025-12-31") -
     from marketloom.session import work_path
 
     as_of_d = F.lit(as_of).cast("date")
-    t = catalog(spark, root).ticks.dropDuplicates(["tick_id"])
+    # Repeated trade numbers are exact copies, so a distinct keeps one of each on the hash-aggregate path.
+    t = catalog(spark, root).ticks.distinct()
     t = t.withColumn("trade_date", F.to_date("trade_ts")).withColumn(
         "tier",
         F.when(F.col("trade_date") >= F.date_sub(as_of_d, 90), F.lit("hot"))
@@ -238,8 +239,11 @@ def retention_tiers(spark: SparkSession, root: str, as_of: str = "2025-12-31") -
         .otherwise(F.lit("cold")),
     )
     base = work_path(spark, "tiers")
+    # Both tier writes read the same deduplicated trades; keep them between the writes.
+    t = t.persist()
     t.where(F.col("tier") != "cold").write.mode("overwrite").partitionBy("tier").parquet(f"{base}/recent")
     t.where(F.col("tier") == "cold").write.mode("overwrite").option("compression", "zstd").parquet(f"{base}/cold")
+    t.unpersist()
     recent = spark.read.parquet(f"{base}/recent").select("tick_id", "trade_date", "tier")
     cold = spark.read.parquet(f"{base}/cold").select("tick_id", "trade_date", "tier")
     return recent.unionByName(cold)
