@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions import classify
 from marketloom.operators.asof import asof_backward, asof_forward
+from marketloom.operators.contracts import check_rules
 from marketloom.operators.merge import earliest_by, latest_by, stage_table
 from marketloom.plans import common
 from marketloom.tables import catalog
@@ -305,8 +306,7 @@ def corp_action_failures(actions: DataFrame) -> DataFrame:
         ("ratio", F.col("action_type").isin("SPLIT", "BONUS", "RIGHTS") & ~F.coalesce(ratio_ok, F.lit(False))),
         ("dividend", (F.col("action_type") == "DIVIDEND") & ~F.coalesce(F.col("dividend_per_share") > 0, F.lit(False))),
     ]
-    failed = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda x: x.isNotNull())
-    return actions.withColumn("failed", failed).withColumn("valid", F.size("failed") == 0)
+    return check_rules(actions, rules)
 
 
 def validate_corp_actions(spark: SparkSession, root: str) -> DataFrame:

@@ -113,3 +113,29 @@ def test_keyed_table_applies_each_epoch_once(spark):
     # A replayed epoch finds its buckets already written and changes nothing.
     table.merge(second, 1, add)
     assert sorted(table.read().collect()) == [("a", 11), ("b", 2), ("c", 5)]
+
+
+def test_enforce_contract_lists_broken_rules_in_order(spark):
+    from marketloom.operators.contracts import COMPANY_NEWS, enforce_contract
+
+    good = ("ABC", "Results out", "a" * 64, "https://news.example.test/a", dt.datetime(2025, 1, 1, tzinfo=UTC), "extra")
+    bad = ("  ", "", "short", "not a url", None, "extra")
+    df = spark.createDataFrame([good, bad], "symbol string, headline string, url_hash string, full_url string, published_at timestamp, junk string")
+    rows = {r.url_hash: r for r in enforce_contract(df, COMPANY_NEWS).collect()}
+    assert "junk" not in enforce_contract(df, COMPANY_NEWS).columns
+    assert rows["a" * 64].valid and rows["a" * 64].failed == []
+    assert rows["short"].failed == [
+        "symbol_missing", "headline_missing", "url_hash_too_short", "full_url_url", "published_at_missing",
+    ]
+
+
+def test_enforce_contract_types_and_defaults(spark):
+    from marketloom.operators.contracts import STOCKS_MASTER, enforce_contract
+
+    df = spark.createDataFrame(
+        [("ABC", "NSE", "INE000000001", "Abc Ltd", "12.5", "2020-01-01"), ("XYZ", "NYSE", "INE1", "Xyz", "lots", "someday")],
+        "symbol string, exchange string, isin string, company_name string, market_cap_cr string, listing_date string",
+    )
+    rows = {r.symbol: r for r in enforce_contract(df, STOCKS_MASTER).collect()}
+    assert rows["ABC"].valid and rows["ABC"].market_cap_cr == 12.5 and rows["ABC"].is_active is True
+    assert rows["XYZ"].failed == ["exchange_value", "isin_too_short", "market_cap_cr_type", "listing_date_type"]
