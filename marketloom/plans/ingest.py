@@ -336,3 +336,32 @@ def news_table(landed_df: DataFrame) -> DataFrame:
 def news_listing_load(spark: SparkSession, root: str) -> DataFrame:
     """News items stored once per link hash, the earliest sighting winning."""
     return news_table(catalog(spark, root).landed_payloads)
+
+
+def news_feed(
+    spark: SparkSession,
+    root: str,
+    symbol: str | None = None,
+    min_sentiment: float | None = None,
+    max_sentiment: float | None = None,
+    limit: int = 50,
+    offset: int = 0,
+) -> DataFrame:
+    """A page of each symbol's stored news, newest first (ties by link hash).
+
+    Sentiment bounds are inclusive and either one excludes items without a
+    score; listing pages carry no score, so a bounded feed is empty until a
+    scored column is landed. ``limit`` is kept within 1 to 500.
+    """
+    limit = max(1, min(limit, 500))
+    news = news_table(catalog(spark, root).landed_payloads).withColumn("sentiment", F.lit(None).cast("double"))
+    if symbol is not None:
+        news = news.where(F.col("symbol") == symbol.upper())
+    if min_sentiment is not None:
+        news = news.where(F.col("sentiment") >= min_sentiment)
+    if max_sentiment is not None:
+        news = news.where(F.col("sentiment") <= max_sentiment)
+    w = Window.partitionBy("symbol").orderBy(F.desc("published_at"), "url_hash")
+    ranked = news.withColumn("position", F.row_number().over(w))
+    page = ranked.where((F.col("position") > offset) & (F.col("position") <= offset + limit))
+    return page.select("symbol", "position", "published_at", "headline", "full_url", "url_hash", "sentiment")
