@@ -311,7 +311,7 @@ def market_breadth(spark: SparkSession, root: str) -> DataFrame:
 def quote_board(spark: SparkSession, root: str, as_of: str = "2025-12-31", band_pct: float = 20.0) -> DataFrame:
     """Latest quote per symbol with change against the last daily close, circuit limits and 52-week range.
 
-    The reference close is the latest merged NSE bar strictly before the last
+    The base close is the latest merged NSE bar strictly before the last
     trade's IST date; circuit limits are that close plus and minus ``band_pct``.
     """
     cat = catalog(spark, root)
