@@ -64,7 +64,9 @@ def _with_returns(nav: DataFrame) -> DataFrame:
 def scheme_returns(spark: SparkSession, root: str) -> DataFrame:
     nav = _navs(spark, root, ["nav", "nav_id", "loaded_at", "category"])
     rets = _with_returns(nav)
-    latest = nav.agg(F.max("nav_date").alias("_d"))
+    # Merging deliveries keeps every (scheme, date), so the newest date is read
+    # from the raw table: one pruned column and a map-side max, not a second merge.
+    latest = catalog(spark, root).nav_history.agg(F.max("nav_date").alias("_d"))
     # A global aggregate is exactly one row.
     return rets.join(F.broadcast(latest), rets.nav_date == latest._d).drop("_d")
 
