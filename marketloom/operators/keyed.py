@@ -1,4 +1,4 @@
-"""A keyed Parquet table that streams merge into, one touched bucket at a time.
+"""A keyed Parquet table that streams and repeated loads merge into, one touched bucket at a time.
 
 Rows are spread over ``buckets`` hash buckets of the key and stored as
 ``bucket=<n>`` partitions. A micro-batch reads only the buckets its keys fall

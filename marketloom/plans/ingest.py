@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from marketloom.functions import classify
 from marketloom.functions import cleaning as C
 from marketloom.operators.joins import CALENDAR_BOUND, join_small
-from marketloom.operators.merge import earliest_by, latest_by, stage_table, upsert_latest, write_table
+from marketloom.operators.keyed import KeyedTable
+from marketloom.operators.merge import earliest_by, latest_by, stage_table, write_table
 from marketloom.session import work_path
 from marketloom.sources import html_pages, landed
 from marketloom.sources.nav_file import conform_nav, nav_file_scan
@@ -35,14 +36,35 @@ def load_run_log(spark: SparkSession, source: str, rows: DataFrame, started_at,
     )
 
 
-def _load_and_log(spark: SparkSession, name: str, source: str, table: DataFrame) -> DataFrame:
-    """Write the merged table and append its run-log row; return the stored table."""
+def _load_and_log(
+    spark: SparkSession, name: str, source: str, rows: DataFrame, keys: list[str], cols: list[str], table_path: str | None
+) -> DataFrame:
+    """Merge a load's rows into its keyed table, append the run-log row, and return the stored table.
+
+    ``rows`` carry the input order; within them and against stored rows the
+    latest in that order wins per key. With ``table_path`` the load merges into
+    that table, rewriting only the key buckets it touches; without it the load
+    becomes a new table in a fresh folder under the shared work folder.
+    """
     import datetime as _dt
 
     started = _dt.datetime.now(_dt.timezone.utc)
-    stored = write_table(table, work_path(spark, "tables", name))
+    if table_path is None:
+        stored = write_table(latest_by(rows, keys, ORDER, cols).select(*keys, *cols), work_path(spark, "tables", name))
+        submitted = stored
+    else:
+        table = KeyedTable(spark, table_path, keys)
+
+        def merge(stored_rows, new_rows):
+            both = new_rows if stored_rows is None else stored_rows.unionByName(new_rows)
+            return latest_by(both, keys, ORDER, cols + ORDER)
+
+        batch = rows.select(*keys, *cols, *ORDER)
+        table.merge(batch, int(started.timestamp() * 1_000_000), merge)
+        stored = table.read().select(*keys, *cols)
+        submitted = batch.select(*keys).distinct()
     log_path = work_path(spark, "tables", "scraper_run_log", unique=False)
-    write_table(load_run_log(spark, source, stored, started), log_path, mode="append")
+    write_table(load_run_log(spark, source, submitted, started), log_path, mode="append")
     return stored
 
 
@@ -56,10 +78,11 @@ def nav_file_rows(spark: SparkSession, root: str) -> DataFrame:
     return conform_nav(nav_file_scan(catalog(spark, root).landed_payloads))
 
 
-def nav_file_load(spark: SparkSession, root: str) -> DataFrame:
+def nav_file_load(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
     """Load every landed NAV file into the fund NAV table, latest line winning per (scheme, date)."""
-    merged = upsert_latest(None, nav_file_rows(spark, root).select(*NAV_COLUMNS, *ORDER), ["scheme_code", "nav_date"], ORDER)
-    return _load_and_log(spark, "mutual_funds", "amfi", merged.select(*NAV_COLUMNS))
+    keys = ["scheme_code", "nav_date"]
+    rows = nav_file_rows(spark, root).select(*NAV_COLUMNS, *ORDER)
+    return _load_and_log(spark, "mutual_funds", "amfi", rows, keys, [c for c in NAV_COLUMNS if c not in keys], table_path).select(*NAV_COLUMNS)
 
 
 def nav_history_backfill(spark: SparkSession, root: str, as_of: str = "2025-12-31", days_back: int = 365) -> DataFrame:
@@ -98,10 +121,11 @@ def quote_snapshot_table(landed_df: DataFrame) -> DataFrame:
     return latest_by(landed.quote_snapshots(landed_df), ["symbol", "ts"], ORDER, QUOTE_COLUMNS)
 
 
-def quote_snapshot_load(spark: SparkSession, root: str) -> DataFrame:
+def quote_snapshot_load(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
     """Landed quote payloads to the price snapshot table keyed by (symbol, ts)."""
-    table = quote_snapshot_table(catalog(spark, root).landed_payloads)
-    return _load_and_log(spark, "stock_prices", "nse", table.select(*QUOTE_COLUMNS))
+    rows = landed.quote_snapshots(catalog(spark, root).landed_payloads)
+    cols = [c for c in QUOTE_COLUMNS if c not in ("symbol", "ts")]
+    return _load_and_log(spark, "stock_prices", "nse", rows, ["symbol", "ts"], cols, table_path).select(*QUOTE_COLUMNS)
 
 
 MOVER_COLUMNS = ["symbol", "type", "ts", "ltp", "change_pct", "volume"]

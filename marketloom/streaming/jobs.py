@@ -18,7 +18,7 @@ from marketloom.operators.merge import earliest_by, latest_by
 from marketloom.plans import ingest
 from marketloom.sources import landed
 from marketloom.plans import common
-from marketloom.streaming.keyed import EpochLog, KeyedTable
+from marketloom.operators.keyed import EpochLog, KeyedTable
 
 ORDER = ingest.ORDER
 

@@ -97,7 +97,7 @@ def test_json_round_trip_keeps_malformed_text(spark):
 
 
 def test_keyed_table_applies_each_epoch_once(spark):
-    from marketloom.streaming.keyed import KeyedTable
+    from marketloom.operators.keyed import KeyedTable
 
     path = os.path.join(tempfile.mkdtemp(prefix="keyed-"), "totals")
     table = KeyedTable(spark, path, ["k"], buckets=4)
