@@ -14,12 +14,15 @@ stay correct under replay.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.operators.merge import earliest_by, latest_by
+
 BUCKET = "bucket"
 EPOCH = "_epoch"
 
@@ -98,3 +101,32 @@ class EpochLog:
     def append(self, row: DataFrame) -> None:
         """Log a row; a replayed epoch logs the same value again, which the maximum ignores."""
         row.write.mode("append").parquet(self.path)
+
+
+def upsert_into(
+    spark: SparkSession,
+    path: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    cols: Sequence[str],
+    first_wins: bool = False,
+    epoch: int | None = None,
+) -> DataFrame:
+    """Merge ``rows`` into the keyed table at ``path`` and return the stored table.
+
+    Per key the latest row in ``order`` wins (the earliest with ``first_wins``,
+    so stored keys are only ever inserted once). Stored rows keep their order
+    columns, so a later load that lands older rows cannot overwrite newer
+    ones. ``epoch`` defaults to the current time in microseconds.
+    """
+    keys, order, cols = list(keys), list(order), [c for c in cols if c not in keys and c not in order]
+    pick = earliest_by if first_wins else latest_by
+    table = KeyedTable(spark, path, keys)
+
+    def merge(stored, new):
+        both = new if stored is None else stored.unionByName(new)
+        return pick(both, keys, order, cols + order)
+
+    table.merge(rows.select(*keys, *cols, *order), epoch if epoch is not None else time.time_ns() // 1000, merge)
+    return table.read()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marketloom.functions import classify
 from marketloom.functions import cleaning as C
 from marketloom.operators.joins import CALENDAR_BOUND, join_small
-from marketloom.operators.keyed import KeyedTable
+from marketloom.operators.keyed import upsert_into
 from marketloom.operators.merge import earliest_by, latest_by, stage_table, write_table
 from marketloom.session import work_path
 from marketloom.sources import html_pages, landed
@@ -53,16 +53,8 @@ def _load_and_log(
         stored = write_table(latest_by(rows, keys, ORDER, cols).select(*keys, *cols), work_path(spark, "tables", name))
         submitted = stored
     else:
-        table = KeyedTable(spark, table_path, keys)
-
-        def merge(stored_rows, new_rows):
-            both = new_rows if stored_rows is None else stored_rows.unionByName(new_rows)
-            return latest_by(both, keys, ORDER, cols + ORDER)
-
-        batch = rows.select(*keys, *cols, *ORDER)
-        table.merge(batch, int(started.timestamp() * 1_000_000), merge)
-        stored = table.read().select(*keys, *cols)
-        submitted = batch.select(*keys).distinct()
+        stored = upsert_into(spark, table_path, rows, keys, ORDER, cols, epoch=int(started.timestamp() * 1_000_000)).select(*keys, *cols)
+        submitted = rows.select(*keys).distinct()
     log_path = work_path(spark, "tables", "scraper_run_log", unique=False)
     write_table(load_run_log(spark, source, submitted, started), log_path, mode="append")
     return stored
@@ -135,9 +127,16 @@ def movers_table(landed_df: DataFrame) -> DataFrame:
     return latest_by(landed.mover_rows(landed_df), ["symbol", "type", "ts"], ORDER, MOVER_COLUMNS)
 
 
-def movers_load(spark: SparkSession, root: str) -> DataFrame:
-    """Gainer and loser payloads to the movers table keyed by (symbol, type, ts)."""
-    return movers_table(catalog(spark, root).landed_payloads).select(*MOVER_COLUMNS)
+def movers_load(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Gainer and loser payloads to the movers table keyed by (symbol, type, ts).
+
+    With ``table_path`` the rows are merged into that stored table.
+    """
+    landed_df = catalog(spark, root).landed_payloads
+    if table_path is not None:
+        rows = landed.mover_rows(landed_df)
+        return upsert_into(spark, table_path, rows, ["symbol", "type", "ts"], ORDER, MOVER_COLUMNS).select(*MOVER_COLUMNS)
+    return movers_table(landed_df).select(*MOVER_COLUMNS)
 
 
 def _top_movers(spark: SparkSession, root: str, kind: str, limit: int) -> DataFrame:
@@ -163,9 +162,11 @@ def top_losers(spark: SparkSession, root: str, limit: int = 20) -> DataFrame:
 INDEX_COLUMNS = ["index_name", "ts", "open", "high", "low", "close", "change_pct", "advances", "declines"]
 
 
-def index_snapshot_load(spark: SparkSession, root: str) -> DataFrame:
-    """Landed index payloads to the index level table keyed by (index_name, ts)."""
+def index_snapshot_load(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Landed index payloads to the index level table keyed by (index_name, ts); merged into ``table_path`` if given."""
     rows = landed.index_rows(catalog(spark, root).landed_payloads)
+    if table_path is not None:
+        return upsert_into(spark, table_path, rows, ["index_name", "ts"], ORDER, INDEX_COLUMNS).select(*INDEX_COLUMNS)
     return latest_by(rows, ["index_name", "ts"], ORDER, INDEX_COLUMNS).select(*INDEX_COLUMNS)
 
 
@@ -240,10 +241,13 @@ def filing_rows(landed_df: DataFrame) -> DataFrame:
     )
 
 
-def filings_load(spark: SparkSession, root: str) -> DataFrame:
-    """Announcement payloads to the filings table keyed by (symbol, title, filing_date)."""
+def filings_load(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Announcement payloads to the filings table keyed by (symbol, title, filing_date); merged into ``table_path`` if given."""
     rows = filing_rows(catalog(spark, root).landed_payloads)
-    return latest_by(rows, ["symbol", "title", "filing_date"], ORDER, FILING_COLUMNS).select(*FILING_COLUMNS)
+    keys = ["symbol", "title", "filing_date"]
+    if table_path is not None:
+        return upsert_into(spark, table_path, rows, keys, ORDER, FILING_COLUMNS).select(*FILING_COLUMNS)
+    return latest_by(rows, keys, ORDER, FILING_COLUMNS).select(*FILING_COLUMNS)
 
 
 def filing_categories(spark: SparkSession, root: str) -> DataFrame:
@@ -357,9 +361,16 @@ def news_table(landed_df: DataFrame) -> DataFrame:
     return earliest_by(news_rows(landed_df), ["url_hash"], ORDER, NEWS_COLUMNS[1:]).select(*NEWS_COLUMNS)
 
 
-def news_listing_load(spark: SparkSession, root: str) -> DataFrame:
-    """News items stored once per link hash, the earliest sighting winning."""
-    return news_table(catalog(spark, root).landed_payloads)
+def news_listing_load(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """News items stored once per link hash, the earliest sighting winning.
+
+    With ``table_path`` only hashes not already stored are inserted there.
+    """
+    landed_df = catalog(spark, root).landed_payloads
+    if table_path is not None:
+        rows = news_rows(landed_df)
+        return upsert_into(spark, table_path, rows, ["url_hash"], ORDER, NEWS_COLUMNS, first_wins=True).select(*NEWS_COLUMNS)
+    return news_table(landed_df)
 
 
 def news_feed(
