@@ -139,3 +139,28 @@ def test_enforce_contract_types_and_defaults(spark):
     rows = {r.symbol: r for r in enforce_contract(df, STOCKS_MASTER).collect()}
     assert rows["ABC"].valid and rows["ABC"].market_cap_cr == 12.5 and rows["ABC"].is_active is True
     assert rows["XYZ"].failed == ["exchange_value", "isin_too_short", "market_cap_cr_type", "listing_date_type"]
+
+
+def test_stitch_symbol_history_follows_rename_chains(spark):
+    from marketloom.operators.aliases import stitch_symbol_history
+
+    d = dt.date
+    bars = spark.createDataFrame(
+        [
+            ("OLDCO", d(2024, 1, 5), 100.0, 1000), ("OLDCO", d(2024, 1, 9), 110.0, 1000),
+            ("MIDCO", d(2024, 1, 10), 111.0, 500), ("MIDCO", d(2024, 5, 31), 120.0, 500),
+            ("NEWCO", d(2024, 6, 1), 60.0, 2000), ("OTHER", d(2024, 1, 5), 5.0, 10),
+        ],
+        "symbol string, trade_date date, close double, volume long",
+    )
+    # Made-up corporate history: OLDCO renamed to MIDCO, which later split 1:2 into NEWCO.
+    aliases = spark.createDataFrame(
+        [("OLDCO", "MIDCO", d(2024, 1, 10), 1.0), ("MIDCO", "NEWCO", d(2024, 6, 1), 2.0)],
+        "old_symbol string, new_symbol string, effective_date date, ratio double",
+    )
+    got = sorted((r.symbol, r.trade_date, r.close, r.volume, r.source_symbol) for r in stitch_symbol_history(bars, aliases).collect())
+    assert got == [
+        ("NEWCO", d(2024, 1, 5), 50.0, 2000, "OLDCO"), ("NEWCO", d(2024, 1, 9), 55.0, 2000, "OLDCO"),
+        ("NEWCO", d(2024, 1, 10), 55.5, 1000, "MIDCO"), ("NEWCO", d(2024, 5, 31), 60.0, 1000, "MIDCO"),
+        ("NEWCO", d(2024, 6, 1), 60.0, 2000, "NEWCO"), ("OTHER", d(2024, 1, 5), 5.0, 10, "OTHER"),
+    ]
