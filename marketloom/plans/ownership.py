@@ -106,3 +106,50 @@ def insider_reconcile(feed_a: DataFrame, feed_b: DataFrame, directors: DataFrame
         "symbol", "acquirer_name", "transaction_date", "quantity", "feed", "disclosed_at",
         F.col("category").alias("stated_category"), resolved.alias("category"),
     )
+
+
+# Company news page address; the last part is the BSE code, else the slug.
+NEWS_PAGE_TEMPLATE = "https://www.moneycontrol.com/company-article/{slug}/news/{code}"
+
+
+def news_worklist(slugs: DataFrame, limit: int = 100) -> DataFrame:
+    """Companies whose news pages to fetch next: mapped slugs, least recently refreshed first.
+
+    ``slugs``: symbol, news_slug, bse_code, updated_at. Never-refreshed rows
+    come first; ties go to the symbol. A limit is the point of a worklist.
+    """
+    limit = max(1, min(limit, 10_000))
+    rows = slugs.where(F.col("news_slug").isNotNull())
+    top = rows.orderBy(F.asc_nulls_first("updated_at"), "symbol").limit(limit)
+    prefix, rest = NEWS_PAGE_TEMPLATE.split("{slug}")
+    middle, _ = rest.split("{code}")
+    url = F.concat(F.lit(prefix), F.col("news_slug"), F.lit(middle), F.coalesce(F.col("bse_code"), F.col("news_slug")))
+    return top.select("symbol", "news_slug", "bse_code", "updated_at", url.alias("page_url"))
+
+
+def report_lookup(
+    table: DataFrame,
+    filters: dict | None = None,
+    date_col: str | None = None,
+    start: str | None = None,
+    end: str | None = None,
+    order: list[str] | None = None,
+    page: int = 1,
+    limit: int = 100,
+) -> DataFrame:
+    """One page of a stored report: equality filters, an inclusive date range, a stable order.
+
+    The order must end in a unique key for pages to be stable; the filters and
+    the range reach the scan of a Parquet-backed table.
+    """
+    limit = max(1, min(limit, 5_000))
+    page = max(1, page)
+    out = table
+    for name, value in (filters or {}).items():
+        out = out.where(F.col(name).isin(list(value)) if isinstance(value, (list, tuple, set)) else (F.col(name) == value))
+    if date_col is not None and start is not None:
+        out = out.where(F.col(date_col) >= F.lit(start).cast("date"))
+    if date_col is not None and end is not None:
+        out = out.where(F.col(date_col) <= F.lit(end).cast("date"))
+    out = out.orderBy(*(order or out.columns))
+    return out.offset((page - 1) * limit).limit(limit)

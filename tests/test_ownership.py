@@ -58,3 +58,27 @@ def test_insider_feeds_merge_and_classify(spark):
     board = spark.createDataFrame([("ABC", "VIK MEHTA")], "symbol string, director_name string")
     got = sorted((r.acquirer_name, r.feed, r.category) for r in insider_reconcile(a, b, board).collect())
     assert got == [("Asha Rao", "a", "Promoter"), ("Lee Tan", "b", "Connected"), ("Vik Mehta", "a", "Director")]
+
+
+def test_news_worklist_oldest_first_with_page_address(spark):
+    from marketloom.plans.ownership import news_worklist
+
+    slugs = spark.createDataFrame(
+        [("AAA", "aaa-ltd", "500001", dt.datetime(2025, 1, 2)), ("BBB", "bbb-ltd", None, None),
+         ("CCC", None, "500003", None), ("DDD", "ddd-ltd", None, dt.datetime(2025, 1, 1))],
+        "symbol string, news_slug string, bse_code string, updated_at timestamp",
+    )
+    got = [(r.symbol, r.page_url) for r in news_worklist(slugs, limit=2).collect()]
+    assert got == [
+        ("BBB", "https://www.moneycontrol.com/company-article/bbb-ltd/news/bbb-ltd"),
+        ("DDD", "https://www.moneycontrol.com/company-article/ddd-ltd/news/ddd-ltd"),
+    ]
+
+
+def test_report_lookup_filters_ranges_and_pages(spark):
+    from marketloom.plans.ownership import report_lookup
+
+    rows = [(i, "ABC" if i % 2 else "XYZ", d(2025, 1, 1) + dt.timedelta(days=i)) for i in range(10)]
+    t = spark.createDataFrame(rows, "id long, symbol string, day date")
+    page2 = report_lookup(t, {"symbol": "ABC"}, "day", "2025-01-02", "2025-01-09", ["day", "id"], page=2, limit=2).collect()
+    assert [r.id for r in page2] == [5, 7]
