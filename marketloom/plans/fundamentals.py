@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketloom.functions import classify
 from marketloom.operators.asof import asof_backward, asof_forward
 from marketloom.operators.contracts import check_rules
+from marketloom.operators.joins import CALENDAR_BOUND, join_small
 from marketloom.operators.merge import earliest_by, latest_by, stage_table
 from marketloom.plans import common
 from marketloom.tables import catalog
@@ -316,3 +317,40 @@ def validate_corp_actions(spark: SparkSession, root: str) -> DataFrame:
     stage_table(spark, stored.where("valid").drop("failed", "valid"), "tables/corp_actions")
     stage_table(spark, stored.where("NOT valid"), "quarantine/corp_actions")
     return stored.select("action_id", "valid", "failed")
+
+
+REACTION_BARS = 5
+
+
+def action_price_reaction(spark: SparkSession, root: str, bars_each_side: int = REACTION_BARS) -> DataFrame:
+    """Price move around each corporate action, against NIFTY 50.
+
+    The event bar is the symbol's first NSE EQ bar on or after the ex-date.
+    The move runs from the adjusted close ``bars_each_side`` bars before it to
+    the adjusted close as many bars after it, so splits and bonuses do not show
+    as drops; the benchmark move uses the index closes on those two dates.
+    """
+    cat = catalog(spark, root)
+    adj = adjusted_prices(spark, root).select("symbol", "trade_date", "adj_close")
+    w = Window.partitionBy("symbol").orderBy("trade_date")
+    n = bars_each_side
+    around = adj.select(
+        "symbol", "trade_date",
+        F.lag("trade_date", n).over(w).alias("pre_date"), F.lag("adj_close", n).over(w).alias("pre_close"),
+        F.lead("trade_date", n).over(w).alias("post_date"), F.lead("adj_close", n).over(w).alias("post_close"),
+    )
+    actions = cat.corp_actions.where(F.col("ex_date").isNotNull()).select("symbol", "action_type", "ex_date").distinct()
+    j = asof_forward(actions, around, ["symbol"], "ex_date", "trade_date", ["trade_date", "pre_date", "pre_close", "post_date", "post_close"],
+                     inclusive=True)
+    index = common.nse_bars(cat, "INDEX").where(F.col("symbol") == "NIFTY 50").select("trade_date", "close")
+    j = join_small(j, index.select(F.col("trade_date").alias("pre_date"), F.col("close").alias("pre_index")), "pre_date", CALENDAR_BOUND, "left")
+    j = join_small(j, index.select(F.col("trade_date").alias("post_date"), F.col("close").alias("post_index")), "post_date", CALENDAR_BOUND, "left")
+
+    def move(a, b):
+        return (F.try_divide(F.col(b), F.when(F.col(a) != 0, F.col(a))) - 1) * 100
+
+    return j.select(
+        "symbol", "action_type", "ex_date", F.col("trade_date").alias("event_date"), "pre_date", "post_date",
+        move("pre_close", "post_close").alias("reaction_pct"), move("pre_index", "post_index").alias("index_pct"),
+        (move("pre_close", "post_close") - move("pre_index", "post_index")).alias("excess_pct"),
+    )
