@@ -16,14 +16,29 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "marketloom") -> SparkSession:
-    """A session configured the way every job here expects: UTC, ANSI, AQE on."""
+def build_session(
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app: str = "marketloom",
+    advisory_partition_bytes: str = "128m",
+    max_partition_bytes: str = "256m",
+) -> SparkSession:
+    """A session configured the way every job here expects: UTC, ANSI, AQE on.
+
+    ``shuffle_partitions`` is the starting shuffle width; adaptive execution
+    coalesces it towards ``advisory_partition_bytes`` per partition and splits
+    skewed join partitions, so set it high enough for the largest shuffle
+    (about its bytes over the advisory size). ``max_partition_bytes`` sizes
+    scan splits.
+    """
     spark = (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.sql.files.maxPartitionBytes", max_partition_bytes)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", advisory_partition_bytes)
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
