@@ -89,6 +89,19 @@ def stream_news_dedup(spark: SparkSession, landing: str, table_path: str, checkp
     return q, table
 
 
+def stream_filings(spark: SparkSession, landing: str, table_path: str, checkpoint: str, schema, max_files: int | None = None):
+    """Stream landed announcement payloads into the filings table keyed by (symbol, title, filing_date), latest winning."""
+    keys = ["symbol", "title", "filing_date"]
+    table = KeyedTable(spark, table_path, keys)
+    cols = [c for c in ingest.FILING_COLUMNS if c not in keys]
+
+    def apply(batch: DataFrame, epoch: int) -> None:
+        _merge_latest(table, keys, ORDER, cols)(ingest.filing_rows(batch), epoch)
+
+    q = _run(_stream(spark, landing, schema, max_files), apply, checkpoint)
+    return q, table
+
+
 NAV_STREAM_COLUMNS = ["nav", "scheme_name", "amc_name", "category", "loaded_at", "nav_id"]
 
 
