@@ -102,6 +102,19 @@ def stream_filings(spark: SparkSession, landing: str, table_path: str, checkpoin
     return q, table
 
 
+def stream_movers(spark: SparkSession, landing: str, table_path: str, checkpoint: str, schema, max_files: int | None = None):
+    """Stream landed gainer and loser payloads into the movers table keyed by (symbol, type, ts), latest winning."""
+    keys = ["symbol", "type", "ts"]
+    table = KeyedTable(spark, table_path, keys)
+    cols = [c for c in ingest.MOVER_COLUMNS if c not in keys]
+
+    def apply(batch: DataFrame, epoch: int) -> None:
+        _merge_latest(table, keys, ORDER, cols)(landed.mover_rows(batch), epoch)
+
+    q = _run(_stream(spark, landing, schema, max_files), apply, checkpoint)
+    return q, table
+
+
 NAV_STREAM_COLUMNS = ["nav", "scheme_name", "amc_name", "category", "loaded_at", "nav_id"]
 
 
