@@ -122,17 +122,15 @@ def _failures(spark: SparkSession, root: str) -> DataFrame:
 def dq_summary(spark: SparkSession, root: str) -> DataFrame:
     """One log row per table and check: severity, failed count and the smallest sample keys.
 
-    Counts are partial aggregates; the samples are a bounded top-k per check
-    (``TakeOrderedAndProject``), so no check's failures are collected into a
-    single task.
+    Counts are partial aggregates; the samples are the first keys per check by
+    ``row_number() <= SAMPLE_KEYS``, which Spark limits per check before the
+    shuffle, so no check's failures are collected into a single task.
     """
-    fails = _failures(spark, root).persist()
+    fails = _failures(spark, root)
     counts = fails.groupBy("table_name", "check").agg(F.count("*").alias("failed"))
-    samples = None
-    for check in CHECK_SEVERITY:
-        top = fails.where(F.col("check") == check).orderBy("key").limit(SAMPLE_KEYS).select("check", "key")
-        samples = top if samples is None else samples.unionByName(top)
-    sample_lists = samples.groupBy("check").agg(F.sort_array(F.collect_list("key")).alias("sample_keys"))
+    first = Window.partitionBy("check").orderBy("key")
+    top = fails.select("check", "key").withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") <= SAMPLE_KEYS)
+    sample_lists = top.groupBy("check").agg(F.sort_array(F.collect_list("key")).alias("sample_keys"))
     sev = F.create_map(*[F.lit(x) for kv in CHECK_SEVERITY.items() for x in kv])
     return counts.join(sample_lists, "check", "left").select(
         "table_name", "check", F.element_at(sev, F.col("check")).alias("severity"), "failed", "sample_keys"
