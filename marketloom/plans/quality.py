@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions import cleaning as C
+from marketloom.operators.contracts import check_rules
 from marketloom.operators.joins import CALENDAR_BOUND, join_small
 from marketloom.operators.merge import stage_table
 from marketloom.plans import common
@@ -26,8 +27,9 @@ def bar_rule_checks() -> list[tuple[str, F.Column]]:
 
 
 def bar_violations(bars: DataFrame) -> DataFrame:
-    broken = F.filter(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in bar_rule_checks()]), lambda x: x.isNotNull())
-    return bars.select("symbol", "exchange", "trade_date", "loaded_at", F.explode(broken).alias("rule"))
+    """One row per delivered bar and rule it breaks."""
+    checked = check_rules(bars, bar_rule_checks())
+    return checked.select("symbol", "exchange", "trade_date", "loaded_at", F.explode("failed").alias("rule"))
 
 
 def dq_bar_rules(spark: SparkSession, root: str) -> DataFrame:
