@@ -15,7 +15,7 @@ from marketloom.functions import classify
 from marketloom.functions import cleaning as C
 from marketloom.operators.joins import CALENDAR_BOUND, join_small
 from marketloom.operators.keyed import upsert_into
-from marketloom.operators.merge import earliest_by, latest_by, stage_table, write_table
+from marketloom.operators.merge import earliest_by, latest_by, write_table
 from marketloom.session import work_path
 from marketloom.sources import html_pages, landed
 from marketloom.sources.nav_file import conform_nav, nav_file_scan
