@@ -27,14 +27,36 @@ BUCKET = "bucket"
 EPOCH = "_epoch"
 
 
+def month_bucket(col: str) -> F.Column:
+    """yyyyMM of a date or timestamp key column; null keys share bucket 0."""
+    return F.coalesce(F.date_format(F.col(col), "yyyyMM").cast("int"), F.lit(0))
+
+
+def day_bucket(col: str) -> F.Column:
+    """yyyyMMdd of a date or timestamp key column; null keys share bucket 0."""
+    return F.coalesce(F.date_format(F.col(col), "yyyyMMdd").cast("int"), F.lit(0))
+
+
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 64):
+    """A keyed table stored as ``bucket=<n>`` partitions.
+
+    By default a key's bucket is a hash of the key over ``buckets`` buckets.
+    Tables keyed by a date or time should pass ``bucket`` instead, a function
+    of a key column such as ``month_bucket("nav_date")``: a batch of new days
+    then touches only the newest partitions, where a hash would spread it over
+    every bucket and rewrite the whole table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 64, bucket: F.Column | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.buckets = buckets
+        self.bucket = bucket
 
     def bucket_of(self) -> F.Column:
+        if self.bucket is not None:
+            return self.bucket.cast("int")
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
     def _stored(self) -> DataFrame | None:
@@ -112,17 +134,19 @@ def upsert_into(
     cols: Sequence[str],
     first_wins: bool = False,
     epoch: int | None = None,
+    bucket: F.Column | None = None,
 ) -> DataFrame:
     """Merge ``rows`` into the keyed table at ``path`` and return the stored table.
 
     Per key the latest row in ``order`` wins (the earliest with ``first_wins``,
     so stored keys are only ever inserted once). Stored rows keep their order
     columns, so a later load that lands older rows cannot overwrite newer
-    ones. ``epoch`` defaults to the current time in microseconds.
+    ones. ``epoch`` defaults to the current time in microseconds; ``bucket``
+    is the table's bucket rule (see ``KeyedTable``).
     """
     keys, order, cols = list(keys), list(order), [c for c in cols if c not in keys and c not in order]
     pick = earliest_by if first_wins else latest_by
-    table = KeyedTable(spark, path, keys)
+    table = KeyedTable(spark, path, keys, bucket=bucket)
 
     def merge(stored, new):
         both = new if stored is None else stored.unionByName(new)

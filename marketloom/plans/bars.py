@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketloom.operators.keyed import upsert_into
+from marketloom.operators.keyed import month_bucket, upsert_into
 from marketloom.operators.merge import latest_by, stage_table
 from marketloom.plans import common
 from marketloom.tables import catalog
@@ -189,7 +189,7 @@ def eod_bars_upsert(spark: SparkSession, root: str, table_path: str | None = Non
     """
     if table_path is not None:
         bars = catalog(spark, root).eod_bars.select(*common.BAR_KEY, *common.BAR_VALUES)
-        stored = upsert_into(spark, table_path, bars, common.BAR_KEY, ["loaded_at"], common.BAR_VALUES)
+        stored = upsert_into(spark, table_path, bars, common.BAR_KEY, ["loaded_at"], common.BAR_VALUES, bucket=month_bucket("trade_date"))
         return stored.select(*common.BAR_KEY, *common.BAR_VALUES)
     merged = common.merged_bars(catalog(spark, root))
     return stage_table(spark, merged.select(*common.BAR_KEY, *common.BAR_VALUES), "tables/eod_bars")

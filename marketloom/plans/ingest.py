@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marketloom.functions import classify
 from marketloom.functions import cleaning as C
 from marketloom.operators.joins import CALENDAR_BOUND, join_small
-from marketloom.operators.keyed import upsert_into
+from marketloom.operators.keyed import day_bucket, month_bucket, upsert_into
 from marketloom.operators.merge import earliest_by, latest_by, write_table
 from marketloom.session import work_path
 from marketloom.sources import html_pages, landed
@@ -37,7 +37,14 @@ def load_run_log(spark: SparkSession, source: str, rows: DataFrame, started_at,
 
 
 def _load_and_log(
-    spark: SparkSession, name: str, source: str, rows: DataFrame, keys: list[str], cols: list[str], table_path: str | None
+    spark: SparkSession,
+    name: str,
+    source: str,
+    rows: DataFrame,
+    keys: list[str],
+    cols: list[str],
+    table_path: str | None,
+    bucket: F.Column | None = None,
 ) -> DataFrame:
     """Merge a load's rows into its keyed table, append the run-log row, and return the stored table.
 
@@ -53,7 +60,8 @@ def _load_and_log(
         stored = write_table(latest_by(rows, keys, ORDER, cols).select(*keys, *cols), work_path(spark, "tables", name))
         submitted = stored
     else:
-        stored = upsert_into(spark, table_path, rows, keys, ORDER, cols, epoch=int(started.timestamp() * 1_000_000)).select(*keys, *cols)
+        epoch = int(started.timestamp() * 1_000_000)
+        stored = upsert_into(spark, table_path, rows, keys, ORDER, cols, epoch=epoch, bucket=bucket).select(*keys, *cols)
         submitted = rows.select(*keys).distinct()
     log_path = work_path(spark, "tables", "scraper_run_log", unique=False)
     write_table(load_run_log(spark, source, submitted, started), log_path, mode="append")
@@ -74,7 +82,8 @@ def nav_file_load(spark: SparkSession, root: str, table_path: str | None = None)
     """Load every landed NAV file into the fund NAV table, latest line winning per (scheme, date)."""
     keys = ["scheme_code", "nav_date"]
     rows = nav_file_rows(spark, root).select(*NAV_COLUMNS, *ORDER)
-    return _load_and_log(spark, "mutual_funds", "amfi", rows, keys, [c for c in NAV_COLUMNS if c not in keys], table_path).select(*NAV_COLUMNS)
+    cols = [c for c in NAV_COLUMNS if c not in keys]
+    return _load_and_log(spark, "mutual_funds", "amfi", rows, keys, cols, table_path, month_bucket("nav_date")).select(*NAV_COLUMNS)
 
 
 def nav_history_backfill(spark: SparkSession, root: str, as_of: str = "2025-12-31", days_back: int = 365) -> DataFrame:
@@ -117,7 +126,7 @@ def quote_snapshot_load(spark: SparkSession, root: str, table_path: str | None =
     """Landed quote payloads to the price snapshot table keyed by (symbol, ts)."""
     rows = landed.quote_snapshots(catalog(spark, root).landed_payloads)
     cols = [c for c in QUOTE_COLUMNS if c not in ("symbol", "ts")]
-    return _load_and_log(spark, "stock_prices", "nse", rows, ["symbol", "ts"], cols, table_path).select(*QUOTE_COLUMNS)
+    return _load_and_log(spark, "stock_prices", "nse", rows, ["symbol", "ts"], cols, table_path, day_bucket("ts")).select(*QUOTE_COLUMNS)
 
 
 MOVER_COLUMNS = ["symbol", "type", "ts", "ltp", "change_pct", "volume"]
@@ -135,7 +144,8 @@ def movers_load(spark: SparkSession, root: str, table_path: str | None = None) -
     landed_df = catalog(spark, root).landed_payloads
     if table_path is not None:
         rows = landed.mover_rows(landed_df)
-        return upsert_into(spark, table_path, rows, ["symbol", "type", "ts"], ORDER, MOVER_COLUMNS).select(*MOVER_COLUMNS)
+        keys = ["symbol", "type", "ts"]
+        return upsert_into(spark, table_path, rows, keys, ORDER, MOVER_COLUMNS, bucket=month_bucket("ts")).select(*MOVER_COLUMNS)
     return movers_table(landed_df).select(*MOVER_COLUMNS)
 
 
@@ -166,7 +176,8 @@ def index_snapshot_load(spark: SparkSession, root: str, table_path: str | None =
     """Landed index payloads to the index level table keyed by (index_name, ts); merged into ``table_path`` if given."""
     rows = landed.index_rows(catalog(spark, root).landed_payloads)
     if table_path is not None:
-        return upsert_into(spark, table_path, rows, ["index_name", "ts"], ORDER, INDEX_COLUMNS).select(*INDEX_COLUMNS)
+        keys = ["index_name", "ts"]
+        return upsert_into(spark, table_path, rows, keys, ORDER, INDEX_COLUMNS, bucket=month_bucket("ts")).select(*INDEX_COLUMNS)
     return latest_by(rows, ["index_name", "ts"], ORDER, INDEX_COLUMNS).select(*INDEX_COLUMNS)
 
 
@@ -246,7 +257,8 @@ def filings_load(spark: SparkSession, root: str, table_path: str | None = None)
     rows = filing_rows(catalog(spark, root).landed_payloads)
     keys = ["symbol", "title", "filing_date"]
     if table_path is not None:
-        return upsert_into(spark, table_path, rows, keys, ORDER, FILING_COLUMNS).select(*FILING_COLUMNS)
+        stored = upsert_into(spark, table_path, rows, keys, ORDER, FILING_COLUMNS, bucket=month_bucket("filing_date"))
+        return stored.select(*FILING_COLUMNS)
     return latest_by(rows, keys, ORDER, FILING_COLUMNS).select(*FILING_COLUMNS)
 
 

@@ -18,7 +18,7 @@ from marketloom.operators.merge import earliest_by, latest_by
 from marketloom.plans import ingest
 from marketloom.sources import landed
 from marketloom.plans import common
-from marketloom.operators.keyed import EpochLog, KeyedTable
+from marketloom.operators.keyed import EpochLog, KeyedTable, day_bucket, month_bucket
 
 ORDER = ingest.ORDER
 
@@ -67,7 +67,7 @@ def _merge_earliest(table: KeyedTable, keys, order, cols):
 
 def stream_market_snapshots(spark: SparkSession, landing: str, table_path: str, checkpoint: str, schema, max_files: int | None = None):
     """Stream landed quote payloads into the price snapshot table keyed by (symbol, ts)."""
-    table = KeyedTable(spark, table_path, ["symbol", "ts"])
+    table = KeyedTable(spark, table_path, ["symbol", "ts"], bucket=day_bucket("ts"))
     cols = [c for c in ingest.QUOTE_COLUMNS if c not in ("symbol", "ts")]
 
     def apply(batch: DataFrame, epoch: int) -> None:
@@ -92,7 +92,7 @@ def stream_news_dedup(spark: SparkSession, landing: str, table_path: str, checkp
 def stream_filings(spark: SparkSession, landing: str, table_path: str, checkpoint: str, schema, max_files: int | None = None):
     """Stream landed announcement payloads into the filings table keyed by (symbol, title, filing_date), latest winning."""
     keys = ["symbol", "title", "filing_date"]
-    table = KeyedTable(spark, table_path, keys)
+    table = KeyedTable(spark, table_path, keys, bucket=month_bucket("filing_date"))
     cols = [c for c in ingest.FILING_COLUMNS if c not in keys]
 
     def apply(batch: DataFrame, epoch: int) -> None:
@@ -105,7 +105,7 @@ def stream_filings(spark: SparkSession, landing: str, table_path: str, checkpoin
 def stream_movers(spark: SparkSession, landing: str, table_path: str, checkpoint: str, schema, max_files: int | None = None):
     """Stream landed gainer and loser payloads into the movers table keyed by (symbol, type, ts), latest winning."""
     keys = ["symbol", "type", "ts"]
-    table = KeyedTable(spark, table_path, keys)
+    table = KeyedTable(spark, table_path, keys, bucket=month_bucket("ts"))
     cols = [c for c in ingest.MOVER_COLUMNS if c not in keys]
 
     def apply(batch: DataFrame, epoch: int) -> None:
@@ -121,7 +121,7 @@ NAV_STREAM_COLUMNS = ["nav", "scheme_name", "amc_name", "category", "loaded_at",
 def stream_nav_revisions(spark: SparkSession, landing: str, table_path: str, checkpoint: str, schema, max_files: int | None = None):
     """Fold overlapping NAV deliveries into one row per (scheme, date): greatest loaded_at, then nav_id."""
     keys = ["scheme_code", "nav_date"]
-    table = KeyedTable(spark, table_path, keys)
+    table = KeyedTable(spark, table_path, keys, bucket=month_bucket("nav_date"))
     apply = _merge_latest(table, keys, ["loaded_at", "nav_id"], [c for c in NAV_STREAM_COLUMNS if c not in ("loaded_at", "nav_id")])
     q = _run(_stream(spark, landing, schema, max_files), apply, checkpoint)
     return q, table
@@ -184,7 +184,7 @@ def stream_intraday_bars(spark: SparkSession, landing: str, table_path: str, che
     exact lateness rule, so it drops only ticks the rule would drop too, and
     the rule itself runs per micro-batch against the newest trade time seen.
     """
-    table = KeyedTable(spark, table_path, ["symbol", "minute"])
+    table = KeyedTable(spark, table_path, ["symbol", "minute"], bucket=day_bucket("minute"))
     state = EpochLog(spark, table_path + "_watermark")
     src = _stream(spark, landing, schema, max_files).withWatermark("trade_ts", f"{LATENESS_MINUTES} minutes")
     src = src.dropDuplicatesWithinWatermark(["tick_id"])
