@@ -164,3 +164,21 @@ def test_stitch_symbol_history_follows_rename_chains(spark):
         ("NEWCO", d(2024, 1, 10), 55.5, 1000, "MIDCO"), ("NEWCO", d(2024, 5, 31), 60.0, 1000, "MIDCO"),
         ("NEWCO", d(2024, 6, 1), 60.0, 2000, "NEWCO"), ("OTHER", d(2024, 1, 5), 5.0, 10, "OTHER"),
     ]
+
+
+def test_date_buckets_leave_other_months_untouched(spark):
+    from marketloom.operators.keyed import KeyedTable, month_bucket
+
+    path = os.path.join(tempfile.mkdtemp(prefix="keyed-"), "navs")
+    table = KeyedTable(spark, path, ["scheme_code", "nav_date"], bucket=month_bucket("nav_date"))
+
+    def latest(stored, new):
+        both = new if stored is None else stored.unionByName(new)
+        return both.groupBy("scheme_code", "nav_date").agg(F.max("nav").alias("nav"))
+
+    schema = "scheme_code string, nav_date date, nav double"
+    table.merge(spark.createDataFrame([("100001", dt.date(2025, 1, 31), 10.0)], schema), 0, latest)
+    table.merge(spark.createDataFrame([("100001", dt.date(2025, 2, 28), 11.0)], schema), 1, latest)
+    stored = {(r.bucket, r._epoch) for r in spark.read.parquet(path).collect()}
+    # January's partition was written by the first batch only.
+    assert stored == {(202501, 0), (202502, 1)}
