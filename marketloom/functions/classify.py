@@ -103,6 +103,7 @@ RATING_MAP = {
 
 
 def rating_class(rating) -> Column:
+    """Broker rating text mapped to its rating class, ignoring case and padding; null when unknown."""
     mapping = F.create_map(*[F.lit(x) for kv in RATING_MAP.items() for x in kv])
     return F.try_element_at(mapping, F.upper(F.trim(_col(rating))))
 

@@ -52,6 +52,7 @@ def intraday_bars(spark: SparkSession, root: str, minutes: int = 5) -> DataFrame
 
 
 def daily_trade_bars(ticks: DataFrame) -> DataFrame:
+    """Daily OHLC bars by IST trading date from unique trades, with VWAP and the previous day's close."""
     daily = ticks.groupBy("symbol", common.ist_date("trade_ts").alias("trade_date")).agg(*_ohlc())
     w = Window.partitionBy("symbol").orderBy("trade_date")
     return daily.withColumn("vwap", F.try_divide("value", "volume")).withColumn("prev_close", F.lag("close").over(w))

@@ -68,6 +68,7 @@ def trade_order(ts: str = "trade_ts", tick: str = "tick_id") -> Column:
 
 
 def ist_date(ts) -> F.Column:
+    """The IST calendar date of a UTC instant column."""
     return F.to_date(F.from_utc_timestamp(F.col(ts) if isinstance(ts, str) else ts, IST))
 
 

@@ -127,6 +127,7 @@ def _norm_pdf(x: np.ndarray) -> np.ndarray:
 
 
 def bs_price(s, k, t, r, vol, call):
+    """Black-Scholes price of calls (``call`` true) and puts, vectorised over numpy arrays."""
     sq = vol * np.sqrt(t)
     d1 = (np.log(s / k) + (r + 0.5 * vol * vol) * t) / sq
     d2 = d1 - sq

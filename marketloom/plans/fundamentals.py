@@ -298,6 +298,7 @@ VALID_ACTION_TYPES = ["DIVIDEND", "SPLIT", "BONUS", "RIGHTS", "BUYBACK"]
 
 
 def corp_action_failures(actions: DataFrame) -> DataFrame:
+    """Each corporate action with the list of rules it breaks and a validity flag."""
     ratio = F.regexp_replace("ratio", r"\s", "")
     ratio_ok = ratio.rlike(r"^[0-9]+:[0-9]+$") & (F.split(ratio, ":")[0].try_cast("long") > 0) & (F.split(ratio, ":")[1].try_cast("long") > 0)
     rules = [

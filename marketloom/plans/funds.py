@@ -62,6 +62,7 @@ def _with_returns(nav: DataFrame) -> DataFrame:
 
 
 def scheme_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Every scheme's point-to-point returns and CAGRs on the newest NAV date of the table."""
     nav = _navs(spark, root, ["nav", "nav_id", "loaded_at", "category"])
     rets = _with_returns(nav)
     # Merging deliveries keeps every (scheme, date), so the newest date is read

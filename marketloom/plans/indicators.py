@@ -83,6 +83,7 @@ def _ema(x: np.ndarray, n: int) -> np.ndarray:
 
 
 def ema_frame(pdf: pd.DataFrame) -> pd.DataFrame:
+    """EMA 12/26, MACD, signal, histogram and crossovers for one symbol's bars (one pandas group)."""
     pdf = pdf.sort_values("trade_date")
     close = pdf["close"].to_numpy(float)
     e12, e26 = _ema(close, 12), _ema(close, 26)

@@ -119,6 +119,7 @@ QUOTE_COLUMNS = ["symbol", "ts", "open", "high", "low", "close", "ltp", "volume"
 
 
 def quote_snapshot_table(landed_df: DataFrame) -> DataFrame:
+    """One price snapshot per (symbol, ts), the latest in input order winning."""
     return latest_by(landed.quote_snapshots(landed_df), ["symbol", "ts"], ORDER, QUOTE_COLUMNS)
 
 
@@ -133,6 +134,7 @@ MOVER_COLUMNS = ["symbol", "type", "ts", "ltp", "change_pct", "volume"]
 
 
 def movers_table(landed_df: DataFrame) -> DataFrame:
+    """One mover row per (symbol, type, ts), the latest in input order winning."""
     return latest_by(landed.mover_rows(landed_df), ["symbol", "type", "ts"], ORDER, MOVER_COLUMNS)
 
 
@@ -234,6 +236,7 @@ def _filing_time(txt) -> F.Column:
 
 
 def filing_rows(landed_df: DataFrame) -> DataFrame:
+    """Conformed announcement rows of every filings payload, in input order, before the keyed merge."""
     recs = landed.filing_records(landed_df)
     title = C.strip(landed.first_field("item", "HEADLINE", "NEWSSUB"))
     attach = landed.field("item", "ATTACHMENTNAME")
@@ -355,6 +358,7 @@ NEWS_COLUMNS = ["url_hash", "symbol", "headline", "full_url", "published_at"]
 
 
 def news_rows(landed_df: DataFrame) -> DataFrame:
+    """News items of every listing page with their full link and its SHA-256 hash, in input order."""
     items = html_pages.news_items(landed_df).where(F.col("headline") != "")
     full = F.when(F.col("href").startswith("http"), F.col("href")).otherwise(F.concat(F.lit(html_pages.NEWS_BASE), F.col("href")))
     return items.select(
@@ -370,6 +374,7 @@ def news_rows(landed_df: DataFrame) -> DataFrame:
 
 
 def news_table(landed_df: DataFrame) -> DataFrame:
+    """One news item per link hash, the earliest sighting winning."""
     return earliest_by(news_rows(landed_df), ["url_hash"], ORDER, NEWS_COLUMNS[1:]).select(*NEWS_COLUMNS)
 
 

@@ -162,6 +162,7 @@ def peer_comparison(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
 
 
 def month_ends(start: str = "2020-01-31", end: str = "2025-12-31") -> F.Column:
+    """An array column of every month end from ``start`` to ``end``."""
     return F.transform(
         F.sequence(F.trunc(F.lit(start).cast("date"), "month"), F.trunc(F.lit(end).cast("date"), "month"), F.expr("INTERVAL 1 MONTH")),
         lambda d: F.last_day(d),

@@ -13,8 +13,10 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def all_sql() -> dict[str, str]:
+    """Every query's DuckDB SQL, keyed by query name."""
     return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
 
 
 def sql_for(name: str) -> str:
+    """The DuckDB SQL of one query."""
     return (SQL_DIR / f"{name}.sql").read_text()

@@ -92,6 +92,7 @@ class _TreeBuilder(HTMLParser):
 
 
 def parse_html(text: str) -> Node:
+    """Parse one HTML page into a small element tree with the standard library parser."""
     b = _TreeBuilder()
     b.feed(text or "")
     b.close()

@@ -27,6 +27,7 @@ TABLES = (
 
 
 def path_of(root: str, name: str) -> str:
+    """The Parquet path of table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -54,4 +55,5 @@ def _cached_read(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def catalog(spark: SparkSession, root: str) -> Catalog:
+    """Named, lazily read access to the tables under ``root``."""
     return Catalog(spark, root)
