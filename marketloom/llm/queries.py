@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.llm import languages, leaks, pieces, repetition, token_blocks
+from marketloom.llm import near_duplicates as duplicates
 from marketloom.llm.tokenizing import vocabulary_path
 from marketloom.session import work_path
 from marketloom.tables import read
@@ -59,3 +60,8 @@ def repetition_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The SentencePiece ids of every document, decoded again as a check."""
     return pieces.encode_pieces(read(spark, sf_dir, "documents"), vocabulary_path(PIECE_MODEL))
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Components of documents that share four fifths of their five-word shingles."""
+    return duplicates.near_duplicates(read(spark, sf_dir, "documents"))
