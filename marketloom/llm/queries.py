@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.llm import languages, leaks, pieces, repetition, token_blocks
+from marketloom.llm import languages, leaks, pieces, repeats, repetition, token_blocks
 from marketloom.llm import near_duplicates as duplicates
 from marketloom.llm.tokenizing import vocabulary_path
 from marketloom.session import work_path
@@ -65,3 +65,9 @@ def piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Components of documents that share four fifths of their five-word shingles."""
     return duplicates.near_duplicates(read(spark, sf_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document is a passage of 400 bytes or more that occurs elsewhere, and what remains."""
+    docs = read(spark, sf_dir, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(docs).drop("text")

@@ -93,11 +93,14 @@ def prefix_hash(data: np.ndarray) -> np.ndarray:
     return out
 
 
-def span_hash(prefix: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span, equal for equal bytes wherever they stand."""
+def span_hash(prefix: np.ndarray, first: np.ndarray | slice, last: np.ndarray | slice) -> np.ndarray:
+    """A 64-bit hash of each span, equal for equal bytes of one length wherever they stand.
+
+    ``first`` and ``last`` are places, or slices for spans of one length at consecutive places.
+    """
     # Dividing by the power at its start makes the hash independent of the span's place.
     raw = (prefix[last] - prefix[first]) * powers(len(prefix), _INVERSE)[first]
-    return mix(raw + (last - first).astype(np.uint64))
+    return mix(raw if isinstance(first, slice) else raw + (last - first).astype(np.uint64))
 
 
 def window_hash(values: np.ndarray, size: int) -> np.ndarray:
