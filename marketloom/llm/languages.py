@@ -111,7 +111,7 @@ def identify(records: DataFrame, labelled: DataFrame, least_posterior: float = L
     ``host``; ``labelled`` is what ``fit`` takes. Returns key, language,
     text_language, posterior and accepted, one row for each record. Any column
     may be null: missing evidence changes nothing. A record whose text has no
-    letters gets no language and is rejected; so are those whose best language
+    letters, or only one or two, gets no language and is rejected; so are those whose best language
     has a posterior under ``least_posterior``. Equal languages are settled by
     their names' order.
     """

@@ -1,7 +1,7 @@
 """Benchmark items inside documents, also when their numbers, names or units were exchanged.
 
 Texts are reduced to templates: a number, a unit after a number, and a name
-(a capitalised word inside a sentence) become placeholders of their type, and
+(a capitalised word inside a sentence, but not one in capitals) become placeholders of their type, and
 other words lose their case. Windows of a document's template are hash-joined
 with those of the items. Along one alignment, each of an item's values must
 always meet the same value in the document: a question with new parameters is
@@ -65,7 +65,8 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     stops = np.concatenate([[0], np.cumsum(np.isin(data, np.frombuffer(b".!?:\n", np.uint8)))])
     before = np.append(0, last[:-1])[: len(first)]
     inner = np.append(False, owner[1:] == owner[:-1])[: len(first)] & (stops[first] == stops[np.minimum(before, first)])
-    name = ~number & upper[first] & inner if len(first) else np.zeros(0, dtype=bool)
+    capitals = (last - first > 1) & upper[np.minimum(first + 1, len(data) - 1)] if len(first) else inner
+    name = ~number & upper[first] & ~capitals & inner if len(first) else inner
     kind = np.select([number, unit, name], [NUMBER, UNIT, NAME], np.uint64(0))
     return hashes, kind, owner
 
