@@ -13,11 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.operators.joins import join_small
 from marketloom.operators.merge import latest_by
 
-# Rows an alias table may hold before its joins stop being broadcast.
-ALIAS_BOUND = 1_000_000
 PRICE_COLUMNS = ("open", "high", "low", "close")
 
 
@@ -55,7 +52,7 @@ def stitch_symbol_history(bars: DataFrame, aliases: DataFrame, max_depth: int =
     its own bar wins. ``source_symbol`` tells where each row came from.
     """
     paths = resolve_aliases(aliases, max_depth)
-    moved = join_small(bars, paths, "symbol", ALIAS_BOUND, "left")
+    moved = bars.join(paths, "symbol", "left")
     carried = F.col("final_symbol").isNotNull() & (F.col("trade_date") < F.col("until"))
     ratio = F.when(carried, F.col("ratio")).otherwise(F.lit(1.0))
     cols = [c for c in bars.columns if c not in ("symbol", "trade_date")]

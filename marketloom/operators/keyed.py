@@ -62,7 +62,9 @@ class KeyedTable:
     def _stored(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise  # an unreadable table isn't an absent one
             return None
 
     def read(self) -> DataFrame | None:
@@ -116,7 +118,9 @@ class EpochLog:
         """The greatest ``column`` logged by epochs before ``epoch``, or None."""
         try:
             log = self.spark.read.parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise  # an unreadable table isn't an absent one
             return None
         return log.where(F.col("epoch") < epoch).agg(F.max(column)).first()[0]
 

@@ -269,7 +269,11 @@ def combined_quote(spark: SparkSession, root: str) -> DataFrame:
     vol = F.when(F.col("nv").isNull() & F.col("bv").isNull(), F.lit(None)).otherwise(
         F.coalesce("nv", F.lit(0)) + F.coalesce("bv", F.lit(0))
     )
+    # Only the volume of bars that have a VWAP weighs in.
     wsum = F.coalesce(F.col("nw") * F.col("nv"), F.lit(0.0)) + F.coalesce(F.col("bw") * F.col("bv"), F.lit(0.0))
+    weight = F.when(F.col("nw").isNotNull(), F.coalesce("nv", F.lit(0))).otherwise(0) + F.when(
+        F.col("bw").isNotNull(), F.coalesce("bv", F.lit(0))
+    ).otherwise(0)
     return j.select(
         "symbol",
         "trade_date",
@@ -278,7 +282,7 @@ def combined_quote(spark: SparkSession, root: str) -> DataFrame:
         (F.try_divide(F.col("nc") - F.col("bc"), F.when(F.col("bc") != 0, F.col("bc"))) * 10000).alias("spread_bps"),
         F.when(F.col("bv") > F.col("nv"), F.lit("BSE")).otherwise(F.lit("NSE")).alias("lead_exchange"),
         vol.cast("long").alias("combined_volume"),
-        F.try_divide(wsum, F.when(vol != 0, vol)).alias("combined_vwap"),
+        F.try_divide(wsum, weight).alias("combined_vwap"),
     )
 
 

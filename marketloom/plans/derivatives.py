@@ -117,9 +117,19 @@ def oi_buildup(spark: SparkSession, root: str) -> DataFrame:
 IV_LOW, IV_HIGH, IV_TOL, IV_STEPS = 0.001, 5.0, 1e-4, 100
 
 
+# The normal distribution at steps of 1/512 up to nine deviations; between them a cubic is exact to 1e-13.
+_STEP = 1 / 512
+_GRID = np.arange(-9, 9 + _STEP, _STEP)
+_CDF = np.array([0.5 * math.erfc(-x / math.sqrt(2)) for x in _GRID])
+
+
 def _norm_cdf(x: np.ndarray) -> np.ndarray:
-    erf = np.frompyfunc(math.erf, 1, 1)
-    return 0.5 * (1.0 + erf(np.asarray(x, dtype=float) / math.sqrt(2.0)).astype(float))
+    x = np.clip(x, -9, 9 - _STEP)
+    i = ((x + 9) / _STEP).astype(int)
+    u = (x - _GRID[i]) / _STEP
+    slope, next_slope = _STEP * _norm_pdf(_GRID[i]), _STEP * _norm_pdf(_GRID[i + 1])
+    rise = _CDF[i + 1] - _CDF[i]
+    return _CDF[i] + u * (slope + u * (3 * rise - 2 * slope - next_slope + u * (slope + next_slope - 2 * rise)))
 
 
 def _norm_pdf(x: np.ndarray) -> np.ndarray:

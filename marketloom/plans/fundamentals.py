@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from marketloom.functions import classify
 from marketloom.operators.asof import asof_backward, asof_forward
 from marketloom.operators.contracts import check_rules
-from marketloom.operators.joins import CALENDAR_BOUND, join_small
 from marketloom.operators.merge import earliest_by, latest_by, stage_table
 from marketloom.plans import common
 from marketloom.tables import catalog
@@ -344,8 +343,8 @@ def action_price_reaction(spark: SparkSession, root: str, bars_each_side: int =
     j = asof_forward(actions, around, ["symbol"], "ex_date", "trade_date", ["trade_date", "pre_date", "pre_close", "post_date", "post_close"],
                      inclusive=True)
     index = common.nse_bars(cat, "INDEX").where(F.col("symbol") == "NIFTY 50").select("trade_date", "close")
-    j = join_small(j, index.select(F.col("trade_date").alias("pre_date"), F.col("close").alias("pre_index")), "pre_date", CALENDAR_BOUND, "left")
-    j = join_small(j, index.select(F.col("trade_date").alias("post_date"), F.col("close").alias("post_index")), "post_date", CALENDAR_BOUND, "left")
+    j = j.join(index.select(F.col("trade_date").alias("pre_date"), F.col("close").alias("pre_index")), "pre_date", "left")
+    j = j.join(index.select(F.col("trade_date").alias("post_date"), F.col("close").alias("post_index")), "post_date", "left")
 
     def move(a, b):
         return (F.try_divide(F.col(b), F.when(F.col(a) != 0, F.col(a))) - 1) * 100

@@ -12,7 +12,6 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketloom.operators.joins import CALENDAR_BOUND, join_small
 from marketloom.plans import common
 from marketloom.tables import catalog
 
@@ -157,7 +156,7 @@ def fund_risk(spark: SparkSession, root: str, rows: int = 757, rf: float = RISK_
     recent = recent.where(F.col("_rn") <= rows)
     w = _by_scheme()
     run = w.rowsBetween(Window.unboundedPreceding, 0)
-    r = recent.withColumn("r", F.col("nav") / F.lag("nav").over(w) - 1).withColumn("dd", F.col("nav") / F.max("nav").over(run) - 1)
+    r = recent.withColumn("r", F.try_divide("nav", F.lag("nav").over(w)) - 1).withColumn("dd", F.try_divide("nav", F.max("nav").over(run)) - 1)
     g = r.groupBy("scheme_code").agg(
         F.count("*").alias("_n"),
         F.avg("r").alias("_mean"),
@@ -185,7 +184,7 @@ def benchmark_returns(cat, symbol: str = BENCHMARK) -> DataFrame:
     """Daily simple returns of one index, each against its own previous bar."""
     w = Window.partitionBy("symbol").orderBy("trade_date")
     b = _benchmark_bars(cat, symbol)
-    return b.select(F.col("trade_date").alias("nav_date"), (F.col("close") / F.lag("close").over(w) - 1).alias("rb"))
+    return b.select(F.col("trade_date").alias("nav_date"), (F.try_divide("close", F.lag("close").over(w)) - 1).alias("rb"))
 
 
 def benchmark_close_by_day(cat, symbol: str = BENCHMARK, tail_days: int = 366) -> DataFrame:
@@ -208,8 +207,8 @@ def fund_regression(spark: SparkSession, root: str, pairs: int = 756) -> DataFra
     """
     cat = catalog(spark, root)
     nav = common.latest_navs(cat, ["nav", "nav_id", "loaded_at"]).select("scheme_code", "nav_date", "nav")
-    r = nav.withColumn("r", F.col("nav") / F.lag("nav").over(_by_scheme()) - 1).where(F.col("r").isNotNull())
-    j = join_small(r, benchmark_returns(cat).where(F.col("rb").isNotNull()), "nav_date", CALENDAR_BOUND)
+    r = nav.withColumn("r", F.try_divide("nav", F.lag("nav").over(_by_scheme())) - 1).where(F.col("r").isNotNull())
+    j = r.join(benchmark_returns(cat).where(F.col("rb").isNotNull()), "nav_date")
     j = j.withColumn("_rn", F.row_number().over(Window.partitionBy("scheme_code").orderBy(F.desc("nav_date")))).where(F.col("_rn") <= pairs)
     g = j.groupBy("scheme_code").agg(
         F.count("*").alias("_n"),
@@ -361,10 +360,10 @@ def fund_performance(spark: SparkSession, root: str) -> DataFrame:
         F.explode(F.array(*[F.struct(F.lit(k).alias("lookback"), F.col(f"_d_{k}").alias("start_date"), F.col(f"_n_{k}").alias("start_nav")) for k in LOOKBACKS])).alias("l"),
     ).select("*", "l.*").drop("l").where(F.col("start_date").isNotNull())
     bench = benchmark_close_by_day(cat)
-    j = join_small(long, bench.select(F.col("date").alias("end_date"), F.col("close").alias("b_end_close")), "end_date", CALENDAR_BOUND, "left")
+    j = long.join(bench.select(F.col("date").alias("end_date"), F.col("close").alias("b_end_close")), "end_date", "left")
     j = j.join(bench.select(F.col("date").alias("start_date"), F.col("close").alias("b_start_close")), "start_date", "left")
-    fund = (F.col("end_nav") / F.col("start_nav") - 1) * 100
-    bret = (F.col("b_end_close") / F.col("b_start_close") - 1) * 100
+    fund = (F.try_divide("end_nav", "start_nav") - 1) * 100
+    bret = (F.try_divide("b_end_close", "b_start_close") - 1) * 100
     out = j.select("scheme_code", "category", "lookback", "start_date", "end_date", fund.alias("fund_return"), bret.alias("benchmark_return"))
     cw = Window.partitionBy("category", "lookback")
     return out.withColumn("excess_return", F.col("fund_return") - F.col("benchmark_return")).withColumn(
@@ -386,11 +385,11 @@ def fund_flows(spark: SparkSession, root: str) -> DataFrame:
     j = aum.join(month_nav, ["scheme_code", "as_of_month"], "left")
     w = Window.partitionBy("scheme_code").orderBy("as_of_month")
     j = j.withColumn("prev_aum_cr", F.lag("aum_cr").over(w)).withColumn("_prev_nav", F.lag("month_nav").over(w))
-    ret = F.col("month_nav") / F.col("_prev_nav") - 1
+    ret = F.try_divide("month_nav", "_prev_nav") - 1
     market = F.col("prev_aum_cr") * ret
     return j.select(
         "scheme_code", "as_of_month", "aum_cr", "prev_aum_cr",
-        ((F.col("aum_cr") / F.col("prev_aum_cr") - 1) * 100).alias("growth_pct"),
+        ((F.try_divide("aum_cr", "prev_aum_cr") - 1) * 100).alias("growth_pct"),
         (ret * 100).alias("nav_return_pct"),
         market.alias("market_effect_cr"),
         (F.col("aum_cr") - F.col("prev_aum_cr") - market).alias("net_flow_cr"),
@@ -402,21 +401,21 @@ def fund_factsheet(spark: SparkSession, root: str) -> DataFrame:
     cat = catalog(spark, root)
     nav = common.latest_navs(cat, ["nav", "nav_id", "loaded_at", "scheme_name", "amc_name", "category"])
     w = _by_scheme()
-    nav = nav.withColumn("_r", F.col("nav") / F.lag("nav").over(w) - 1).withColumn(
-        "ret_1y", (F.col("nav") / F.lag("nav", YEAR_ROWS).over(w) - 1) * 100
+    nav = nav.withColumn("_r", F.try_divide("nav", F.lag("nav").over(w)) - 1).withColumn(
+        "ret_1y", (F.try_divide("nav", F.lag("nav", YEAR_ROWS).over(w)) - 1) * 100
     ).withColumn("vol_1y", F.stddev_samp("_r").over(w.rowsBetween(-(YEAR_ROWS - 1), 0)) * math.sqrt(YEAR_ROWS))
     me = nav.groupBy("scheme_code", F.last_day("nav_date").alias("as_of_month")).agg(
         F.max_by(F.struct("nav_date", "nav", "scheme_name", "amc_name", "category", "ret_1y", "vol_1y"), "nav_date").alias("m")
     ).select("scheme_code", "as_of_month", "m.*")
     mw = Window.partitionBy("scheme_code").orderBy("as_of_month")
-    me = me.withColumn("ret_1m", (F.col("nav") / F.lag("nav").over(mw) - 1) * 100)
+    me = me.withColumn("ret_1m", (F.try_divide("nav", F.lag("nav").over(mw)) - 1) * 100)
     h = cat.fund_holdings.groupBy("scheme_code", "as_of_month").agg(
         F.sum("market_value_cr").alias("aum_cr"),
         F.sum(F.when(F.col("instrument_type") == "Equity", F.col("weight_pct")).otherwise(0.0)).alias("equity_pct"),
         F.sum(F.when(F.col("instrument_type").isin("Debt", "Money Market"), F.col("weight_pct")).otherwise(0.0)).alias("debt_pct"),
         F.sum(F.when(F.col("instrument_type") == "Cash", F.col("weight_pct")).otherwise(0.0)).alias("cash_pct"),
     )
-    return me.join(h, ["scheme_code", "as_of_month"], "inner").select(
+    return me.join(h, ["scheme_code", "as_of_month"], "left").select(
         "scheme_code", "as_of_month", "scheme_name", "amc_name", "category", "nav_date", "nav", "aum_cr",
         "ret_1m", "ret_1y", "vol_1y", "equity_pct", "debt_pct", "cash_pct",
     )

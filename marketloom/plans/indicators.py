@@ -16,7 +16,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketloom.operators.joins import CALENDAR_BOUND, join_small
 from marketloom.plans import common
 from marketloom.session import ship_by_value
 from marketloom.tables import catalog
@@ -173,7 +172,7 @@ def volume_analysis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _returns(bars: DataFrame) -> DataFrame:
-    return bars.withColumn("r", F.col("close") / F.lag("close").over(_w()) - 1)
+    return bars.withColumn("r", F.try_divide("close", F.lag("close").over(_w())) - 1)
 
 
 def _window_sums(df: DataFrame, cols: dict, n: int) -> DataFrame:
@@ -206,7 +205,7 @@ def rolling_beta(spark: SparkSession, root: str, n: int = YEAR_ROWS) -> DataFram
     r = _returns(b)
     stocks = r.where(F.col("series") == "EQ").select("symbol", "trade_date", "r")
     bench = r.where(F.col("symbol") == BENCHMARK).select("trade_date", F.col("r").alias("rb"))
-    pairs = join_small(stocks, bench.where(F.col("rb").isNotNull()), "trade_date", CALENDAR_BOUND).where(F.col("r").isNotNull())
+    pairs = stocks.join(bench.where(F.col("rb").isNotNull()), "trade_date").where(F.col("r").isNotNull())
     m = _window_sums(pairs, {"sx": F.col("r"), "sy": F.col("rb"), "sxx": F.col("r") * F.col("r"),
                              "syy": F.col("rb") * F.col("rb"), "sxy": F.col("r") * F.col("rb")}, n)
     full = F.col("_i") >= n
@@ -244,7 +243,7 @@ def volatility_history(spark: SparkSession, root: str) -> DataFrame:
         F.struct(F.lit(None).cast("double").alias("peak"), F.lit(0.0).alias("mdd")),
         lambda acc, c: F.struct(
             F.greatest(acc["peak"], c).alias("peak"),
-            F.least(acc["mdd"], c / F.greatest(acc["peak"], c) - 1).alias("mdd"),
+            F.least(acc["mdd"], F.try_divide(c, F.greatest(acc["peak"], c)) - 1).alias("mdd"),
         ),
         lambda acc: acc["mdd"],
     )

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from marketloom.functions import classify
 from marketloom.functions import cleaning as C
-from marketloom.operators.joins import CALENDAR_BOUND, join_small
 from marketloom.operators.keyed import day_bucket, month_bucket, upsert_into
 from marketloom.operators.merge import earliest_by, latest_by, write_table
 from marketloom.session import work_path
@@ -103,7 +102,7 @@ def nav_history_backfill(spark: SparkSession, root: str, as_of: str = "2025-12-3
     rows = nav_file_scan(cat.landed_payloads).groupBy(F.to_date("fetched_at").alias("file_date")).agg(
         F.count("*").alias("nav_rows")
     )
-    out = join_small(cal, per_day, "file_date", CALENDAR_BOUND).join(rows, "file_date", "left")
+    out = cal.join(per_day, "file_date").join(rows, "file_date", "left")
     return out.select("file_date", "payloads", F.coalesce("nav_rows", F.lit(0)).cast("long").alias("nav_rows"))
 
 
@@ -189,22 +188,19 @@ MASTER_COLUMNS = ["symbol", "exchange", "isin", "bse_code", "company_name", "ind
 
 
 def security_master_split(landed_df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Accepted master rows (one per symbol) and rows quarantined for an ISIN clash."""
+    """Accepted master rows (one per symbol) and every row quarantined for an ISIN clash."""
     rows = landed.master_rows(landed_df)
     first_per_isin = earliest_by(rows.where(F.col("isin").isNotNull()), ["payload_id", "isin"], ORDER)
     kept = first_per_isin.unionByName(rows.where(F.col("isin").isNull()).select(*first_per_isin.columns))
     kept = kept.withColumn("exchange", F.lit("BSE")).withColumn("is_active", F.lit(True))
-    per_symbol = latest_by(kept, ["symbol"], ORDER)
-    # An ISIN may still be held by two symbols after the per-symbol merge; the
-    # row first seen for that ISIN stays, the others are quarantined.
-    owner = earliest_by(per_symbol.where(F.col("isin").isNotNull()), ["isin"], ORDER, ["symbol"]).withColumnRenamed(
+    # An ISIN belongs to the symbol that held it first, whatever later payloads say.
+    owner = earliest_by(kept.where(F.col("isin").isNotNull()), ["isin"], ORDER, ["symbol"]).withColumnRenamed(
         "symbol", "_owner"
     )
-    tagged = per_symbol.join(owner, "isin", "left")
-    accepted = tagged.where(F.col("_owner").isNull() | (F.col("_owner") == F.col("symbol")))
-    rejected = tagged.where(F.col("_owner").isNotNull() & (F.col("_owner") != F.col("symbol"))).withColumn(
-        "reason", F.lit("isin_clash")
-    )
+    tagged = kept.join(owner, "isin", "left")
+    own = F.coalesce(F.col("_owner") == F.col("symbol"), F.lit(True))
+    accepted = latest_by(tagged.where(own), ["symbol"], ORDER)
+    rejected = tagged.where(~own).withColumn("reason", F.lit("isin_clash"))
     return accepted.select(*MASTER_COLUMNS, "raw_payload"), rejected.select(*MASTER_COLUMNS, "raw_payload", "reason")
 
 
@@ -317,7 +313,7 @@ def build_financials(cells: DataFrame) -> DataFrame:
     j = heads.join(wide, ["payload_id", "section", "col_pos"], "left")
 
     def pick(names):
-        return C.first_present(*[F.col(slots[n]) for n in names])
+        return F.coalesce(*[F.col(slots[n]) for n in names])
 
     rows = j.select(
         "payload_id",

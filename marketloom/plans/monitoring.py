@@ -9,13 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketloom.operators.joins import join_small
 from marketloom.operators.merge import stage_table
 from marketloom.tables import catalog
 
 AS_OF = "2025-12-31 12:00:00"
-# Rows in a per-(source, hour) table: a dozen sources over ten years of hours.
-HOURS_BOUND = 1_000_000
 
 
 def _ts(s: str) -> F.Column:
@@ -63,7 +60,7 @@ def failure_streaks(spark: SparkSession, root: str, threshold: int = 3) -> DataF
     earlier = Window.partitionBy("source").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_hour.select("source", "_hour", F.coalesce(F.sum("_ok").over(earlier), F.lit(0)).alias("_offset"))
     within = Window.partitionBy("source", "_hour").orderBy("fetched_at", "payload_id").rowsBetween(Window.unboundedPreceding, 0)
-    tagged = join_small(p, offsets, ["source", "_hour"], HOURS_BOUND).withColumn("_streak", F.col("_offset") + F.sum(ok).over(within))
+    tagged = p.join(offsets, ["source", "_hour"]).withColumn("_streak", F.col("_offset") + F.sum(ok).over(within))
     g = tagged.where("_failed").groupBy("source", "_streak").agg(
         F.min("fetched_at").alias("streak_start"),
         F.max("fetched_at").alias("streak_end"),

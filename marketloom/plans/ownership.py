@@ -9,13 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.operators.joins import join_small
 from marketloom.operators.merge import earliest_by, latest_by
 
 # Pledges above this share of the promoter's holding are material events.
 MATERIAL_PLEDGE_PCT = 50.0
-# Rows a board-membership list may hold before its join stops being broadcast.
-DIRECTORS_BOUND = 5_000_000
 # Acquirer categories a filing may state plainly.
 CLEAR_CATEGORIES = ["Promoter", "KMP", "Director", "Connected"]
 
@@ -99,7 +96,7 @@ def insider_reconcile(feed_a: DataFrame, feed_b: DataFrame, directors: DataFrame
     key = ["symbol", "acquirer_key", "transaction_date", "quantity"]
     kept = earliest_by(trades, key, ["disclosed_at", "feed"])
     board = directors.select("symbol", F.upper(F.trim("director_name")).alias("acquirer_key")).distinct().withColumn("_on_board", F.lit(True))
-    j = join_small(kept, board, ["symbol", "acquirer_key"], DIRECTORS_BOUND, "left")
+    j = kept.join(board, ["symbol", "acquirer_key"], "left")
     clear = F.col("category").isin(CLEAR_CATEGORIES)
     resolved = F.when(clear, F.col("category")).when(F.col("_on_board"), F.lit("Director")).otherwise(F.lit("Connected"))
     return j.select(

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from marketloom.functions import cleaning as C
 from marketloom.operators.contracts import check_rules
-from marketloom.operators.joins import CALENDAR_BOUND, join_small
 from marketloom.operators.merge import stage_table
 from marketloom.plans import common
 from marketloom.tables import catalog
@@ -52,7 +51,7 @@ def dq_continuity(spark: SparkSession, root: str, max_missing: int = 5) -> DataF
     """
     eq = common.nse_bars(catalog(spark, root), "EQ").select("symbol", "trade_date")
     cal = _calendar_index(eq)
-    j = join_small(eq, cal, "trade_date", CALENDAR_BOUND)
+    j = eq.join(cal, "trade_date")
     w = Window.partitionBy("symbol").orderBy("trade_date")
     j = j.withColumn("_prev_date", F.lag("trade_date").over(w)).withColumn("_prev_idx", F.lag("cal_idx").over(w))
     gap = F.col("cal_idx") - F.col("_prev_idx")

@@ -213,7 +213,7 @@ def market_rankings(spark: SparkSession, root: str, as_of: str = AS_OF, n: int =
     # A global aggregate is exactly one row, so broadcasting it is bounded.
     last_day = bars.agg(F.max("trade_date").alias("d"))
     day = bars.join(F.broadcast(last_day), bars.trade_date == last_day.d).select(
-        "symbol", "trade_date", "volume", ((F.col("close") / F.col("prev_close") - 1) * 100).alias("change_pct")
+        "symbol", "trade_date", "volume", ((F.try_divide("close", F.col("prev_close")) - 1) * 100).alias("change_pct")
     )
     m = cat.index_members
     members = m.join(F.broadcast(last_day), (m.effective_from <= last_day.d) & (m.effective_to.isNull() | (last_day.d < m.effective_to)))

@@ -122,6 +122,6 @@ def depth_totals(spark: SparkSession, root: str) -> DataFrame:
 
     bids = side([p[0] for p in DEPTH_PATHS])
     asks = side([p[1] for p in DEPTH_PATHS])
-    ts = F.coalesce(landed.ist_text_to_utc(F.try_variant_get(F.col("doc"), "$.timestamp", "string"), "dd-MMM-yyyy HH:mm:ss"), F.col("fetched_at"))
+    ts = F.coalesce(landed.ist_text_to_utc("timestamp", "dd-MMM-yyyy HH:mm:ss"), F.col("fetched_at"))
     out = recs.select(C.symbol(landed.field("item", "symbol")).alias("symbol"), ts.alias("ts"), bids.alias("total_buy_qty"), asks.alias("total_sell_qty"))
     return out.where(F.col("symbol").isNotNull() & (F.col("total_buy_qty").isNotNull() | F.col("total_sell_qty").isNotNull()))

@@ -35,12 +35,15 @@ def ist_text_to_utc(c, fmt: str) -> Column:
 
 
 def json_records(payloads: DataFrame, array_path: str, keep=("payload_id", "entity", "url", "fetched_at")) -> DataFrame:
-    """Explode a JSON array inside each body into ``(..., pos, item)`` variant rows."""
+    """Explode a JSON array inside each body into ``(..., timestamp, pos, item)`` variant rows.
+
+    The payload's own ``timestamp`` is read before the array is exploded; a
+    column taken from the body afterwards would parse it again for each record.
+    """
     v = F.try_parse_json("body")
+    stamped = payloads.select(*keep, "body", F.try_variant_get(v, "$.timestamp", "string").alias("timestamp"))
     arr = F.try_variant_get(v, array_path, "array<variant>")
-    return payloads.select(*keep, F.posexplode_outer(arr).alias("pos", "item"), v.alias("doc")).where(
-        F.col("item").isNotNull()
-    )
+    return stamped.select(*keep, "timestamp", F.posexplode_outer(arr).alias("pos", "item")).where(F.col("item").isNotNull())
 
 
 def field(item: str | Column, name: str) -> Column:
@@ -86,8 +89,7 @@ def quote_snapshots(landed: DataFrame) -> DataFrame:
     """
     recs = json_records(ok_payloads(landed, "quotes"), "$.data")
     sym_raw = field("item", "symbol")
-    ts_text = F.try_variant_get(F.col("doc"), "$.timestamp", "string")
-    ts = F.coalesce(ist_text_to_utc(ts_text, "dd-MMM-yyyy HH:mm:ss"), F.col("fetched_at"))
+    ts = F.coalesce(ist_text_to_utc("timestamp", "dd-MMM-yyyy HH:mm:ss"), F.col("fetched_at"))
     return recs.where(sym_raw.isNotNull() & (sym_raw != "NIFTY 50")).select(
         "payload_id",
         "fetched_at",
@@ -133,8 +135,7 @@ def index_rows(landed: DataFrame) -> DataFrame:
     """Index level rows; blank names are dropped."""
     recs = json_records(ok_payloads(landed, "indices"), "$.data")
     name = C.strip(first_field("item", "indexSymbol", "index"))
-    ts_text = F.try_variant_get(F.col("doc"), "$.timestamp", "string")
-    ts = F.coalesce(ist_text_to_utc(ts_text, "dd-MMM-yyyy HH:mm"), F.col("fetched_at"))
+    ts = F.coalesce(ist_text_to_utc("timestamp", "dd-MMM-yyyy HH:mm"), F.col("fetched_at"))
     return recs.select(
         "payload_id",
         "fetched_at",

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketloom.operators.joins import CALENDAR_BOUND, join_small
 from marketloom.operators.merge import earliest_by, latest_by
 from marketloom.plans import ingest
 from marketloom.sources import landed
@@ -148,7 +147,7 @@ def _on_time(batch: DataFrame, prior_max) -> DataFrame:
     earlier = Window.partitionBy(F.lit(1)).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.withColumn("_before", F.max("_bmax").over(earlier))
     within = Window.partitionBy("_bucket").orderBy("_rx").rangeBetween(Window.unboundedPreceding, -1)
-    b = join_small(b, per_bucket.select("_bucket", "_before"), "_bucket", CALENDAR_BOUND).withColumn("_inmax", F.max("_tx").over(within))
+    b = b.join(per_bucket.select("_bucket", "_before"), "_bucket").withColumn("_inmax", F.max("_tx").over(within))
     seen = F.greatest(F.col("_before"), F.col("_inmax"), F.lit(prior_max) if prior_max is not None else F.lit(None).cast("long"))
     late = F.col("_tx") < seen - LATENESS_MINUTES * 60_000_000
     return b.where(~F.coalesce(late, F.lit(False))).drop("_rx", "_bucket", "_before", "_inmax")

@@ -6,8 +6,6 @@ column pruning and filter pushdown reach the scan from whatever the job selects.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
@@ -46,12 +44,7 @@ class Catalog:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return _cached_read(self.spark, self.root, name)
-
-
-@lru_cache(maxsize=256)
-def _cached_read(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return read(spark, root, name)
+        return read(self.spark, self.root, name)
 
 
 def catalog(spark: SparkSession, root: str) -> Catalog:

@@ -9,6 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
+from marketloom.functions import cleaning as C
 from marketloom.tables import TABLES
 
 
@@ -85,3 +86,16 @@ def diff(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame) -> str | None:
     if bad:
         return f"{len(bad)} rows differ, first: spark={bad[0][0]} reference={bad[0][1]}"
     return None
+
+
+def cleaned(spark, cleaner, values) -> dict:
+    """What a column cleaner makes of each text among ``values``; its own rules are tested in test_cleaning."""
+    texts = sorted({v for v in values if isinstance(v, str)})
+    frame = spark.createDataFrame([(t,) for t in texts], "raw string")
+    return {raw: value for raw, value in frame.select("raw", cleaner("raw")).collect()}
+
+
+def with_symbols(spark, rows: list[dict]) -> list[dict]:
+    """The rows that have a valid symbol, with it cleaned."""
+    names = cleaned(spark, C.symbol, [r["symbol"] for r in rows])
+    return [r | {"symbol": names[r["symbol"]]} for r in rows if names.get(r["symbol"])]

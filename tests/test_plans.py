@@ -13,7 +13,6 @@ import re
 
 from pyspark.sql import functions as F
 
-from marketloom.operators.joins import join_small
 from marketloom.operators.merge import latest_by
 from marketloom.plans import bars, funds, indicators
 from marketloom.tables import read
@@ -59,16 +58,3 @@ def test_scans_read_only_used_columns(spark, data_dir):
 def test_market_filters_reach_the_scan(spark, data_dir):
     text = plan(indicators.moving_averages(spark, root(data_dir)))
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(exchange,NSE\)", text), text
-
-
-def test_small_side_broadcast_only_within_its_bound(spark, data_dir):
-    big = read(spark, root(data_dir), "eod_bars").select("symbol", "trade_date", "close")
-    days = big.select("trade_date").distinct()
-    assert "BroadcastExchange" in plan(join_small(big, days, "trade_date", 100_000))
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        assert "BroadcastExchange" not in plan(join_small(big, days.withColumn("x", F.lit(1)), "trade_date", 10))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.unset("spark.sql.adaptive.enabled")
