@@ -19,7 +19,7 @@ def token_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents' token ids as packed blocks and return each document's place and checksum from them."""
     path = work_path(spark, "tokens")
     token_blocks.write_token_table(read(spark, sf_dir, "documents"), path, vocabulary_path(), END_ID)
-    return token_blocks.document_checksums(token_blocks.read_token_table(spark, path))
+    return token_blocks.document_checksums(spark, path)
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

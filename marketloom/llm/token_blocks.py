@@ -114,9 +114,8 @@ def _arrow_segment() -> pa.Schema:
     return pa.schema(list((kinds | dict.fromkeys(names, pa.binary())).items()))
 
 
-def read_token_table(spark: SparkSession, path: str) -> DataFrame:
-    """The segments of a token table with ``start``: how many ids stand before each in the whole table."""
-    stored = spark.read.parquet(path)
+def segment_starts(stored: DataFrame) -> DataFrame:
+    """For each segment (part, segment) of a token table, how many ids stand before it in the whole table."""
     size = F.aggregate("sizes", F.lit(0).cast("long"), lambda total, n: total + n)
     sizes = stored.select("part", "segment", size.alias("n"))
     # The parts are as many as the writing tasks, so their running total is a small window.
@@ -125,15 +124,16 @@ def read_token_table(spark: SparkSession, path: str) -> DataFrame:
     parts = parts.select("part", F.coalesce(before_part, F.lit(0)).alias("part_start"))
     within = Window.partitionBy("part").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.withColumn("before", F.coalesce(F.sum("n").over(within), F.lit(0))).join(parts, "part")
-    starts = starts.select("part", "segment", (F.col("part_start") + F.col("before")).alias("start"))
-    return stored.join(starts, ["part", "segment"])
+    return starts.select("part", "segment", (F.col("part_start") + F.col("before")).alias("segment_start"))
 
 
-def document_checksums(segments: DataFrame) -> DataFrame:
+def document_checksums(spark: SparkSession, path: str) -> DataFrame:
     """One row per document: its first id's place in the table, its number of ids and their CRC-32.
 
     The checksum is taken over the ids as little-endian unsigned 32-bit integers.
     """
+    stored = spark.read.parquet(path)
+    names = ["doc_id", "start", "n_tokens", "ids_crc32"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,9 +142,11 @@ def document_checksums(segments: DataFrame) -> DataFrame:
                 ends = np.cumsum(np.array(segment["sizes"], dtype=np.int64))
                 ids, begins = unpack(segment, 0, int(ends[-1])), ends - segment["sizes"]
                 crcs = [zlib.crc32(ids[a:b].tobytes()) for a, b in zip(begins, ends, strict=True)]
-                columns = [segment["doc_ids"], begins + segment["start"], segment["sizes"], crcs]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "n_tokens", "ids_crc32"]
-                )
-
-    return segments.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+                place = [np.full(len(crcs), segment[c]) for c in ("part", "segment")]
+                columns = [*place, segment["doc_ids"], begins, segment["sizes"], crcs]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["part", "segment", *names])
+
+    # The starts join the documents' short rows, so the ids themselves aren't shuffled.
+    read_back = stored.mapInArrow(read, ", ".join(f"{c} long" for c in ("part", "segment", *names)))
+    placed = read_back.join(segment_starts(stored), ["part", "segment"])
+    return placed.withColumn("start", F.col("start") + F.col("segment_start")).select(*names)

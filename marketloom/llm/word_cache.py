@@ -15,7 +15,7 @@ import numpy as np
 class WordIds:
     """Remembers the ids of words; ``encode`` takes new words and returns one id list for each."""
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 600_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 1_000_000):
         self.encode = encode
         self.most = most
         self._reset()

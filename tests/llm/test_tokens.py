@@ -27,7 +27,7 @@ def test_blocks_round_trip(ids):
 def test_token_table_holds_the_library_ids_in_order(spark, tmp_path):
     path = str(tmp_path / "tokens")
     token_blocks.write_token_table(documents(spark, TEXTS).repartition(5), path, vocabulary_path(), 2)
-    got = token_blocks.document_checksums(token_blocks.read_token_table(spark, path)).orderBy("doc_id").collect()
+    got = token_blocks.document_checksums(spark, path).orderBy("doc_id").collect()
     library, start = Tokenizer.from_file(vocabulary_path()), 0
     for row, (i, text) in zip(got, enumerate(TEXTS), strict=True):
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 2]
@@ -38,7 +38,7 @@ def test_token_table_holds_the_library_ids_in_order(spark, tmp_path):
 def test_empty_token_table(spark, tmp_path):
     path = str(tmp_path / "tokens")
     token_blocks.write_token_table(documents(spark, ["x"]).limit(0), path, vocabulary_path(), 2)
-    assert token_blocks.document_checksums(token_blocks.read_token_table(spark, path)).count() == 0
+    assert token_blocks.document_checksums(spark, path).count() == 0
 
 
 def test_separators_across_blocks(spark, tmp_path):
