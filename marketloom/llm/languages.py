@@ -52,7 +52,8 @@ def fit(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> tuple[list[str
     rank = F.row_number().over(Window.partitionBy("language").orderBy(F.xxhash64("key"), "key"))
     chosen = labelled.select("key", "language").where("language is not null").withColumn("rank", rank)
     chosen = chosen.where(F.col("rank") <= sample_texts).select("key", "language")
-    sample = labelled.select("key", "text").where("text is not null").join(chosen, "key")
+    # The sample's keys are bounded, so the texts needn't be shuffled to find it.
+    sample = labelled.select("key", "text").where("text is not null").join(F.broadcast(chosen), "key")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
