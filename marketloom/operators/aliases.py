@@ -4,8 +4,7 @@ An alias row says that ``old_symbol`` trades as ``new_symbol`` from
 ``effective_date``, one old share becoming ``ratio`` new shares (1 for a plain
 rename). Chains (A became B, B later became C) are followed to the symbol in
 use today, multiplying the ratios, with one small join per link of the
-longest chain; the alias table is tiny next to the bars, so it is broadcast
-after a size check.
+longest chain, however long it is.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from marketloom.operators.merge import latest_by
 PRICE_COLUMNS = ("open", "high", "low", "close")
 
 
-def resolve_aliases(aliases: DataFrame, max_depth: int = 16) -> DataFrame:
+def resolve_aliases(aliases: DataFrame) -> DataFrame:
     """Each old symbol's final symbol, the date its own series ends, and the cumulative share ratio."""
     edges = aliases.select(
         F.col("old_symbol").alias("symbol"),
@@ -27,12 +26,14 @@ def resolve_aliases(aliases: DataFrame, max_depth: int = 16) -> DataFrame:
         F.coalesce(F.col("ratio").cast("double"), F.lit(1.0)).alias("ratio"),
     )
     paths = edges.withColumn("last_link", F.col("until"))
-    for _ in range(max_depth):
+    while True:
         nxt = edges.select(
             F.col("symbol").alias("_via"), F.col("final_symbol").alias("_next"), F.col("until").alias("_until"), F.col("ratio").alias("_r")
         )
         # A later link continues the path only if it takes effect after the path's last link.
         step = paths.join(nxt, (paths.final_symbol == nxt._via) & (nxt._until > paths.last_link), "left")
+        if step.where("_next is not null").isEmpty():
+            return paths.drop("last_link")
         paths = step.select(
             "symbol",
             F.coalesce("_next", "final_symbol").alias("final_symbol"),
@@ -40,10 +41,9 @@ def resolve_aliases(aliases: DataFrame, max_depth: int = 16) -> DataFrame:
             (F.col("ratio") * F.coalesce("_r", F.lit(1.0))).alias("ratio"),
             F.coalesce("_until", "last_link").alias("last_link"),
         )
-    return paths.drop("last_link")
 
 
-def stitch_symbol_history(bars: DataFrame, aliases: DataFrame, max_depth: int = 16) -> DataFrame:
+def stitch_symbol_history(bars: DataFrame, aliases: DataFrame) -> DataFrame:
     """Daily bars keyed by today's symbol, earlier names' bars carried over and share-adjusted.
 
     Bars an old symbol printed before its ``effective_date`` are attributed to
@@ -51,7 +51,7 @@ def stitch_symbol_history(bars: DataFrame, aliases: DataFrame, max_depth: int =
     cumulative ratio. Where the final symbol has its own bar on the same date,
     its own bar wins. ``source_symbol`` tells where each row came from.
     """
-    paths = resolve_aliases(aliases, max_depth)
+    paths = resolve_aliases(aliases)
     moved = bars.join(paths, "symbol", "left")
     carried = F.col("final_symbol").isNotNull() & (F.col("trade_date") < F.col("until"))
     ratio = F.when(carried, F.col("ratio")).otherwise(F.lit(1.0))

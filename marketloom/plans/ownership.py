@@ -1,8 +1,4 @@
-"""Segment, pledge and insider analytics over feeds the landing area does not carry yet.
-
-Each function takes the feed as a DataFrame, so the same plan runs once the
-feed is landed; none of them is registered as a job over the current tables.
-"""
+"""Segment, pledge and insider analytics; each function takes its feeds as DataFrames."""
 
 from __future__ import annotations
 

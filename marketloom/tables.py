@@ -21,6 +21,10 @@ TABLES = (
     "option_quotes",
     "quarterly_results",
     "broker_calls",
+    "segment_results",
+    "ownership_disclosures",
+    "archived_bars",
+    "symbol_aliases",
 )
 
 
