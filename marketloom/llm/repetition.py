@@ -74,7 +74,6 @@ def repeat_lengths(words: np.ndarray, owner: np.ndarray) -> np.ndarray:
         common[same] += 1 << level
         a[same] += 1 << level
         b[same] += 1 << level
-        a, b = np.minimum(a, n - 1), np.minimum(b, n - 1)
     longest[left] = common
     longest[right] = np.maximum(longest[right], common)
     return longest

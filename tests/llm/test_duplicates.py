@@ -93,6 +93,11 @@ def test_repetition_lengths_equal_all_pairs():
     assert repetition.repeat_lengths(words, owner).tolist() == want
 
 
+def test_repeat_at_the_very_end():
+    ones = np.ones(3, dtype=np.uint64)
+    assert repetition.repeat_lengths(ones, np.zeros(3, dtype=np.int64)).tolist() == [2, 2, 1]
+
+
 def test_repetition_verdicts(spark):
     passage = prose(4, 40)
     texts = [*ODD, prose(1), f"{passage}\n{prose(8)}\n{passage}\n{passage}", "# a $ <b>\n" * 2]
