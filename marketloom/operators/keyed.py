@@ -10,6 +10,10 @@ A replayed epoch skips the buckets that already hold its result, so a batch is
 applied to each bucket exactly once even when a failure interrupted the commit
 after some partitions were replaced; merges that add up partial aggregates
 stay correct under replay.
+
+A merge is staged as a whole before it replaces stored partitions. If the job
+dies while it replaces them, the next merge first puts the staged partitions in
+place again, so stored rows are never lost. One job at a time may write a table.
 """
 
 from __future__ import annotations
@@ -25,6 +29,18 @@ from marketloom.operators.merge import earliest_by, latest_by
 
 BUCKET = "bucket"
 EPOCH = "_epoch"
+# What Spark reports for a folder that is absent or has no data files.
+NO_DATA = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing is stored there; an unreadable table raises."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in NO_DATA:
+            raise
+        return None
 
 
 def month_bucket(col: str) -> F.Column:
@@ -59,21 +75,14 @@ class KeyedTable:
             return self.bucket.cast("int")
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
-    def _stored(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise  # an unreadable table isn't an absent one
-            return None
-
     def read(self) -> DataFrame | None:
         """The stored rows, without the bucket and epoch bookkeeping."""
-        stored = self._stored()
+        stored = read_if_stored(self.spark, self.path)
         return None if stored is None else stored.drop(BUCKET, EPOCH)
 
     def merge(self, batch: DataFrame, epoch: int, merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
         """Merge ``batch`` into the buckets it touches with ``merge(stored_rows, batch_rows)``."""
+        self._finish_interrupted()
         batch = batch.withColumn(BUCKET, self.bucket_of()).persist()
         try:
             self._merge(batch, epoch, merge)
@@ -84,7 +93,7 @@ class KeyedTable:
         touched = sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
         if not touched:
             return
-        stored = self._stored()
+        stored = read_if_stored(self.spark, self.path)
         if stored is not None:
             stored = stored.where(F.col(BUCKET).isin(touched))
             done = {r[0] for r in stored.where(F.col(EPOCH) >= epoch).select(BUCKET).distinct().collect()}
@@ -94,12 +103,33 @@ class KeyedTable:
             stored = stored.where(F.col(BUCKET).isin(touched)).drop(BUCKET, EPOCH)
         rows = batch.where(F.col(BUCKET).isin(touched)).drop(BUCKET)
         merged = merge(stored, rows).withColumn(BUCKET, self.bucket_of()).withColumn(EPOCH, F.lit(epoch))
+        if stored is None:
+            self._replace(merged)
+            return
         # The merged buckets are staged first: a job may not overwrite the files it reads.
-        staging = f"{self.path}_staging"
-        merged.write.mode("overwrite").parquet(staging)
+        merged.write.mode("overwrite").parquet(f"{self.path}_staging")
+        self._mark_pending(True)
+        self._put_in_place()
+
+    def _finish_interrupted(self) -> None:
+        """Put a staged merge in place again whose job died before all partitions were replaced."""
+        mark = read_if_stored(self.spark, f"{self.path}_pending")
+        if mark is not None and mark.first()["pending"]:
+            self._put_in_place()
+
+    def _put_in_place(self) -> None:
+        self._replace(self.spark.read.parquet(f"{self.path}_staging"))
+        self._mark_pending(False)
+
+    def _mark_pending(self, pending: bool) -> None:
+        # A mark lost while it is rewritten means "not pending": stored rows are whole at both of these times.
+        mark = self.spark.range(0, 1, 1, 1).select(F.lit(pending).alias("pending"))
+        mark.write.mode("overwrite").parquet(f"{self.path}_pending")
+
+    def _replace(self, merged: DataFrame) -> None:
+        """Overwrite the partitions in ``merged``; adaptive execution splits a large one over several tasks."""
         (
-            self.spark.read.parquet(staging)
-            .repartition(BUCKET)
+            merged.hint("rebalance", BUCKET)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
@@ -116,11 +146,8 @@ class EpochLog:
 
     def before(self, epoch: int, column: str):
         """The greatest ``column`` logged by epochs before ``epoch``, or None."""
-        try:
-            log = self.spark.read.parquet(self.path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise  # an unreadable table isn't an absent one
+        log = read_if_stored(self.spark, self.path)
+        if log is None:
             return None
         return log.where(F.col("epoch") < epoch).agg(F.max(column)).first()[0]
 

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketloom.operators.keyed import month_bucket, upsert_into
-from marketloom.operators.merge import latest_by, stage_table
+from marketloom.operators.merge import latest_by
 from marketloom.plans import common
+from marketloom.session import stored_table_path
 from marketloom.tables import catalog
 
 
@@ -183,17 +184,14 @@ def all_time_range(spark: SparkSession, root: str) -> DataFrame:
 
 
 def eod_bars_upsert(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
-    """Merge all daily bar deliveries into the current bar table and write it.
+    """Merge all daily bar deliveries into the stored bar table (a later load time wins).
 
-    With ``table_path`` the deliveries merge into that stored table (a later
-    load time wins), rewriting only the key buckets they touch.
+    Only the months that the deliveries touch are rewritten. ``table_path`` names another table.
     """
-    if table_path is not None:
-        bars = catalog(spark, root).eod_bars.select(*common.BAR_KEY, *common.BAR_VALUES)
-        stored = upsert_into(spark, table_path, bars, common.BAR_KEY, ["loaded_at"], common.BAR_VALUES, bucket=month_bucket("trade_date"))
-        return stored.select(*common.BAR_KEY, *common.BAR_VALUES)
-    merged = common.merged_bars(catalog(spark, root))
-    return stage_table(spark, merged.select(*common.BAR_KEY, *common.BAR_VALUES), "tables/eod_bars")
+    path = table_path or stored_table_path(spark, root, "eod_bars")
+    bars = catalog(spark, root).eod_bars.select(*common.BAR_KEY, *common.BAR_VALUES)
+    stored = upsert_into(spark, path, bars, common.BAR_KEY, ["loaded_at"], common.BAR_VALUES, bucket=month_bucket("trade_date"))
+    return stored.select(*common.BAR_KEY, *common.BAR_VALUES)
 
 
 def price_history(spark: SparkSession, root: str, end: str = "2025-12-31", days: int = 30, limit: int = 500) -> DataFrame:
@@ -249,11 +247,9 @@ def retention_tiers(spark: SparkSession, root: str, as_of: str = "2025-12-31") -
         .otherwise(F.lit("cold")),
     )
     base = work_path(spark, "tiers")
-    # Both tier writes read the same deduplicated trades; keep them between the writes.
-    t = t.persist()
+    # Each write filters its own tier's dates before trades are made unique.
     t.where(F.col("tier") != "cold").write.mode("overwrite").partitionBy("tier").parquet(f"{base}/recent")
     t.where(F.col("tier") == "cold").write.mode("overwrite").option("compression", "zstd").parquet(f"{base}/cold")
-    t.unpersist()
     recent = spark.read.parquet(f"{base}/recent").select("tick_id", "trade_date", "tier")
     cold = spark.read.parquet(f"{base}/cold").select("tick_id", "trade_date", "tier")
     return recent.unionByName(cold)
@@ -323,10 +319,12 @@ def market_breadth(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quote_board(spark: SparkSession, root: str, as_of: str = "2025-12-31", band_pct: float = 20.0) -> DataFrame:
-    """Latest quote per symbol with change against the last daily close, circuit limits and 52-week range.
+    """Latest quote per stock and index with change against the last daily close, circuit limits and 52-week range.
 
     The base close is the latest merged NSE bar strictly before the last
     trade's IST date; circuit limits are that close plus and minus ``band_pct``.
+    Indices aren't traded: their quote is the latest daily level, without a
+    trade time or circuit limits.
     """
     cat = catalog(spark, root)
     last = latest_prices(spark, root).withColumn("quote_date", common.ist_date("trade_ts"))
@@ -334,6 +332,12 @@ def quote_board(spark: SparkSession, root: str, as_of: str = "2025-12-31", band_
     from marketloom.operators.asof import asof_backward
 
     j = asof_backward(last, closes, ["symbol"], "quote_date", "trade_date", ["close"], inclusive=False)
+    levels = latest_indices(spark, root).select(
+        F.col("index_name").alias("symbol"), F.lit(None).cast("timestamp").alias("trade_ts"), F.col("close").alias("price"),
+        F.col("prev_close").alias("close"),
+    )
+    j = j.select("symbol", "trade_ts", "price", "close").unionByName(levels)
+    traded = F.col("trade_ts").isNotNull()
     rng = range_52w(spark, root, as_of).select("symbol", "high_52w", "low_52w")
     j = j.join(rng, "symbol", "left")
     return j.select(
@@ -343,8 +347,8 @@ def quote_board(spark: SparkSession, root: str, as_of: str = "2025-12-31", band_
         F.col("close").alias("prev_close"),
         (F.col("price") - F.col("close")).alias("change"),
         _pct("price", "close").alias("change_pct"),
-        (F.col("close") * (1 + band_pct / 100)).alias("upper_circuit"),
-        (F.col("close") * (1 - band_pct / 100)).alias("lower_circuit"),
+        F.when(traded, F.col("close") * (1 + band_pct / 100)).alias("upper_circuit"),
+        F.when(traded, F.col("close") * (1 - band_pct / 100)).alias("lower_circuit"),
         "high_52w",
         "low_52w",
     )

@@ -12,6 +12,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketloom.operators.asof import asof_backward
 from marketloom.plans import common
 from marketloom.tables import catalog
 
@@ -92,15 +93,19 @@ def rolling_returns(spark: SparkSession, root: str, rows: int = YEAR_ROWS) -> Da
 
 
 def _xirr(flows: F.Column, iterations: int = 200) -> F.Column:
-    """Annual rate r with sum(cf * (1 + r) ** (-days / 365)) = 0, by bisection on (-0.99, 100).
+    """Annual rate r with sum(cf * (1 + r) ** (-days / 365)) = 0, by bisection on log(1 + r).
 
-    ``flows`` is an array of (days, cf) from the first flow. Null when the
-    bracket holds no root.
+    ``flows`` is an array of (days, cf) from the first flow, the last one at
+    its end. The bracket spans every rate that a double can hold. Flows are
+    compounded to the last day, which has the same root and can't overflow at
+    low rates. Null when no rate solves it, for instance if all is lost.
     """
-    def npv(rate):
-        return F.aggregate(flows, F.lit(0.0), lambda acc, f: acc + f["cf"] * F.pow(1 + rate, -f["days"] / 365.0))
+    last = F.element_at(flows, -1)["days"]
 
-    lo, hi = -0.99, 100.0
+    def npv(log_rate):
+        return F.aggregate(flows, F.lit(0.0), lambda acc, f: acc + f["cf"] * F.exp(log_rate * (last - f["days"]) / 365.0))
+
+    lo, hi = -700.0, 700.0
     init = F.struct(F.lit(lo).alias("lo"), F.lit(hi).alias("hi"))
 
     def step(acc, _):
@@ -109,7 +114,7 @@ def _xirr(flows: F.Column, iterations: int = 200) -> F.Column:
             F.struct(acc["lo"].alias("lo"), mid.alias("hi"))
         )
 
-    root = F.aggregate(F.sequence(F.lit(1), F.lit(iterations)), init, step, lambda acc: (acc["lo"] + acc["hi"]) / 2)
+    root = F.aggregate(F.sequence(F.lit(1), F.lit(iterations)), init, step, lambda acc: F.expm1((acc["lo"] + acc["hi"]) / 2))
     bracket = (npv(F.lit(lo)) > 0) & (npv(F.lit(hi)) < 0)
     return F.when(bracket, root)
 
@@ -187,16 +192,14 @@ def benchmark_returns(cat, symbol: str = BENCHMARK) -> DataFrame:
     return b.select(F.col("trade_date").alias("nav_date"), (F.try_divide("close", F.lag("close").over(w)) - 1).alias("rb"))
 
 
-def benchmark_close_by_day(cat, symbol: str = BENCHMARK, tail_days: int = 366) -> DataFrame:
-    """The index close in force on every calendar day: the last bar on or before it.
+def benchmark_close_by_day(cat, symbol: str = BENCHMARK) -> DataFrame:
+    """The index close in force on every NAV date: the last bar on or before it.
 
-    One row per calendar day of the index history, so the table is bounded by
-    the calendar, not by the data volume, and joins by date equality.
+    One row per date, so the table is bounded by the calendar, not by the data
+    volume, and joins by date equality.
     """
-    w = Window.partitionBy("symbol").orderBy("trade_date")
-    b = _benchmark_bars(cat, symbol).withColumn("_next", F.lead("trade_date").over(w))
-    days = F.sequence(F.col("trade_date"), F.coalesce(F.date_sub("_next", 1), F.date_add("trade_date", tail_days)))
-    return b.select(F.explode(days).alias("date"), "close")
+    days = cat.nav_history.select(F.lit(symbol).alias("symbol"), F.col("nav_date").alias("date")).distinct()
+    return asof_backward(days, _benchmark_bars(cat, symbol), ["symbol"], "date", "trade_date", ["close"]).select("date", "close")
 
 
 def fund_regression(spark: SparkSession, root: str, pairs: int = 756) -> DataFrame:

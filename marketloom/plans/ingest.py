@@ -15,7 +15,7 @@ from marketloom.functions import classify
 from marketloom.functions import cleaning as C
 from marketloom.operators.keyed import day_bucket, month_bucket, upsert_into
 from marketloom.operators.merge import earliest_by, latest_by, write_table
-from marketloom.session import work_path
+from marketloom.session import stored_table_path, work_path
 from marketloom.sources import html_pages, landed
 from marketloom.sources.nav_file import conform_nav, nav_file_scan
 from marketloom.tables import catalog
@@ -37,31 +37,25 @@ def load_run_log(spark: SparkSession, source: str, rows: DataFrame, started_at,
 
 def _load_and_log(
     spark: SparkSession,
-    name: str,
     source: str,
     rows: DataFrame,
     keys: list[str],
     cols: list[str],
-    table_path: str | None,
+    table_path: str,
     bucket: F.Column | None = None,
 ) -> DataFrame:
-    """Merge a load's rows into its keyed table, append the run-log row, and return the stored table.
+    """Merge a load's rows into its stored table, append the run-log row, and return the stored table.
 
     ``rows`` carry the input order; within them and against stored rows the
-    latest in that order wins per key. With ``table_path`` the load merges into
-    that table, rewriting only the key buckets it touches; without it the load
-    becomes a new table in a fresh folder under the shared work folder.
+    latest in that order wins per key. Only the key buckets that the load
+    touches are rewritten.
     """
     import datetime as _dt
 
     started = _dt.datetime.now(_dt.timezone.utc)
-    if table_path is None:
-        stored = write_table(latest_by(rows, keys, ORDER, cols).select(*keys, *cols), work_path(spark, "tables", name))
-        submitted = stored
-    else:
-        epoch = int(started.timestamp() * 1_000_000)
-        stored = upsert_into(spark, table_path, rows, keys, ORDER, cols, epoch=epoch, bucket=bucket).select(*keys, *cols)
-        submitted = rows.select(*keys).distinct()
+    epoch = int(started.timestamp() * 1_000_000)
+    stored = upsert_into(spark, table_path, rows, keys, ORDER, cols, epoch=epoch, bucket=bucket).select(*keys, *cols)
+    submitted = rows.select(*keys).distinct()
     log_path = work_path(spark, "tables", "scraper_run_log", unique=False)
     write_table(load_run_log(spark, source, submitted, started), log_path, mode="append")
     return stored
@@ -82,7 +76,8 @@ def nav_file_load(spark: SparkSession, root: str, table_path: str | None = None)
     keys = ["scheme_code", "nav_date"]
     rows = nav_file_rows(spark, root).select(*NAV_COLUMNS, *ORDER)
     cols = [c for c in NAV_COLUMNS if c not in keys]
-    return _load_and_log(spark, "mutual_funds", "amfi", rows, keys, cols, table_path, month_bucket("nav_date")).select(*NAV_COLUMNS)
+    path = table_path or stored_table_path(spark, root, "mutual_funds")
+    return _load_and_log(spark, "amfi", rows, keys, cols, path, month_bucket("nav_date")).select(*NAV_COLUMNS)
 
 
 def nav_history_backfill(spark: SparkSession, root: str, as_of: str = "2025-12-31", days_back: int = 365) -> DataFrame:
@@ -126,7 +121,8 @@ def quote_snapshot_load(spark: SparkSession, root: str, table_path: str | None =
     """Landed quote payloads to the price snapshot table keyed by (symbol, ts)."""
     rows = landed.quote_snapshots(catalog(spark, root).landed_payloads)
     cols = [c for c in QUOTE_COLUMNS if c not in ("symbol", "ts")]
-    return _load_and_log(spark, "stock_prices", "nse", rows, ["symbol", "ts"], cols, table_path, day_bucket("ts")).select(*QUOTE_COLUMNS)
+    path = table_path or stored_table_path(spark, root, "stock_prices")
+    return _load_and_log(spark, "nse", rows, ["symbol", "ts"], cols, path, day_bucket("ts")).select(*QUOTE_COLUMNS)
 
 
 MOVER_COLUMNS = ["symbol", "type", "ts", "ltp", "change_pct", "volume"]
@@ -138,16 +134,10 @@ def movers_table(landed_df: DataFrame) -> DataFrame:
 
 
 def movers_load(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
-    """Gainer and loser payloads to the movers table keyed by (symbol, type, ts).
-
-    With ``table_path`` the rows are merged into that stored table.
-    """
-    landed_df = catalog(spark, root).landed_payloads
-    if table_path is not None:
-        rows = landed.mover_rows(landed_df)
-        keys = ["symbol", "type", "ts"]
-        return upsert_into(spark, table_path, rows, keys, ORDER, MOVER_COLUMNS, bucket=month_bucket("ts")).select(*MOVER_COLUMNS)
-    return movers_table(landed_df).select(*MOVER_COLUMNS)
+    """Gainer and loser payloads merged into the stored movers table keyed by (symbol, type, ts)."""
+    rows = landed.mover_rows(catalog(spark, root).landed_payloads)
+    path = table_path or stored_table_path(spark, root, "movers")
+    return upsert_into(spark, path, rows, ["symbol", "type", "ts"], ORDER, MOVER_COLUMNS, bucket=month_bucket("ts")).select(*MOVER_COLUMNS)
 
 
 def _top_movers(spark: SparkSession, root: str, kind: str, limit: int) -> DataFrame:
@@ -174,12 +164,10 @@ INDEX_COLUMNS = ["index_name", "ts", "open", "high", "low", "close", "change_pct
 
 
 def index_snapshot_load(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
-    """Landed index payloads to the index level table keyed by (index_name, ts); merged into ``table_path`` if given."""
+    """Landed index payloads merged into the stored index level table keyed by (index_name, ts)."""
     rows = landed.index_rows(catalog(spark, root).landed_payloads)
-    if table_path is not None:
-        keys = ["index_name", "ts"]
-        return upsert_into(spark, table_path, rows, keys, ORDER, INDEX_COLUMNS, bucket=month_bucket("ts")).select(*INDEX_COLUMNS)
-    return latest_by(rows, ["index_name", "ts"], ORDER, INDEX_COLUMNS).select(*INDEX_COLUMNS)
+    path = table_path or stored_table_path(spark, root, "index_levels")
+    return upsert_into(spark, path, rows, ["index_name", "ts"], ORDER, INDEX_COLUMNS, bucket=month_bucket("ts")).select(*INDEX_COLUMNS)
 
 
 # --- security master --------------------------------------------------------
@@ -201,15 +189,16 @@ def security_master_split(landed_df: DataFrame) -> tuple[DataFrame, DataFrame]:
     own = F.coalesce(F.col("_owner") == F.col("symbol"), F.lit(True))
     accepted = latest_by(tagged.where(own), ["symbol"], ORDER)
     rejected = tagged.where(~own).withColumn("reason", F.lit("isin_clash"))
-    return accepted.select(*MASTER_COLUMNS, "raw_payload"), rejected.select(*MASTER_COLUMNS, "raw_payload", "reason")
+    cols = [*MASTER_COLUMNS, "raw_payload", *ORDER]
+    return accepted.select(*cols), rejected.select(*cols, "reason")
 
 
-def security_master_load(spark: SparkSession, root: str) -> DataFrame:
-    """Landed master payloads to the security master; ISIN clashes go to quarantine.
+def security_master_load(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Landed master payloads merged into the stored security master by (symbol, exchange); ISIN clashes go to quarantine.
 
     Accepted and quarantined rows are written once, as the two partitions of
     one load table (``load_status=accepted`` and ``load_status=quarantined``),
-    so the payloads are parsed and merged once.
+    so the payloads are parsed once. The accepted ones are then merged.
     """
     accepted, rejected = security_master_split(catalog(spark, root).landed_payloads)
     both = accepted.withColumn("reason", F.lit(None).cast("string")).withColumn("load_status", F.lit("accepted")).unionByName(
@@ -217,7 +206,11 @@ def security_master_load(spark: SparkSession, root: str) -> DataFrame:
     )
     path = work_path(spark, "tables", "stocks_master")
     write_table(both, path, partition_by=["load_status"])
-    return spark.read.parquet(f"{path}/load_status=accepted").select(*MASTER_COLUMNS)
+    accepted = spark.read.schema(both.schema).parquet(path).where("load_status = 'accepted'")
+    master = table_path or stored_table_path(spark, root, "stocks_master")
+    # The master has one row per listed company, so one bucket holds it.
+    stored = upsert_into(spark, master, accepted, ["symbol", "exchange"], ORDER, [*MASTER_COLUMNS, "raw_payload"], bucket=F.lit(0))
+    return stored.select(*MASTER_COLUMNS)
 
 
 # --- filings ----------------------------------------------------------------
@@ -252,13 +245,11 @@ def filing_rows(landed_df: DataFrame) -> DataFrame:
 
 
 def filings_load(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
-    """Announcement payloads to the filings table keyed by (symbol, title, filing_date); merged into ``table_path`` if given."""
+    """Announcement payloads merged into the stored filings table keyed by (symbol, title, filing_date)."""
     rows = filing_rows(catalog(spark, root).landed_payloads)
     keys = ["symbol", "title", "filing_date"]
-    if table_path is not None:
-        stored = upsert_into(spark, table_path, rows, keys, ORDER, FILING_COLUMNS, bucket=month_bucket("filing_date"))
-        return stored.select(*FILING_COLUMNS)
-    return latest_by(rows, keys, ORDER, FILING_COLUMNS).select(*FILING_COLUMNS)
+    path = table_path or stored_table_path(spark, root, "filings")
+    return upsert_into(spark, path, rows, keys, ORDER, FILING_COLUMNS, bucket=month_bucket("filing_date")).select(*FILING_COLUMNS)
 
 
 def filing_categories(spark: SparkSession, root: str) -> DataFrame:
@@ -375,15 +366,10 @@ def news_table(landed_df: DataFrame) -> DataFrame:
 
 
 def news_listing_load(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
-    """News items stored once per link hash, the earliest sighting winning.
-
-    With ``table_path`` only hashes not already stored are inserted there.
-    """
-    landed_df = catalog(spark, root).landed_payloads
-    if table_path is not None:
-        rows = news_rows(landed_df)
-        return upsert_into(spark, table_path, rows, ["url_hash"], ORDER, NEWS_COLUMNS, first_wins=True).select(*NEWS_COLUMNS)
-    return news_table(landed_df)
+    """News items inserted into the stored news table once per link hash, the earliest sighting winning."""
+    rows = news_rows(catalog(spark, root).landed_payloads)
+    path = table_path or stored_table_path(spark, root, "news")
+    return upsert_into(spark, path, rows, ["url_hash"], ORDER, NEWS_COLUMNS, first_wins=True).select(*NEWS_COLUMNS)
 
 
 def news_feed(

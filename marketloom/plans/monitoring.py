@@ -6,10 +6,14 @@ as aggregations over the run and fetch logs.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketloom.operators.merge import stage_table
+from marketloom.operators.keyed import KeyedTable, read_if_stored
+from marketloom.operators.merge import write_table
+from marketloom.session import stored_table_path
 from marketloom.tables import catalog
 
 AS_OF = "2025-12-31 12:00:00"
@@ -102,12 +106,14 @@ def failure_reasons(spark: SparkSession, root: str) -> DataFrame:
 def request_status_rates(spark: SparkSession, root: str, length_min: int = 5, slide_min: int = 1) -> DataFrame:
     """Fetch counts by source and HTTP status in sliding windows (5 minutes, every minute)."""
     p = catalog(spark, root).landed_payloads.select("source", "fetched_at", F.coalesce("http_status", F.lit(0)).alias("status"))
-    win = F.window("fetched_at", f"{length_min} minutes", f"{slide_min} minutes")
-    g = p.groupBy(win.alias("w"), "source", "status").agg(F.count("*").alias("n"))
+    # Counted per minute first, so that only minutes are copied into the windows they fall in.
+    minutes = p.groupBy(F.date_trunc("minute", "fetched_at").alias("minute"), "source", "status").agg(F.count("*").alias("n"))
+    win = F.window("minute", f"{length_min} minutes", f"{slide_min} minutes")
+    g = minutes.groupBy(win.alias("w"), "source", "status").agg(F.sum("n").alias("n"))
     return g.select(F.col("w.start").alias("window_start"), "source", "status", "n")
 
 
-def checkpoints_from_runs(runs: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+def checkpoints_from_runs(runs: DataFrame) -> DataFrame:
     """Fold runs into one checkpoint per source.
 
     The last run time always advances; the last success time only moves when a
@@ -118,15 +124,23 @@ def checkpoints_from_runs(runs: DataFrame, stored: DataFrame | None = None) -> D
         F.col("started_at").alias("last_run_at"),
         F.when(F.col("status") == "success", F.col("started_at")).alias("last_success_at"),
     )
-    if stored is not None:
-        incoming = incoming.unionByName(stored.select("source", "last_run_at", "last_success_at"))
-    return incoming.groupBy("source").agg(F.max("last_run_at").alias("last_run_at"), F.max("last_success_at").alias("last_success_at"))
+    return _newest_times(incoming)
+
+
+def _newest_times(checkpoints: DataFrame) -> DataFrame:
+    return checkpoints.groupBy("source").agg(F.max("last_run_at").alias("last_run_at"), F.max("last_success_at").alias("last_success_at"))
 
 
 def checkpoint_merge(spark: SparkSession, root: str) -> DataFrame:
     """One checkpoint row per source from the run log, merged into the stored checkpoint table."""
-    merged = checkpoints_from_runs(catalog(spark, root).scraper_runs)
-    return stage_table(spark, merged, "tables/scraper_checkpoints")
+    # One row per source, so one bucket holds them.
+    table = KeyedTable(spark, stored_table_path(spark, root, "scraper_checkpoints"), ["source"], bucket=F.lit(0))
+
+    def merge(stored, new):
+        return _newest_times(new if stored is None else stored.unionByName(new))
+
+    table.merge(checkpoints_from_runs(catalog(spark, root).scraper_runs), time.time_ns() // 1000, merge)
+    return table.read()
 
 
 # Allowed age of the last success per source, in hours.
@@ -146,7 +160,7 @@ def dq_freshness(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFram
 
 
 def run_log_build(spark: SparkSession, root: str) -> DataFrame:
-    """One run-log row per run from its landed fetch attempts, appended to the run log."""
+    """One run-log row per run from its landed fetch attempts; runs that the stored log lacks are appended to it."""
     cat = catalog(spark, root)
     p = cat.landed_payloads.select("run_id", "fetched_at", "payload_id", "http_status", "body")
     ok = (F.col("http_status") == 200) & F.col("body").isNotNull()
@@ -168,4 +182,9 @@ def run_log_build(spark: SparkSession, root: str) -> DataFrame:
     out = g.join(runs, "run_id", "left").select(
         "run_id", "source", "fetches", "ok", "failed", status.alias("status"), "started_at", "ended_at", "first_error"
     )
-    return stage_table(spark, out, "tables/scraper_run_log")
+    path = stored_table_path(spark, root, "run_log")
+    log = read_if_stored(spark, path)
+    if log is not None:
+        logged = log.select(F.col("run_id").alias("_logged"))
+        out = out.join(logged, F.col("run_id").eqNullSafe(F.col("_logged")), "left_anti")
+    return write_table(out, path, mode="append")

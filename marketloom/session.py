@@ -7,6 +7,7 @@ A folder is created only for local sessions that have none configured.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -91,3 +92,8 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = True) -> str:
     if unique:
         leaf.append(uuid.uuid4().hex[:12])
     return os.path.join(root, "marketloom", *leaf)
+
+
+def stored_table_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where the jobs over the tables in ``root`` keep the table ``name`` from one run to the next."""
+    return work_path(spark, "stored", hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16], name, unique=False)

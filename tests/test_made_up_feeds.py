@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from marketloom.plans import bars, funds, indicators, ingest, reference
+from marketloom.plans import bars, funds, indicators, ingest, monitoring, reference
 from marketloom.sources import landed
 from marketloom.tables import read
 
@@ -98,3 +98,43 @@ def test_a_bar_without_vwap_has_no_weight(spark, data_dir, tmp_path):
     like.unionByName(spark.createDataFrame(rows, schema), allowMissingColumns=True).write.parquet(f"{root}/eod_bars.parquet")
     (r,) = bars.combined_quote(spark, root).collect()
     assert (r.combined_volume, r.combined_vwap) == (1000, 11.0)
+
+
+def test_a_second_master_load_updates_the_stored_master(spark, tmp_path):
+    root = str(tmp_path)
+    row = lambda symbol, name: json.dumps([{"scrip_id": symbol, "ISIN_NUMBER": "INE" + symbol, "scrip_name": name}])
+    land(spark, root, "master", [row("AAA", "old name"), row("BBB", "other")])
+    ingest.security_master_load(spark, root)
+    land(spark, root, "master", [row("AAA", "new name")], first=2)
+    assert {(r.symbol, r.company_name) for r in ingest.security_master_load(spark, root).collect()} == {("AAA", "new name"), ("BBB", "other")}
+
+
+def test_checkpoints_and_run_log_build_on_the_stored_rows(spark, tmp_path):
+    root = str(tmp_path)
+    day = lambda n: dt.datetime(2025, 1, n, tzinfo=dt.timezone.utc)
+
+    def runs(rows):
+        table = spark.createDataFrame(rows, "run_id long, source string, status string, started_at timestamp")
+        table.write.mode("overwrite").parquet(f"{root}/scraper_runs.parquet")
+
+    def fetches(rows):
+        table = spark.createDataFrame(rows, "run_id long, fetched_at timestamp, payload_id long, http_status int, body string")
+        table.write.mode("overwrite").parquet(f"{root}/landed_payloads.parquet")
+
+    runs([(1, "nse", "success", day(1))])
+    fetches([(1, day(1), 1, 200, "x")])
+    monitoring.checkpoint_merge(spark, root)
+    monitoring.run_log_build(spark, root)
+    # The older run has left both logs by now.
+    runs([(2, "nse", "failed", day(2))])
+    fetches([(2, day(2), 2, 500, None)])
+    (row,) = monitoring.checkpoint_merge(spark, root).select(F.day("last_run_at"), F.day("last_success_at")).collect()
+    assert tuple(row) == (2, 1)
+    for _ in range(2):  # a repeated run appends nothing
+        assert sorted((r.run_id, r.status) for r in monitoring.run_log_build(spark, root).collect()) == [(1, "success"), (2, "failed")]
+
+
+def test_a_plan_that_is_days_old_has_its_yearly_rate(spark):
+    flows = F.array(*[F.struct(F.lit(float(d)).alias("days"), F.lit(cf).alias("cf")) for d, cf in [(0, -100.0), (5, 110.0)]])
+    (row,) = spark.range(1).select(funds._xirr(flows)).collect()
+    assert abs(row[0] / (1.1 ** 73 - 1) - 1) < 1e-9

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -115,6 +117,31 @@ def test_keyed_table_applies_each_epoch_once(spark):
     assert sorted(table.read().collect()) == [("a", 11), ("b", 2), ("c", 5)]
 
 
+def test_keyed_table_restores_partitions_lost_while_they_were_replaced(spark, monkeypatch):
+    from marketloom.operators.keyed import KeyedTable
+
+    path = os.path.join(tempfile.mkdtemp(prefix="keyed-"), "totals")
+    table = KeyedTable(spark, path, ["k"], bucket=F.lit(0))
+
+    def add(stored, new):
+        both = new if stored is None else stored.unionByName(new)
+        return both.groupBy("k").agg(F.sum("n").alias("n"))
+
+    table.merge(spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long"), 0, add)
+    second = spark.createDataFrame([("a", 10)], "k string, n long")
+    with monkeypatch.context() as patch:
+
+        def lose(merged):
+            shutil.rmtree(f"{path}/bucket=0")
+            raise RuntimeError("the job dies after the old partition is gone")
+
+        patch.setattr(table, "_replace", lose)
+        with pytest.raises(RuntimeError):
+            table.merge(second, 1, add)
+    table.merge(second, 1, add)
+    assert sorted(table.read().collect()) == [("a", 11), ("b", 2)]
+
+
 def test_enforce_contract_lists_broken_rules_in_order(spark):
     from marketloom.operators.contracts import COMPANY_NEWS, enforce_contract
 
