@@ -1,4 +1,4 @@
-"""Each stream, landed in chunks and restarted from its checkpoint, ends equal to a batch computation."""
+"""Each stream, landed in parts and restarted from its checkpoint, ends equal to a batch computation."""
 
 from __future__ import annotations
 
@@ -7,9 +7,9 @@ import os
 import pandas as pd
 import pytest
 
-from _checks.streaming import runs
 from marketloom.operators.merge import earliest_by, latest_by
 from marketloom.plans import ingest
+from marketloom.streaming import replay
 from marketloom.tables import read
 
 DATASETS = ["sf0.01", "odd"]
@@ -33,7 +33,7 @@ def same_rows(got: pd.DataFrame, want: pd.DataFrame):
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_market_snapshots_stream_equals_batch(spark, data_dir, dataset):
     root = root_of(data_dir, dataset)
-    got = runs.stream_market_snapshots(spark, root).toPandas()
+    got = replay.market_snapshots(spark, root).toPandas()
     want = ingest.quote_snapshot_table(read(spark, root, "landed_payloads")).select(*ingest.QUOTE_COLUMNS).toPandas()
     same_rows(got, want)
 
@@ -41,7 +41,7 @@ def test_market_snapshots_stream_equals_batch(spark, data_dir, dataset):
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_news_stream_keeps_first_sighting(spark, data_dir, dataset):
     root = root_of(data_dir, dataset)
-    got = runs.stream_news_dedup(spark, root).toPandas()
+    got = replay.news(spark, root).toPandas()
     rows = ingest.news_rows(read(spark, root, "landed_payloads"))
     want = earliest_by(rows, ["url_hash"], ingest.ORDER).select(*ingest.NEWS_COLUMNS).toPandas()
     same_rows(got, want)
@@ -50,7 +50,7 @@ def test_news_stream_keeps_first_sighting(spark, data_dir, dataset):
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_nav_revisions_stream_equals_latest_rows(spark, data_dir, dataset):
     root = root_of(data_dir, dataset)
-    got = runs.stream_nav_revisions(spark, root).toPandas()
+    got = replay.nav_revisions(spark, root).toPandas()
     nav = read(spark, root, "nav_history")
     cols = ["scheme_code", "nav_date", "nav", "scheme_name", "amc_name", "category", "loaded_at", "nav_id"]
     want = latest_by(nav.select(*cols), ["scheme_code", "nav_date"], ["loaded_at", "nav_id"]).select(*cols).toPandas()
@@ -87,7 +87,7 @@ def intraday_bars_sequential(ticks: pd.DataFrame) -> pd.DataFrame:
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_intraday_bars_stream_matches_sequential_replay(spark, data_dir, dataset):
     root = root_of(data_dir, dataset)
-    got = runs.stream_intraday_bars(spark, root).toPandas()
+    got = replay.intraday_bars(spark, root).toPandas()
     ticks = read(spark, root, "ticks").select("tick_id", "symbol", "trade_ts", "price", "quantity", "received_at").toPandas()
     want = intraday_bars_sequential(ticks)
     m = got.merge(want, on=["symbol", "minute"], how="outer", suffixes=("_g", "_w"), indicator=True)
@@ -99,7 +99,7 @@ def test_intraday_bars_stream_matches_sequential_replay(spark, data_dir, dataset
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_filings_stream_equals_batch(spark, data_dir, dataset):
     root = root_of(data_dir, dataset)
-    got = runs.stream_filings(spark, root).toPandas()
+    got = replay.filings(spark, root).toPandas()
     want = ingest.filings_load(spark, root).toPandas()
     same_rows(got, want)
 
@@ -107,6 +107,6 @@ def test_filings_stream_equals_batch(spark, data_dir, dataset):
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_movers_stream_equals_batch(spark, data_dir, dataset):
     root = root_of(data_dir, dataset)
-    got = runs.stream_movers(spark, root).toPandas()
+    got = replay.movers(spark, root).toPandas()
     want = ingest.movers_load(spark, root).toPandas()
     same_rows(got, want)
