@@ -18,10 +18,15 @@ RATE = 0.07
 
 
 def _with_spot(cat, snaps: DataFrame) -> DataFrame:
-    """The underlying's close on the latest merged NSE bar on or before the quote date."""
-    closes = common.nse_bars(cat).select(F.col("symbol").alias("underlying"), "trade_date", "close")
-    j = asof_backward(snaps, closes, ["underlying"], "quote_date", "trade_date", ["close"], inclusive=True)
-    return j.withColumnRenamed("close", "spot")
+    """The underlying's close on the latest merged NSE bar on or before the quote date.
+
+    A few underlyings hold most quotes, so the as-of join runs over their
+    distinct quote dates only; the quotes then join by date.
+    """
+    closes = common.nse_bars(cat).select(F.col("symbol").alias("underlying"), "trade_date", F.col("close").alias("spot"))
+    days = cat.option_quotes.select("underlying", common.ist_date("quote_ts").alias("quote_date")).distinct()
+    spots = asof_backward(days, closes, ["underlying"], "quote_date", "trade_date", ["spot"], inclusive=True)
+    return snaps.join(spots, ["underlying", "quote_date"], "left")
 
 
 def futures_basis(spark: SparkSession, root: str) -> DataFrame:

@@ -150,8 +150,9 @@ def versioned_merge(target: DataFrame | None, batch: DataFrame, keys, order, val
         out = applied.select(*keys, *values, F.col("_first").alias("first_result_date"), F.col("_n").cast("int").alias("data_version"))
         return out, rejected
     t = target.select(*keys, *[F.col(c).alias(f"_t_{c}") for c in values], "first_result_date", F.col("data_version").alias("_tv"))
+    # An update replaces all values, nulls included.
     j = t.join(applied, keys, "full_outer")
-    cols = [F.coalesce(F.col(c), F.col(f"_t_{c}")).alias(c) for c in values]
+    cols = [F.when(F.col("_n").isNotNull(), F.col(c)).otherwise(F.col(f"_t_{c}")).alias(c) for c in values]
     out = j.select(
         *keys, *cols,
         F.coalesce("first_result_date", "_first").alias("first_result_date"),

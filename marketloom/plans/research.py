@@ -14,28 +14,24 @@ from marketloom.sources import html_pages
 from marketloom.tables import catalog
 
 
-def _latest_pages(cells: DataFrame) -> DataFrame:
-    """Cells of each symbol's newest company page only."""
-    pages = cells.select("symbol", "payload_id", "fetched_at").distinct()
-    newest = latest_by(pages, ["symbol"], ["fetched_at", "payload_id"], ["payload_id"])
-    return cells.join(newest.select("payload_id"), "payload_id", "left_semi")
+# The newest page that shows a figure decides it, and on a page its last row.
+PAGE_ORDER = ["fetched_at", "payload_id", "row_pos"]
 
 
 def holder_changes(spark: SparkSession, root: str) -> DataFrame:
     """Change in each holder category's percentage between consecutive shareholding periods.
 
-    Periods come from the newest page of each company; a full outer match on
-    the previous period keeps both new entries and full exits, which a lag
-    over present rows would miss.
+    Periods come from all pages of a company, each figure from the newest page
+    that shows it. A full outer match on the previous period keeps both new
+    entries and full exits, which a lag over present rows would miss.
     """
     cells = html_pages.company_page_cells(catalog(spark, root).landed_payloads)
-    cells = _latest_pages(cells.where(F.col("kind") == "sharecell"))
-    rows = cells.select(
+    rows = cells.where(F.col("kind") == "sharecell").select(
         "symbol", F.col("label").alias("holder"), F.col("header").alias("period"),
-        classify.period_end("header").alias("period_end"), C.percentage("text").alias("pct"), "row_pos",
+        classify.period_end("header").alias("period_end"), C.percentage("text").alias("pct"), *PAGE_ORDER,
     ).where(F.col("period_end").isNotNull() & ~F.col("holder").contains("shareholders"))
-    rows = latest_by(rows, ["symbol", "holder", "period_end"], ["row_pos"], ["period", "pct"])
-    periods = rows.select("symbol", "period_end", "period").distinct()
+    rows = latest_by(rows, ["symbol", "holder", "period_end"], PAGE_ORDER, ["period", "pct"])
+    periods = rows.groupBy("symbol", "period_end").agg(F.min("period").alias("period"))
     periods = periods.withColumn("idx", F.dense_rank().over(Window.partitionBy("symbol").orderBy("period_end")))
     cur = rows.join(periods.select("symbol", "period_end", "idx"), ["symbol", "period_end"])
     holders = cur.select("symbol", "holder").distinct()
@@ -67,23 +63,22 @@ STATEMENT_ROWS = {
 def financial_ratios(spark: SparkSession, root: str) -> DataFrame:
     """Annual working-capital, cash-flow, profitability, solvency and efficiency ratios per company.
 
-    Statement figures come from each company's newest page (annual columns of
-    the profit and loss, balance sheet and cash flow tables); the trailing
+    Statement figures are those of the newest page that shows them, as printed
+    there (profit and loss, balance sheet and cash flow tables); the trailing
     standalone EPS of the same fiscal year end comes from the results table.
     """
     cat = catalog(spark, root)
     cells = html_pages.company_page_cells(cat.landed_payloads).where(F.col("kind") == "cell")
-    cells = _latest_pages(cells)
     mapping = [(sec, label, name) for sec, rows in STATEMENT_ROWS.items() for label, name in rows.items()]
     m = spark.createDataFrame(mapping, "section string, label string, item string")
     # The label map is a fixed list of statement rows.
     c = cells.join(F.broadcast(m), ["section", "label"]).select(
         "symbol", "item", F.last_day(classify.period_end("header")).alias("period_end_date"),
-        C.to_crore(C.currency("text")).alias("value_cr"), "row_pos",
+        C.currency("text").alias("value"), *PAGE_ORDER,
     ).where(F.col("period_end_date").isNotNull())
-    c = latest_by(c, ["symbol", "period_end_date", "item"], ["row_pos"], ["value_cr"])
+    c = latest_by(c, ["symbol", "period_end_date", "item"], PAGE_ORDER, ["value"])
     items = sorted({n for rows in STATEMENT_ROWS.values() for n in rows.values()})
-    wide = c.groupBy("symbol", "period_end_date").agg(*[F.max(F.when(F.col("item") == i, F.col("value_cr"))).alias(i) for i in items])
+    wide = c.groupBy("symbol", "period_end_date").agg(*[F.max(F.when(F.col("item") == i, F.col("value"))).alias(i) for i in items])
     ttm = trailing_twelve_months(common.latest_results(cat).where(~F.col("consolidated"))).select("symbol", "period_end_date", "ttm_eps")
     wide = wide.join(ttm, ["symbol", "period_end_date"], "left")
     equity = F.col("equity_capital") + F.col("reserves")

@@ -47,7 +47,8 @@ def dual_write_bars(spark: SparkSession, root: str) -> DataFrame:
         if state == "ok":
             stored = spark.read.parquet(path)
             n = stored.count()
-            drift = primary.exceptAll(stored).count() + stored.exceptAll(primary).count()
+            same = target == "primary"
+            drift = 0 if same else primary.exceptAll(stored).count() + stored.exceptAll(primary).count()
         else:
             n, drift = None, None
         rows.append((target, path, state, error, n, drift))

@@ -49,9 +49,12 @@ def test_quote_board_changes_and_circuits(spark, data_dir, dataset):
     q = bars.quote_board(spark, root_of(data_dir, dataset)).toPandas()
     assert close(q.change, q.last_price - q.prev_close)
     assert close(q.change_pct, q.change / q.prev_close * 100)
-    assert close(q.upper_circuit, q.prev_close * 1.2) and close(q.lower_circuit, q.prev_close * 0.8)
+    traded = q[q.trade_ts.notna()]
+    assert close(traded.upper_circuit, traded.prev_close * 1.2) and close(traded.lower_circuit, traded.prev_close * 0.8)
     latest = read(spark, root_of(data_dir, dataset), "ticks").where("price IS NOT NULL").groupBy("symbol").count().toPandas()
-    assert set(q.symbol) == set(latest.symbol)
+    assert set(traded.symbol) == set(latest.symbol)
+    levels = read(spark, root_of(data_dir, dataset), "eod_bars").where("series = 'INDEX'").select("symbol").distinct().toPandas()
+    assert set(q[q.trade_ts.isna()].symbol) == set(levels.symbol)
 
 
 @pytest.mark.parametrize("dataset", DATASETS)
