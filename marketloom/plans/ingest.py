@@ -54,10 +54,14 @@ def _load_and_log(
 
     started = _dt.datetime.now(_dt.timezone.utc)
     epoch = int(started.timestamp() * 1_000_000)
-    stored = upsert_into(spark, table_path, rows, keys, ORDER, cols, epoch=epoch, bucket=bucket).select(*keys, *cols)
-    submitted = rows.select(*keys).distinct()
-    log_path = work_path(spark, "tables", "scraper_run_log", unique=False)
-    write_table(load_run_log(spark, source, submitted, started), log_path, mode="append")
+    # Kept between the merge and the count, so that payloads are parsed once.
+    rows = latest_by(rows, keys, ORDER, [*cols, *ORDER]).persist()
+    try:
+        stored = upsert_into(spark, table_path, rows, keys, ORDER, cols, epoch=epoch, bucket=bucket).select(*keys, *cols)
+        log_path = work_path(spark, "tables", "scraper_run_log", unique=False)
+        write_table(load_run_log(spark, source, rows, started), log_path, mode="append")
+    finally:
+        rows.unpersist()
     return stored
 
 
