@@ -26,30 +26,33 @@ def open_store(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path if ":" in path.split("/")[0] else f"file://{path}")
 
 
-def scan_documents(spark: SparkSession, folder: str, end_id: int, block_ids: int = BLOCK_IDS) -> DataFrame:
-    """Every document in the token files of ``folder``: little-endian unsigned 32-bit identifiers.
+def scan_documents(
+    spark: SparkSession, folder: str, end_id: int, block_ids: int = BLOCK_IDS, id_bytes: int = 4
+) -> DataFrame:
+    """Every document in the token files of ``folder``: little-endian unsigned identifiers of ``id_bytes`` bytes each.
 
-    Returns file (its name), document (its number in the file), start, n_tokens
-    (with the end identifier) and closed. Identifiers after a file's last end
+    Two bytes are enough for a vocabulary of up to 65,536 identifiers. Returns
+    file (its name), document (its number in the file), start, n_tokens (with
+    the end identifier) and closed. Identifiers after a file's last end
     identifier form a document that isn't closed. Empty files have no document;
-    a file whose size isn't a multiple of four is an error.
+    a file that doesn't hold whole identifiers is an error.
     """
     listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).select("path", "length")
-    blocks = F.expr(f"sequence(0L, (length - 1) div {4 * block_ids}L)")
+    blocks = F.expr(f"sequence(0L, (length - 1) div {id_bytes * block_ids}L)")
     placed = listed.where("length > 0").select("path", "length", F.explode(blocks).alias("block"))
     placed = placed.repartition("path", "block")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                if row["length"] % 4:
-                    raise ValueError(f"{row['path']} doesn't hold whole 32-bit identifiers")
+                if row["length"] % id_bytes:
+                    raise ValueError(f"{row['path']} doesn't hold whole identifiers of {id_bytes} bytes")
                 store, path = open_store(row["path"])
                 with store.open_input_file(path) as file:
-                    data = file.read_at(4 * block_ids, row["block"] * 4 * block_ids)
-                ends = np.flatnonzero(np.frombuffer(data, "<u4") == end_id) + row["block"] * block_ids + 1
+                    data = file.read_at(id_bytes * block_ids, row["block"] * id_bytes * block_ids)
+                ends = np.flatnonzero(np.frombuffer(data, f"<u{id_bytes}") == end_id) + row["block"] * block_ids + 1
                 yield pa.RecordBatch.from_pylist(
-                    [{"path": row["path"], "size": row["length"] // 4, "block": row["block"], "ends": ends}],
+                    [{"path": row["path"], "size": row["length"] // id_bytes, "block": row["block"], "ends": ends}],
                     schema=pa.schema(
                         {"path": pa.string(), "size": pa.int64(), "block": pa.int64(), "ends": pa.list_(pa.int64())}
                     ),

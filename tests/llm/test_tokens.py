@@ -41,10 +41,11 @@ def test_empty_token_table(spark, tmp_path):
     assert token_blocks.document_checksums(spark, path).count() == 0
 
 
-def test_separators_across_blocks(spark, tmp_path):
+@pytest.mark.parametrize("id_bytes", [2, 4])
+def test_separators_across_blocks(spark, tmp_path, id_bytes):
     files = {"a.bin": [1, 9, 9, 2, 3, 4, 5, 6, 7, 9], "b.bin": [1] * 11, "c.bin": [], "d.bin": [9, 1]}
     for name, ids in files.items():
-        (tmp_path / name).write_bytes(np.array(ids, "<u4").tobytes())
+        (tmp_path / name).write_bytes(np.array(ids, f"<u{id_bytes}").tobytes())
     want = []
     for name, ids in files.items():
         start, number = 0, 0
@@ -53,7 +54,8 @@ def test_separators_across_blocks(spark, tmp_path):
                 want.append((name, number, start, i + 1 - start, x == 9))
                 start, number = i + 1, number + 1
     for block in (1, 3, 100):
-        assert sorted(map(tuple, scan_documents(spark, str(tmp_path), 9, block).collect())) == sorted(want)
+        found = scan_documents(spark, str(tmp_path), 9, block, id_bytes)
+        assert sorted(map(tuple, found.collect())) == sorted(want)
 
 
 def test_streaming_search_finds_the_best_sum():
