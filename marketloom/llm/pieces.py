@@ -26,6 +26,8 @@ from marketloom.llm.word_cache import WordIds
 SPACE_MARK = "▁"
 # A character without a piece costs this much more than the worst piece.
 UNKNOWN_PENALTY = 10.0
+# Stretches whose ids a worker remembers, some 100 MB.
+REMEMBERED = 500_000
 
 
 class Vocabulary:
@@ -139,7 +141,7 @@ class PieceCoder:
         self.vocabulary = Vocabulary(path)
         self.search = StreamingViterbi(self.vocabulary)
         self.stretch = re.compile(r" *[^ \n]+|\n| +" if self.vocabulary.cuts else r"(?s).+")
-        self.known = WordIds(self._encode_stretches)
+        self.known = WordIds(self._encode_stretches, REMEMBERED)
         sizes = np.array([len(t) for t in self.vocabulary.texts], dtype=np.int64)
         self.sizes, self.starts = sizes, np.cumsum(sizes) - sizes
         self.bytes = np.frombuffer(b"".join(self.vocabulary.texts), dtype=np.uint8)
