@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketloom.llm.text_arrays import column_bytes, lower_ascii, steps
+from marketloom.llm.text_arrays import bound_batches, column_bytes, lower_ascii, steps
 from marketloom.session import work_path
 
 SEQUENCES = 1 << 16
@@ -116,8 +116,9 @@ def identify(records: DataFrame, labelled: DataFrame, least_posterior: float = L
     has a posterior under ``least_posterior``. Equal languages are settled by
     their names' order.
     """
-    languages, model = fit(labelled)
     spark = records.sparkSession
+    bound_batches(spark)
+    languages, model = fit(labelled)
     if not languages:
         nothing = F.lit(None).cast("string")
         return records.select("key", nothing.alias("language"), nothing.alias("text_language"),

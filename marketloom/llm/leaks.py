@@ -17,7 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.llm.text_arrays import column_bytes, lower_ascii, mix, prefix_hash, span_hash, spans, steps
+from marketloom.llm.text_arrays import (
+    bound_batches,
+    column_bytes,
+    lower_ascii,
+    mix,
+    prefix_hash,
+    span_hash,
+    spans,
+    steps,
+)
 
 WINDOW = 8
 # A shorter item can't be told from an everyday phrase and isn't looked for.
@@ -135,6 +144,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST
     empty texts match nothing. Repeated documents or items with the same id
     count once. Other columns are ignored.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("text is not null")
     items = benchmark.select("item_id", "text").where("text is not null and item_id is not null")
     found = None

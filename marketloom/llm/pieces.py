@@ -20,14 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.llm.text_arrays import column_bytes, steps
+from marketloom.llm.text_arrays import bound_batches, column_bytes, steps
 from marketloom.llm.word_cache import WordIds
 
 SPACE_MARK = "▁"
 # A character without a piece costs this much more than the worst piece.
 UNKNOWN_PENALTY = 10.0
-# Stretches whose ids a worker remembers, some 100 MB.
-REMEMBERED = 500_000
+# Stretches whose ids a worker remembers, some 50 MB.
+REMEMBERED = 250_000
 
 
 class Vocabulary:
@@ -216,5 +216,6 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
                     ["doc_id", "ids", "n_ids", "round_trip"],
                 )
 
+    bound_batches(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return rows.mapInArrow(run, "doc_id long, ids array<int>, n_ids long, round_trip boolean")

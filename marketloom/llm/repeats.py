@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.llm.suffix_merge import BLOCK, DEPTH, repeated_suffixes, transform
-from marketloom.llm.text_arrays import column_bytes, mix, prefix_hash, span_hash, steps
+from marketloom.llm.text_arrays import bound_batches, column_bytes, mix, prefix_hash, span_hash, steps
 from marketloom.session import work_path
 
 LENGTH = BLOCK * DEPTH
@@ -222,6 +222,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     text stays null and counts as empty. Each of two equal rows repeats the
     other.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept_sha256", "_key", "_runs")
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
     texts = keyed.where(F.octet_length("text") >= LENGTH).select(F.col("_key").alias("key"), "text")
