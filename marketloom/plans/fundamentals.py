@@ -80,6 +80,13 @@ def trailing_fundamentals(spark: SparkSession, root: str) -> DataFrame:
     return t.select("symbol", "period_end_date", "consolidated", "ttm_revenue_cr", "ttm_pat_cr", "ttm_eps")
 
 
+def published_trailing(cat) -> DataFrame:
+    """Standalone trailing figures per symbol and publication date, the newest period winning."""
+    ttm = trailing_twelve_months(common.latest_results(cat).where(~F.col("consolidated")))
+    figures = ["ttm_revenue_cr", "ttm_pat_cr", "ttm_eps"]
+    return latest_by(ttm.select("symbol", "result_date", "period_end_date", *figures), ["symbol", "result_date"], ["period_end_date"])
+
+
 def consolidation_compare(spark: SparkSession, root: str) -> DataFrame:
     """Standalone and consolidated figures side by side and the subsidiaries' revenue share."""
     r = _results(spark, root)
@@ -100,9 +107,7 @@ def valuation_history(spark: SparkSession, root: str) -> DataFrame:
     cat = catalog(spark, root)
     bars = common.nse_bars(cat, "EQ").select("symbol", "trade_date", "close")
     shares = earliest_by(cat.securities.where(F.col("exchange") == "NSE"), ["symbol"], ["security_id"], ["shares_outstanding"])
-    ttm = trailing_twelve_months(common.latest_results(cat).where(~F.col("consolidated")))
-    known = latest_by(ttm.select("symbol", "result_date", "period_end_date", "ttm_eps"), ["symbol", "result_date"], ["period_end_date"])
-    j = asof_backward(bars, known, ["symbol"], "trade_date", "result_date", ["ttm_eps"], inclusive=True)
+    j = asof_backward(bars, published_trailing(cat), ["symbol"], "trade_date", "result_date", ["ttm_eps"], inclusive=True)
     j = j.join(shares, "symbol", "left")
     pe = F.when(F.col("ttm_eps") > 0, F.col("close") / F.col("ttm_eps"))
     return j.select("symbol", "trade_date", (F.col("close") * F.col("shares_outstanding") / 1e7).alias("mcap_cr"), "ttm_eps", pe.alias("pe"))

@@ -374,6 +374,46 @@ def fund_performance(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def fund_calendar_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Return of every scheme in each calendar month (grain M) and year (Y), beside the benchmark's over the same dates.
+
+    A period starts from the scheme's last NAV before it; the first one has no
+    return. Years are built from the months, so NAVs are grouped once.
+    """
+    cat = catalog(spark, root)
+    nav = common.latest_navs(cat, ["nav", "nav_id", "loaded_at"])
+    months = nav.groupBy("scheme_code", F.trunc("nav_date", "month").alias("month")).agg(
+        F.max("nav_date").alias("nav_date"), F.max_by("nav", "nav_date").alias("nav"), F.min_by("nav", "nav_date").alias("first_nav")
+    )
+    grains = F.array(
+        F.struct(F.lit("M").alias("grain"), F.col("month").alias("period_start")),
+        F.struct(F.lit("Y").alias("grain"), F.trunc("month", "year").alias("period_start")),
+    )
+    long = months.select("scheme_code", "month", "nav_date", "nav", "first_nav", F.explode(grains).alias("g")).select("*", "g.*")
+    ends = long.groupBy("scheme_code", "grain", "period_start").agg(
+        F.max("nav_date").alias("nav_date"), F.max_by("nav", "nav_date").alias("nav"), F.min_by("first_nav", "month").alias("first_nav")
+    )
+    w = Window.partitionBy("scheme_code", "grain").orderBy("period_start")
+    ends = ends.select(
+        "*",
+        F.lag("nav").over(w).alias("before_nav"),
+        F.lag("nav_date").over(w).alias("before_date"),
+        F.first("first_nav").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("start_nav"),
+    )
+    bench = benchmark_close_by_day(cat)
+    ends = ends.join(bench.select(F.col("date").alias("nav_date"), F.col("close").alias("index_now")), "nav_date", "left")
+    ends = ends.join(bench.select(F.col("date").alias("before_date"), F.col("close").alias("index_before")), "before_date", "left")
+
+    def pct(now: str, before: str) -> F.Column:
+        return (F.try_divide(now, before) - 1) * 100
+
+    own, index = pct("nav", "before_nav"), pct("index_now", "index_before")
+    return ends.select(
+        "scheme_code", "grain", "period_start", "nav_date", "nav", own.alias("return_pct"), pct("nav", "start_nav").alias("cumulative_pct"),
+        index.alias("benchmark_pct"), (own - index).alias("excess_pct"),
+    )
+
+
 def fund_flows(spark: SparkSession, root: str) -> DataFrame:
     """Monthly assets, growth, and the split of the change into net flows and market returns.
 

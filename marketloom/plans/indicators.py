@@ -109,31 +109,55 @@ def ema_macd(spark: SparkSession, root: str) -> DataFrame:
 WILDER_N = 14
 
 
+def _wilder(x: np.ndarray, n: int = WILDER_N) -> np.ndarray:
+    """Wilder smoothing: the mean of the first ``n`` values, then (previous * (n - 1) + value) / n; NaN before that."""
+    out = np.full(len(x), np.nan)
+    if len(x) >= n:
+        seeded = np.concatenate([[x[:n].mean()], x[n:]])
+        smooth = pd.Series(seeded).ewm(alpha=1 / n, adjust=False).mean().to_numpy()
+        # A missing value leaves no later one known.
+        out[n - 1 :] = np.where(np.logical_or.accumulate(np.isnan(seeded)), np.nan, smooth)
+    return out
+
+
+def _true_range(high: np.ndarray, low: np.ndarray, close: np.ndarray) -> np.ndarray:
+    """True range from the second bar on."""
+    return np.maximum.reduce([high[1:] - low[1:], np.abs(high[1:] - close[:-1]), np.abs(low[1:] - close[:-1])])
+
+
+def _share(part: np.ndarray, whole: np.ndarray, at_zero: float) -> np.ndarray:
+    """``part`` in percent of ``whole``, ``at_zero`` where that is 0."""
+    return np.where(whole == 0, at_zero, 100.0 * part / np.where(whole == 0, 1.0, whole))
+
+
 def wilder_frame(pdf: pd.DataFrame) -> pd.DataFrame:
     """RSI and ATR with Wilder smoothing over ``WILDER_N`` bars; both start at bar n + 1."""
-    n = WILDER_N
     pdf = pdf.sort_values("trade_date")
-    close = pdf["close"].to_numpy(float)
-    high = pdf["high"].to_numpy(float)
-    low = pdf["low"].to_numpy(float)
-    m = len(close)
-    rsi = np.full(m, np.nan)
-    atr = np.full(m, np.nan)
-    if m > n:
-        change = np.diff(close)
-        gain = np.where(change > 0, change, 0.0)
-        loss = np.where(change < 0, -change, 0.0)
-        prev_close = close[:-1]
-        tr = np.maximum.reduce([high[1:] - low[1:], np.abs(high[1:] - prev_close), np.abs(low[1:] - prev_close)])
-        ag, al, at = gain[:n].mean(), loss[:n].mean(), tr[:n].mean()
-        for i in range(n, m):
-            if i > n:
-                ag = (ag * (n - 1) + gain[i - 1]) / n
-                al = (al * (n - 1) + loss[i - 1]) / n
-                at = (at * (n - 1) + tr[i - 1]) / n
-            rsi[i] = 100.0 if al == 0 else 100.0 - 100.0 / (1.0 + ag / al)
-            atr[i] = at
-    return pd.DataFrame({"symbol": pdf["symbol"].to_numpy(), "trade_date": pdf["trade_date"].to_numpy(), "rsi_14": rsi, "atr_14": atr})
+    high, low, close = (pdf[c].to_numpy(float) for c in ("high", "low", "close"))
+    change = np.diff(close)
+    gain, loss = _wilder(np.where(change > 0, change, 0.0)), _wilder(np.where(change < 0, -change, 0.0))
+    rsi = np.where(loss == 0, 100.0, _share(gain, gain + loss, 100.0))
+    return pd.DataFrame({
+        "symbol": pdf["symbol"].to_numpy(), "trade_date": pdf["trade_date"].to_numpy(),
+        "rsi_14": np.append(np.nan, rsi), "atr_14": np.append(np.nan, _wilder(_true_range(high, low, close))),
+    })
+
+
+def directional_frame(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Directional indicators and ADX of one symbol's bars, smoothed like the true range."""
+    pdf = pdf.sort_values("trade_date")
+    high, low, close = (pdf[c].to_numpy(float) for c in ("high", "low", "close"))
+    up, down = np.diff(high), -np.diff(low)
+    span = _wilder(_true_range(high, low, close))
+    plus = _share(_wilder(np.where((up > down) & (up > 0), up, 0.0)), span, 0.0)
+    minus = _share(_wilder(np.where((down > up) & (down > 0), down, 0.0)), span, 0.0)
+    dx = _share(np.abs(plus - minus), plus + minus, 0.0)
+    first = min(WILDER_N - 1, len(dx))
+    adx = np.concatenate([np.full(first, np.nan), _wilder(dx[first:])])
+    return pd.DataFrame({
+        "symbol": pdf["symbol"].to_numpy(), "trade_date": pdf["trade_date"].to_numpy(),
+        "plus_di": np.append(np.nan, plus), "minus_di": np.append(np.nan, minus), "adx_14": np.append(np.nan, adx),
+    })
 
 
 def wilder_indicators(spark: SparkSession, root: str) -> DataFrame:
@@ -143,6 +167,14 @@ def wilder_indicators(spark: SparkSession, root: str) -> DataFrame:
     return out.select("symbol", "trade_date", *[F.when(~F.isnan(c), F.col(c)).alias(c) for c in ("rsi_14", "atr_14")])
 
 
+def directional_movement(spark: SparkSession, root: str) -> DataFrame:
+    """Trend strength: fourteen-bar ADX and its two directional indicators, per symbol."""
+    b = _bars(spark, root).select("symbol", "trade_date", "close", "high", "low")
+    names = ("plus_di", "minus_di", "adx_14")
+    out = b.groupBy("symbol").applyInPandas(directional_frame, "symbol string, trade_date date, plus_di double, minus_di double, adx_14 double")
+    return out.select("symbol", "trade_date", *[F.when(~F.isnan(c), F.col(c)).alias(c) for c in names])
+
+
 def bands_stochastic(spark: SparkSession, root: str) -> DataFrame:
     """Bollinger bands (20, 2 population deviations) with %B and width; stochastic %K (14) and %D (3)."""
     b = _bars(spark, root).select("symbol", "trade_date", "close", "high", "low")

@@ -331,6 +331,76 @@ def company_page_financials(spark: SparkSession, root: str) -> DataFrame:
     return build_financials(cells).select(*FIN_COLUMNS)
 
 
+# Rows of the yearly statements and entries of the ratio panel, by the column that they fill.
+STATEMENT_ROWS = {
+    "equity_capital": ("balance-sheet", "Equity Capital"),
+    "reserves": ("balance-sheet", "Reserves"),
+    "borrowings": ("balance-sheet", "Borrowings"),
+    "total_assets": ("balance-sheet", "Total Assets"),
+    "operating_cf": ("cash-flow", "Cash from Operating Activity"),
+    "investing_cf": ("cash-flow", "Cash from Investing Activity"),
+    "financing_cf": ("cash-flow", "Cash from Financing Activity"),
+}
+PANEL_RATIOS = {
+    "pe_ratio": "stock_p/e",
+    "pb_ratio": "price_to_book_value",
+    "roe_pct": "roe",
+    "roce_pct": "roce",
+    "debt_equity_ratio": "debt_to_equity",
+    "eps": "eps",
+    "book_value": "book_value",
+}
+STATEMENT_COLUMNS = [*STATEMENT_ROWS, *PANEL_RATIOS]
+
+
+def annual_statement_rows(cells: DataFrame) -> DataFrame:
+    """Balance sheet, cash flow and page ratios of every page and period it shows, in input order.
+
+    A page's cells are gathered into one row, so every page is parsed once.
+    """
+    kind, yearly = F.col("kind"), F.col("section").isin("balance-sheet", "cash-flow")
+    period = classify.period_end(C.strip("header"))
+    pages = cells.groupBy("symbol", "fetched_at", "payload_id").agg(
+        F.collect_list(F.when((kind == "header") & yearly & period.isNotNull(), F.struct("section", "col_pos", period.alias("period")))).alias("heads"),
+        F.collect_list(F.when((kind == "cell") & yearly, F.struct("section", "label", "row_pos", "col_pos", "text"))).alias("cells"),
+        F.collect_list(F.when(kind == "ratio", F.struct("label", "row_pos", "text"))).alias("panel"),
+    )
+    periods = F.array_distinct(F.transform("heads", lambda h: h["period"]))
+    pages = pages.select("*", F.explode(periods).alias("period_end_date"))
+
+    def last(rows: F.Column, place: str) -> F.Column:
+        return F.array_max(F.transform(rows, lambda r: r[place]))
+
+    def amount(section: str, label: str) -> F.Column:
+        column = last(F.filter("heads", lambda h: (h["section"] == section) & (h["period"] == F.col("period_end_date"))), "col_pos")
+        row = F.filter("cells", lambda c: (c["section"] == section) & (c["label"] == label))
+        cell = F.filter(row, lambda c: (c["row_pos"] == last(row, "row_pos")) & (c["col_pos"] == column))
+        return C.numeric_text(F.get(cell, 0)["text"])
+
+    def ratio(name: str) -> F.Column:
+        entries = F.filter("panel", lambda p: p["label"] == name)
+        return C.panel_number(F.get(F.filter(entries, lambda p: p["row_pos"] == last(entries, "row_pos")), 0)["text"])
+
+    return pages.select(
+        "symbol",
+        "period_end_date",
+        *[amount(*place).alias(name) for name, place in STATEMENT_ROWS.items()],
+        *[ratio(entry).alias(name) for name, entry in PANEL_RATIOS.items()],
+        "fetched_at",
+        "payload_id",
+        F.lit(0).alias("pos"),
+    )
+
+
+def annual_statements(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Yearly balance sheets and cash flows from company pages, merged into the stored statements; the latest page wins."""
+    rows = annual_statement_rows(html_pages.company_page_cells(catalog(spark, root).landed_payloads))
+    keys = ["symbol", "period_end_date"]
+    path = table_path or stored_table_path(spark, root, "annual_statements")
+    stored = upsert_into(spark, path, rows, keys, ORDER, STATEMENT_COLUMNS)
+    return stored.select(*keys, *STATEMENT_COLUMNS)
+
+
 def shareholding_pattern(spark: SparkSession, root: str) -> DataFrame:
     """Latest shareholding percentage per (symbol, holder category) from company pages."""
     cells = html_pages.company_page_cells(catalog(spark, root).landed_payloads).where(F.col("kind") == "share")

@@ -37,6 +37,67 @@ def dq_bar_rules(spark: SparkSession, root: str) -> DataFrame:
     return stage_table(spark, v, "quality/bar_violations")
 
 
+def _between(name: str, low, high) -> F.Column:
+    return ~F.col(name).between(F.lit(low), F.lit(high))
+
+
+def record_rule_checks(as_of: str) -> dict[str, list[tuple[str, F.Column]]]:
+    """For each table, its rules as pairs of the checked column and the condition that breaks it. Nulls break none."""
+    as_of_day = F.lit(as_of).cast("date")
+
+    def misfit(name: str, pattern: str) -> tuple[str, F.Column]:
+        return name, ~F.col(name).rlike(pattern)
+
+    def misdated(name: str) -> tuple[str, F.Column]:
+        return name, (F.col(name) <= F.lit("1990-01-01").cast("date")) | (F.col(name) > as_of_day)
+
+    end = F.col("period_end_date")
+    return {
+        "securities": [
+            misfit("symbol", r"^[A-Z][A-Z0-9&-]{0,19}\z"),
+            misfit("isin", r"^[A-Za-z0-9]{12}\z"),
+            ("face_value", _between("face_value", 1, 1000)),
+            ("market_cap_cr", F.col("market_cap_cr") < 0),
+            misdated("listing_date"),
+        ],
+        "quarterly_results": [
+            ("revenue_cr", F.col("revenue_cr") < 0),
+            ("ebitda_cr", F.col("ebitda_cr") > F.col("total_income_cr")),
+            ("pat_cr", F.col("pat_cr") > F.col("ebitda_cr")),
+            ("eps_basic", _between("eps_basic", -10_000, 10_000)),
+            ("period_end_date", (F.last_day(end) != end) | (F.month(end) % 3 != 0)),
+        ],
+        "nav_history": [
+            ("nav", (F.col("nav") <= 0) | (F.col("nav") >= 100_000)),
+            misdated("nav_date"),
+            misfit("scheme_code", r"^[0-9]{5,6}\z"),
+        ],
+        "ownership_disclosures": [
+            ("pledged_shares", (F.col("pledged_shares") < 0) | (F.col("pledged_shares") > F.col("promoter_shares"))),
+        ],
+    }
+
+
+RECORD_IDS = {
+    "securities": "security_id", "quarterly_results": "result_id", "nav_history": "nav_id", "ownership_disclosures": "disclosure_id",
+}
+
+
+def dq_record_rules(spark: SparkSession, root: str, as_of: str = "2025-12-31") -> DataFrame:
+    """One row per listing, result, NAV or promoter holding and rule it breaks, written to the violations log."""
+    cat, found = catalog(spark, root), None
+    for table, rules in record_rule_checks(as_of).items():
+        rows = getattr(cat, table)
+        if table == "ownership_disclosures":
+            rows = rows.where(F.col("feed") == "PATTERN")
+        broken = check_rules(rows, rules).select(
+            F.lit(table).alias("table_name"), F.col(RECORD_IDS[table]).alias("row_id"), F.explode("failed").alias("rule")
+        )
+        found = broken if found is None else found.unionByName(broken)
+    severity = F.when(F.col("rule") == "pat_cr", "warning").otherwise("error")
+    return stage_table(spark, found.withColumn("severity", severity), "quality/record_violations")
+
+
 def _calendar_index(eq: DataFrame) -> DataFrame:
     """Trading calendar of NSE EQ bars with a dense index; one row per trading day."""
     days = eq.select("trade_date").distinct()

@@ -134,6 +134,32 @@ def test_wilder_indicators_match_recursion(spark, data_dir, dataset):
     compare(got, want, ["rsi_14", "atr_14"])
 
 
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_directional_movement_matches_recursion(spark, data_dir, dataset):
+    root = root_of(data_dir, dataset)
+
+    def smooth(values):
+        out = []
+        for i, x in enumerate(values):
+            out.append(None if i < 13 else sum(values[:14]) / 14 if i == 13 else (out[-1] * 13 + x) / 14)
+        return out
+
+    rows = []
+    for sym, g in bars_pdf(spark, root).groupby("symbol"):
+        c, h, lo = g.close.tolist(), g.high.tolist(), g.low.tolist()
+        moves = [(h[i] - h[i - 1], lo[i - 1] - lo[i]) for i in range(1, len(c))]
+        span = smooth([max(h[i] - lo[i], abs(h[i] - c[i - 1]), abs(lo[i] - c[i - 1])) for i in range(1, len(c))])
+        plus = smooth([up if up > down and up > 0 else 0.0 for up, down in moves])
+        minus = smooth([down if down > up and down > 0 else 0.0 for up, down in moves])
+        known = [(p / s * 100 if s else 0.0, m / s * 100 if s else 0.0) for p, m, s in zip(plus, minus, span) if s is not None]
+        adx = smooth([abs(p - m) / (p + m) * 100 if p + m else 0.0 for p, m in known])
+        values = [(None, None, None)] * min(14, len(c)) + [(p, m, a) for (p, m), a in zip(known, adx)]
+        rows += [(sym, d, *v) for d, v in zip(g.trade_date, values, strict=True)]
+    names = ["plus_di", "minus_di", "adx_14"]
+    got = indicators.directional_movement(spark, root).toPandas()
+    compare(got, pd.DataFrame(rows, columns=["symbol", "trade_date", *names]), names)
+
+
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_volatility_history_matches_direct_computation(spark, data_dir, dataset):
     root = root_of(data_dir, dataset)

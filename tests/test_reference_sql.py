@@ -17,11 +17,12 @@ from marketloom.plans import (
     quality,
     reference,
     research,
+    sectors,
 )
 from marketloom.plans.reference_sql import all_sql
 from tests.frames import diff, duck
 
-MODULES = [ingest, bars, monitoring, reference, funds, fundamentals, derivatives, indicators, quality, research]
+MODULES = [ingest, bars, monitoring, reference, funds, fundamentals, derivatives, indicators, quality, research, sectors]
 
 
 def job(name):
