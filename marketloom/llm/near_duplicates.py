@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from marketloom.llm.components import components
 from marketloom.llm.text_arrays import (
     SPACE,
-    bound_batches,
     column_bytes,
     lower_ascii,
     mix,
@@ -243,7 +242,6 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     doc_id are left out; other columns are ignored.
     """
     spark = docs.sparkSession
-    bound_batches(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     path = work_path(spark, "first-shingles")
     first_shingles(docs, frequent_shingles(docs)).write.parquet(path)

@@ -11,12 +11,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
 
 # Bytes of text that one vectorised step handles; a longer text makes a step of its own.
 STEP_BYTES = 1 << 20
-# Rows that reach Python at once. Each batch is held on both sides, so rows of text need smaller ones than numbers.
-BATCH_ROWS = 1_000
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -46,13 +43,6 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def bound_batches(spark: SparkSession) -> None:
-    """Let this session pass at most ``BATCH_ROWS`` rows to Python at once; a lower setting stays."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
-        spark.conf.set(name, BATCH_ROWS)
-
-
 def steps(batch: pa.RecordBatch, column: str, size: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of ``batch`` whose texts hold about ``size`` bytes each."""
     if not batch.num_rows:
@@ -63,8 +53,6 @@ def steps(batch: pa.RecordBatch, column: str, size: int = STEP_BYTES) -> Iterato
     for begin, end in zip(cuts, cuts[1:], strict=False):
         if end > begin:
             yield batch.slice(begin, end - begin)
-    # Workers outlive their tasks and would keep what is free now.
-    pa.default_memory_pool().release_unused()
 
 
 def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
