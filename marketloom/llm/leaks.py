@@ -1,11 +1,12 @@
 """Benchmark items inside documents, also when their numbers, names or units were exchanged.
 
 Texts are reduced to templates: a number, a unit after a number, and a name
-(a capitalised word inside a sentence, but not one in capitals) become placeholders of their type, and
+(capitalised words inside a sentence, but not in capitals) become placeholders of their type, and
 other words lose their case. Windows of a document's template are hash-joined
 with those of the items. Along one alignment, each of an item's values must
 always meet the same value in the document: a question with new parameters is
-consistent in that way, a chance likeness is not.
+consistent in that way, a chance likeness is not. Words that were put in or left
+out move the rest of an item, so neighbouring alignments that agree count together.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ UNITS = (
 
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, placeholder type (0: none) and text number of each word."""
+    """Hash, placeholder type (0: none) and text number of each word, adjacent words of a name being one."""
     digit = (data >= 48) & (data <= 57)
     mark = (data == 44) | (data == 46)
     mark[1:] &= digit[:-1]
@@ -56,7 +57,8 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     first, last, owner = (
         np.concatenate(x)[order] for x in ((n_first, w_first), (n_last, w_last), (n_owner, w_owner))
     )
-    hashes = span_hash(prefix_hash(lower), first, last)
+    prefix = prefix_hash(lower)
+    hashes = span_hash(prefix, first, last)
     number = np.concatenate([np.ones(len(n_first), bool), np.zeros(len(w_first), bool)])[order]
     after_number = np.append(False, number[:-1] & (owner[1:] == owner[:-1]) & (first[1:] - last[:-1] <= 1))[: len(first)]
     units, at = column_bytes(pa.array(UNITS))
@@ -68,7 +70,11 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     capitals = (last - first > 1) & upper[np.minimum(first + 1, len(data) - 1)] if len(first) else inner
     name = ~number & upper[first] & ~capitals & inner if len(first) else inner
     kind = np.select([number, unit, name], [NUMBER, UNIT, NAME], np.uint64(0))
-    return hashes, kind, owner
+    named = kind == NAME
+    goes_on = np.append(False, named[1:] & named[:-1] & inner[1:] & (first[1:] - last[:-1] == 1))[: len(first)]
+    begin = np.flatnonzero(~goes_on)
+    end = np.append(begin[1:], len(first))[: len(begin)] - 1
+    return span_hash(prefix, first[begin], last[end]), kind[begin], owner[begin]
 
 
 def _windows(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -90,8 +96,8 @@ def _windows(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.nd
 def template_windows(texts: DataFrame, key: str, size: int, wanted: bytes | None = None) -> DataFrame:
     """The template windows of ``size`` words of every text, or those that the filter ``wanted`` may hold.
 
-    Returns ``key``, window (its hash), at (its first word) and values: the
-    hashes of the words behind its placeholders, in order.
+    Returns ``key``, window (its hash), at (its first word) and values: for each
+    of its words the hash of what stands behind the placeholder, or 0.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,13 +109,14 @@ def template_windows(texts: DataFrame, key: str, size: int, wanted: bytes | None
                     hit = np.flatnonzero(bits[window % np.uint64(FILTER_BITS)])
                     window, at = window[hit], at[hit]
                 first_word = np.searchsorted(owner, owner[at])
-                values = [hashes[i : i + size][kind[i : i + size] > 0].view(np.int64) for i in at]
+                word = at[:, None] + np.arange(size)
+                values = np.where(kind[word] > 0, hashes[word], np.uint64(0)).view(np.int64).ravel()
                 yield pa.RecordBatch.from_arrays(
                     [
                         step.column(key).take(pa.array(owner[at])),
                         pa.array(window.view(np.int64)),
                         pa.array(at - first_word),
-                        pa.array(values, pa.list_(pa.int64())),
+                        pa.ListArray.from_arrays(np.arange(len(at) + 1, dtype=np.int32) * size, values),
                     ],
                     [key, "window", "at", "values"],
                 )
@@ -127,6 +134,43 @@ def _filter(windows: DataFrame) -> bytes:
     return np.packbits(bits).tobytes()
 
 
+def _best_alignment(hits: list[dict]) -> tuple[int, int]:
+    """How many of an item's windows a document holds in one place, and how many of its values differ there.
+
+    Each hit has at and item_at (the window's place in both texts), values and
+    item_values. Beginning with the fullest alignment, those next to it join in
+    as long as each of the item's values keeps meeting the same one.
+    """
+    alignments: dict[int, tuple[set[int], dict[int, int]]] = {}
+    broken = set()
+    for hit in hits:
+        shift = hit["at"] - hit["item_at"]
+        held, met = alignments.setdefault(shift, (set(), {}))
+        held.add(hit["item_at"])
+        for own, other in zip(hit["item_values"], hit["values"], strict=True):
+            if own and other and met.setdefault(own, other) != other:
+                broken.add(shift)
+    shifts = sorted(alignments.keys() - broken)
+    best, used = (0, 0), set()
+    for start in sorted(range(len(shifts)), key=lambda i: -len(alignments[shifts[i]][0])):
+        if start in used:
+            continue
+        held, met = set(), {}
+        for way in (range(start, len(shifts)), range(start - 1, -1, -1)):
+            near = shifts[start]
+            for i in way:
+                if abs(shifts[i] - near) > WINDOW:
+                    break
+                more, pairs = alignments[shifts[i]]
+                if i not in used and all(met.get(own, other) == other for own, other in pairs.items()):
+                    used.add(i)
+                    held |= more
+                    met |= pairs
+                    near = shifts[i]
+        best = max(best, (len(held), -sum(own != other for own, other in met.items())))
+    return best[0], -best[1]
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds.
 
@@ -152,14 +196,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST
         totals = own.groupBy("item_id").agg(F.count_distinct("item_at").alias("windows"))
         found = hits if found is None else found.unionByName(hits)
         covered = totals if covered is None else covered.unionByName(totals)
-    pairs = F.transform(F.arrays_zip("item_values", "values"), lambda p: F.struct(p["item_values"], p["values"]))
-    # An alignment has no more windows and values than the item has words.
-    aligned = found.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.count_distinct("item_at").alias("held"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")
-    )
-    item_values = F.array_distinct(F.transform("pairs", lambda p: p["item_values"]))
-    aligned = aligned.where(F.size(item_values) == F.size("pairs")).join(covered, "item_id")
-    changed = F.size(F.filter("pairs", lambda p: p["item_values"] != p["values"]))
-    best = aligned.select("doc_id", "item_id", (F.col("held") / F.col("windows")).alias("share"), changed.alias("changed"))
-    best = best.where(F.col("share") >= least_share).groupBy("doc_id", "item_id")
-    return best.agg(F.max("share").alias("share"), F.min_by("changed", F.struct(-F.col("share"), "changed")).alias("changed"))
+    hit = F.struct("at", "item_at", "values", "item_values")
+    pairs = found.groupBy("doc_id", "item_id").agg(F.collect_set(hit).alias("hits")).join(covered, "item_id")
+    held = F.size(F.array_distinct(F.transform("hits", lambda h: h["item_at"])))
+    pairs = pairs.where(held >= least_share * F.col("windows")).select("doc_id", "item_id", "windows", "hits")
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            best = [_best_alignment(hits.as_py()) for hits in batch.column("hits")]
+            columns = [pa.array([b[0] for b in best], pa.int64()), pa.array([b[1] for b in best], pa.int32())]
+            columns = [*map(batch.column, ("doc_id", "item_id", "windows")), *columns]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "windows", "held", "changed"])
+
+    item_type = items.schema["item_id"].dataType.simpleString()
+    best = pairs.mapInArrow(align, f"doc_id long, item_id {item_type}, windows long, held long, changed int")
+    best = best.select("doc_id", "item_id", (F.col("held") / F.col("windows")).alias("share"), "changed")
+    return best.where(F.col("share") >= least_share)

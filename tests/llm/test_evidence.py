@@ -54,6 +54,16 @@ def test_leaks_with_new_values(spark):
     assert leaks.find_leaks(documents(spark, texts).limit(0), items).count() == 0
 
 
+def test_leaks_whose_words_have_moved(spark):
+    renamed = ITEM.replace("Maria", "Anna Lee").replace("40", "65")
+    longer = ITEM.replace("in 3 hours", "in about 3 hours")
+    shorter = ITEM.replace("before she meets", "before meets")
+    mixed = renamed.replace("meets Anna Lee", "meets Laura")
+    texts = [f"{prose(i)}. {text} {prose(i + 9)}" for i, text in enumerate([renamed, longer, shorter, mixed])]
+    found = leaks.find_leaks(documents(spark, texts), spark.createDataFrame(BENCHMARK, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.changed) for r in found.collect()} == {(0, 0, 2), (1, 0, 0), (2, 0, 0)}
+
+
 def test_revisits_take_the_latest_earlier_page(spark):
     rng, rows = random.Random(3), []
     for i in range(150):
