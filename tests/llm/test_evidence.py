@@ -64,6 +64,15 @@ def test_leaks_whose_words_have_moved(spark):
     assert {(r.doc_id, r.item_id, r.changed) for r in found.collect()} == {(0, 0, 2), (1, 0, 0), (2, 0, 0)}
 
 
+def test_leaks_made_mostly_of_numbers(spark):
+    items = ["What is 12 + 15 * 3 - 7 + 20 / 4 + 9?", "Compute the mean of 3, 5, 8, 13, 21, 34, 55, 89 and 14", "Which city is in France"]
+    texts = ["they asked Peter What is 12 + 15 * 3 - 7 + 20 / 4 + 9? and left", "Next: what is this. What is 31 + 8 * 6 - 2 + 44 / 11 + 5?",
+             "now Compute the mean of 4, 6, 9, 10, 22, 31, 50, 80 and 17", "What is 31 8 6 2 44 11 5 8 1 2", "The score is 3 - 4, 5 - 6, 7 - 8, 9 - 1",
+             "The city is in Spain", "they ask Which city is in Spain"]
+    found = leaks.find_leaks(documents(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.changed > 0) for r in found.collect()} == {(0, 0, False), (1, 0, True), (2, 1, True), (6, 2, True)}
+
+
 def test_revisits_take_the_latest_earlier_page(spark):
     rng, rows = random.Random(3), []
     for i in range(150):
