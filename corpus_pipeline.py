@@ -15,6 +15,10 @@ from marketloom.session import work_path
 from marketloom.tables import read
 
 
+# A passage of more words than this that occurs elsewhere too is cut out.
+REPEATED_WORDS = 50
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Only documents whose language is certain enough."""
     accepted = languages_of(docs).where("accepted").select("doc_id").distinct()
@@ -29,7 +33,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages that occur elsewhere too."""
-    cut = remove_repeats(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    cut = remove_repeats(docs, REPEATED_WORDS).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cut.select(*docs.columns)
 
 

@@ -1,9 +1,9 @@
 """Removal of long passages that occur again anywhere in a corpus.
 
-A byte goes if a 400-byte string that covers it also starts at another place, in
-the same text or another one. The places are found in three steps:
+A byte goes if a string of a given length that covers it, 400 bytes by default, also starts at
+another place, in the same text or another one. The places are found in three steps:
 
-1. Each 400-byte window has an anchor, the least hash of the short strings at its
+1. Each window of that length has an anchor, the least hash of the short strings at its
    beginning. Equal windows have equal anchors at the same distance, with equal
    text around: the core that all windows of an anchor share. A core that occurs
    once rules its windows out. Windows whose anchors have the same whole
@@ -12,6 +12,9 @@ the same text or another one. The places are found in three steps:
    task with the others of its core. The tasks build transforms of shards of
    them and merge these; the common prefixes tell which windows are repeated.
 3. The repeated windows of each text are united and cut out.
+
+Where passages are wanted by their number of words, the windows are as short as such
+a passage can be, and shorter passages stay.
 """
 
 from __future__ import annotations
@@ -24,14 +27,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.llm.suffix_merge import BLOCK, DEPTH, repeated_suffixes, transform
+from marketloom.llm.suffix_merge import DEPTH, repeated_suffixes, transform
 from marketloom.llm.text_arrays import column_bytes, mix, prefix_hash, span_hash, steps
 from marketloom.session import work_path
 
-LENGTH = BLOCK * DEPTH
+LENGTH = 400
 # An anchor is among the first so many places of a window.
 REACH = 60
 ANCHOR_BYTES = 16
+# Passages of fewer words can be too short for an anchor with text around it.
+LEAST_WORDS = 50
 # Bytes of contexts that one merge takes, and of each of its shards.
 MERGE_BYTES = 1 << 20
 SHARD_BYTES = 1 << 18
@@ -39,10 +44,10 @@ SHARD_BYTES = 1 << 18
 CROWDED = 5_000
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+def anchors(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
     """Core, context, first and last window, and place of each anchor, and its text's number."""
     none = np.zeros(0, dtype=np.int64)
-    if len(data) < LENGTH:
+    if len(data) < length:
         return none.view(np.uint64), none.view(np.uint64), none, none, none, none
     prefix = prefix_hash(data)
     n = len(data) - ANCHOR_BYTES + 1
@@ -55,25 +60,25 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         least = np.minimum(least[:-more], least[more:])
         width += more
     text = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))
-    window = np.flatnonzero(text[: len(data) - LENGTH + 1] == text[LENGTH - 1 :])
+    window = np.flatnonzero(text[: len(data) - length + 1] == text[length - 1 :])
     if not len(window):
         return none.view(np.uint64), none.view(np.uint64), none, none, none, none
     at, text = (least[window] & np.uint64((1 << 28) - 1)).astype(np.int64), text[window]
     new = np.flatnonzero(np.append(True, (at[1:] != at[:-1]) | (text[1:] != text[:-1])))
     first, last, at = window[new], window[np.append(new[1:], len(window)) - 1], at[new]
-    core = span_hash(prefix, at, at + LENGTH - REACH + 1)
-    context = mix(span_hash(prefix, first, last + LENGTH) + (at - first).astype(np.uint64))
+    core = span_hash(prefix, at, at + length - REACH + 1)
+    context = mix(span_hash(prefix, first, last + length) + (at - first).astype(np.uint64))
     return core, context, first, last, at, text[new]
 
 
-def _find_anchors(texts: DataFrame) -> DataFrame:
+def _find_anchors(texts: DataFrame, length: int) -> DataFrame:
     """The anchors of every text: key, core, context, first (the first window's place) and windows (how many)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for step in steps(batch, "text", 1 << 20):
                 data, offsets = column_bytes(step.column("text"))
-                core, context, first, last, _at, text = anchors(data, offsets)
+                core, context, first, last, _at, text = anchors(data, offsets, length)
                 yield pa.RecordBatch.from_arrays(
                     [
                         step.column("key").take(pa.array(text)),
@@ -88,7 +93,7 @@ def _find_anchors(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "key long, core long, context long, first int, windows int")
 
 
-def _slices(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+def _slices(wanted: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     """The bytes of each wanted context (core, context, windows), taken from one text that has it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +102,7 @@ def _slices(wanted: DataFrame, texts: DataFrame) -> DataFrame:
                 whole, rows = text.as_py(), places.as_py()
                 for row in rows:
                     begin = row.pop("first")
-                    row["body"] = whole[begin : begin + row["windows"] + LENGTH - 1]
+                    row["body"] = whole[begin : begin + row["windows"] + length - 1]
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     kinds = {"core": pa.int64(), "context": pa.int64(), "windows": pa.int32(), "body": pa.binary()}
@@ -108,8 +113,9 @@ def _slices(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _merge_contexts(slices: DataFrame) -> DataFrame:
+def _merge_contexts(slices: DataFrame, length: int) -> DataFrame:
     """context, begin and end (exclusive) of the runs of windows that other contexts of its core hold too."""
+    block = length // DEPTH
 
     def runs(contexts: list[int], windows: list[int], bodies: list[bytes]) -> pa.RecordBatch:
         size = np.array([len(b) for b in bodies])
@@ -118,8 +124,8 @@ def _merge_contexts(slices: DataFrame) -> DataFrame:
         shards, begins = [], []
         for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
             offsets = np.concatenate([[0], np.cumsum(size[a:b])])
-            shards.append(transform(np.frombuffer(b"".join(bodies[a:b]), np.uint8), offsets, i))
-            begins.append(offsets[:-1] + np.arange(b - a) * BLOCK)
+            shards.append(transform(np.frombuffer(b"".join(bodies[a:b]), np.uint8), offsets, i, block))
+            begins.append(offsets[:-1] + np.arange(b - a) * block)
         own, places = [], []
         for a, begin, found in zip(cuts, begins, repeated_suffixes(shards), strict=False):
             string = np.searchsorted(begin, found, side="right") - 1
@@ -155,7 +161,7 @@ def _merge_contexts(slices: DataFrame) -> DataFrame:
     return ordered.mapInArrow(run, "context long, begin long, end long")
 
 
-def _count_windows(slices: DataFrame) -> DataFrame:
+def _count_windows(slices: DataFrame, length: int) -> DataFrame:
     """What ``_merge_contexts`` returns, by counting equal windows: for cores with very many contexts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +169,7 @@ def _count_windows(slices: DataFrame) -> DataFrame:
             for context, windows, body in zip(*map(batch.column, ("context", "windows", "body")), strict=True):
                 prefix = prefix_hash(np.frombuffer(body.as_py(), np.uint8))
                 place = np.arange(windows.as_py())
-                hashes = span_hash(prefix, place, place + LENGTH).view(np.int64)
+                hashes = span_hash(prefix, place, place + length).view(np.int64)
                 columns = [pa.array([context.as_py()] * len(place)), pa.array(place), pa.array(hashes)]
                 yield pa.RecordBatch.from_arrays(columns, ["context", "begin", "window"])
 
@@ -172,11 +178,11 @@ def _count_windows(slices: DataFrame) -> DataFrame:
     return found.join(twice, "window").select("context", "begin", (F.col("begin") + 1).alias("end"))
 
 
-def repeated_runs(texts: DataFrame) -> DataFrame:
+def repeated_runs(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """For each ``key`` of ``texts`` with repeated windows: ``runs``, the byte spans that they cover."""
     spark = texts.sparkSession
     same_core, same_context = Window.partitionBy("core"), Window.partitionBy("core", "context")
-    found = _find_anchors(texts).repartition("core")
+    found = _find_anchors(texts, length).repartition("core")
     found = found.select("*", F.count("*").over(same_core).alias("n")).where("n > 1")
     found = found.select("*", F.count("*").over(same_context).alias("copies"))
     path = work_path(spark, "shared-anchors")
@@ -186,21 +192,38 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
     contexts = shared.groupBy("core", "context", "windows").agg(F.min(F.struct("key", "first")).alias("at"))
     crowd = contexts.groupBy("core").agg(F.count("*").alias("contexts")).where("contexts > 1")
     wanted = contexts.join(crowd, "core").select("core", "context", "windows", "contexts", "at.key", "at.first")
-    ordinary = _merge_contexts(_slices(wanted.where(F.col("contexts") <= CROWDED), texts))
+    ordinary = _merge_contexts(_slices(wanted.where(F.col("contexts") <= CROWDED), texts, length), length)
     path = work_path(spark, "repeated-windows")
     ordinary.write.parquet(path)
     partial = spark.read.parquet(path)
     crowded = wanted.where(F.col("contexts") > CROWDED)
     if not crowded.isEmpty():
-        partial = partial.unionByName(_count_windows(_slices(crowded, texts)))
+        partial = partial.unionByName(_count_windows(_slices(crowded, texts, length), length))
 
     whole = shared.where("copies > 1").select("key", F.col("first").cast("long").alias("begin"), "windows")
-    whole = whole.select("key", "begin", (F.col("begin") + F.col("windows") + LENGTH - 1).alias("end"))
+    whole = whole.select("key", "begin", (F.col("begin") + F.col("windows") + length - 1).alias("end"))
     parts = shared.where("copies = 1").select("key", "context", "first").join(partial, "context")
-    parts = parts.select("key", (F.col("first") + F.col("begin")).alias("begin"), (F.col("first") + F.col("end") + LENGTH - 1).alias("end"))
+    parts = parts.select("key", (F.col("first") + F.col("begin")).alias("begin"), (F.col("first") + F.col("end") + length - 1).alias("end"))
     return whole.unionByName(parts).groupBy("key").agg(F.collect_list(F.struct("begin", "end")).alias("runs"))
 
 
+def _whole_words(text: bytes, begin: int, end: int) -> int:
+    """How many words lie wholly between two places."""
+    divided = sum(0 < at < len(text) and len(text[at - 1 : at + 1].strip()) == 2 for at in (begin, end))
+    return len(text[begin:end].split()) - divided
+
+
+def _long_passages(text: bytes, runs: list[dict], length: int, words: int) -> list[dict]:
+    """The runs whose windows follow each other, joined, if they have ``LENGTH`` bytes or over ``words`` whole words."""
+    passages: list[dict] = []
+    for run in sorted(runs, key=lambda r: r["begin"]):
+        if passages and run["begin"] + length <= passages[-1]["end"] + 1:
+            passages[-1]["end"] = max(passages[-1]["end"], run["end"])
+        else:
+            passages.append(dict(run))
+    return [p for p in passages if p["end"] - p["begin"] >= LENGTH or _whole_words(text, p["begin"], p["end"]) > words]
+
+
 def _kept(text: bytes, runs: list[dict] | None) -> tuple[bytes, list[tuple[int, int]]]:
     """The text without the united runs, and these."""
     spans: list[tuple[int, int]] = []
@@ -213,19 +236,25 @@ def _kept(text: bytes, runs: list[dict] | None) -> tuple[bytes, list[tuple[int,
     return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)), spans
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, words: int | None = None) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and what was cut.
 
+    A passage counts from 400 bytes on, and with ``words`` also if it has more words than that.
+
     Adds n_bytes (of the text before), n_removed, n_spans (maximal removed runs)
     and kept_sha256 (of the remaining bytes); columns of these names are
     replaced. Where a cut divides a character, ``text`` goes without it. A null
     text stays null and counts as empty. Each of two equal rows repeats the
     other.
     """
+    if words is not None and words < LEAST_WORDS:
+        raise ValueError(f"words must be {LEAST_WORDS} or more")
+    # The shortest passage of more words has letters and spaces in turn.
+    length = LENGTH if words is None else min(LENGTH, (2 * words + 1) // DEPTH * DEPTH)
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept_sha256", "_key", "_runs")
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    texts = keyed.where(F.octet_length("text") >= LENGTH).select(F.col("_key").alias("key"), "text")
-    runs = repeated_runs(texts).select(F.col("key").alias("_key"), F.col("runs").alias("_runs"))
+    texts = keyed.where(F.octet_length("text") >= length).select(F.col("_key").alias("key"), "text")
+    runs = repeated_runs(texts, length).select(F.col("key").alias("_key"), F.col("runs").alias("_runs"))
     names = docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,6 +263,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 texts, counts = [], ([], [], [], [])
                 for text, own in zip(step.column("text").cast(pa.binary()), step.column("_runs"), strict=True):
                     given, own = text.as_py(), own.as_py()
+                    if own and words is not None:
+                        own = _long_passages(given, own, length, words)
                     kept, spans = _kept(given or b"", own)
                     texts.append(None if given is None else kept.decode("utf-8", "ignore"))
                     row = (len(given or b""), sum(b - a for a, b in spans), len(spans), hashlib.sha256(kept).hexdigest())

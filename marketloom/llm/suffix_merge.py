@@ -1,6 +1,6 @@
 """Burrows-Wheeler transforms of text shards, merged without sorting the suffixes again.
 
-A symbol here is a block of ``BLOCK`` bytes, so ``DEPTH`` symbols are the
+A symbol here is a block of bytes, so ``DEPTH`` symbols are the
 length of a repeat that counts, and a merge is done after as many rounds. Each
 byte still begins a suffix of its own: its symbols are the blocks from there
 on. A string's end is followed by end marks that are like no other symbol.
@@ -20,7 +20,6 @@ import numpy as np
 
 from marketloom.llm.text_arrays import prefix_hash, span_hash
 
-BLOCK = 100
 DEPTH = 4
 
 
@@ -32,26 +31,26 @@ class Transform:
     before: np.ndarray
 
 
-def transform(data: np.ndarray, offsets: np.ndarray, number: int) -> Transform:
+def transform(data: np.ndarray, offsets: np.ndarray, number: int, block: int) -> Transform:
     """The transform of the strings in ``data``; ``number`` is the shard's own, below 2**20.
 
-    Places from the end of a string count up to its ``BLOCK`` end marks, so
-    string ``i`` begins at ``offsets[i] + i * BLOCK``.
+    A symbol has ``block`` bytes. Places from the end of a string count up to its ``block`` end marks, so
+    string ``i`` begins at ``offsets[i] + i * block``.
     """
     size = np.diff(offsets)
-    begin = offsets[:-1] + np.arange(len(size)) * BLOCK
-    total = int(offsets[-1]) + len(size) * BLOCK
-    owner = np.repeat(np.arange(len(size)), size + BLOCK)
+    begin = offsets[:-1] + np.arange(len(size)) * block
+    total = int(offsets[-1]) + len(size) * block
+    owner = np.repeat(np.arange(len(size)), size + block)
     within = np.arange(total) - begin[owner]
-    whole = within + BLOCK <= size[owner]
-    first = (np.arange(total) - owner * BLOCK)[whole]
+    whole = within + block <= size[owner]
+    first = (np.arange(total) - owner * block)[whole]
     symbol = np.zeros(total, dtype=np.uint64)
-    symbol[whole] = span_hash(prefix_hash(data), first, first + BLOCK) | np.uint64(1 << 63)
+    symbol[whole] = span_hash(prefix_hash(data), first, first + block) | np.uint64(1 << 63)
     marks = np.flatnonzero(~whole)
     symbol[marks] = np.arange(len(marks), dtype=np.uint64) + np.uint64(number << 40)
     # Ranks by 1, 2, 4, ... symbols, until no two suffixes are alike.
     rank = np.unique(symbol, return_inverse=True)[1]
-    step = BLOCK
+    step = block
     while True:
         ahead = np.zeros(total, dtype=np.int64)
         ahead[:-step] = rank[step:] + 1 if step < total else 0
@@ -63,8 +62,8 @@ def transform(data: np.ndarray, offsets: np.ndarray, number: int) -> Transform:
     order = np.empty(total, dtype=np.int64)
     order[rank] = np.arange(total)
     # Before a string's first block stands the end mark of the same chain of blocks.
-    chain_end = begin[owner] + size[owner] + (within - size[owner]) % BLOCK
-    before = np.where(within >= BLOCK, np.arange(total) - BLOCK, chain_end)
+    chain_end = begin[owner] + size[owner] + (within - size[owner]) % block
+    before = np.where(within >= block, np.arange(total) - block, chain_end)
     return Transform(order, symbol[before[order]])
 
 

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from marketloom.llm import near_duplicates, repeats, repetition
 from marketloom.llm.components import components
 from tests.llm.rows import ODD, documents, prose
@@ -80,6 +81,16 @@ def test_removed_bytes_equal_a_count_of_windows(spark, monkeypatch, crowded):
         assert row.text == (None if LONG[row.doc_id] is None else kept.decode("utf-8", "ignore"))
 
 
+def test_corpus_loses_repeats_of_over_fifty_words(spark):
+    words = [prose(seed, 51).split() for seed in (21, 22)]
+    passages = [" ".join(words[0]), " ".join("abcdefghij"[int(d)] for d in str(7**60)[:51]), " ".join(words[1][:45])]
+    assert max(map(len, passages)) < 400
+    texts = [f"{prose(30 + i)} {passage} {prose(40 + i)}" for i, passage in enumerate(passages * 2)]
+    rows = corpus_pipeline.without_repeats(spark, documents(spark, texts), "").orderBy("doc_id").collect()
+    assert [passages[i % 3] in row.text for i, row in enumerate(rows)] == [False, False, True] * 2
+    assert all(row.text.startswith(prose(30 + i)[:-5]) and row.text.endswith(prose(40 + i)[5:]) for i, row in enumerate(rows))
+
+
 def test_repetition_lengths_equal_all_pairs():
     words = np.array([1, 2, 3, 1, 2, 3, 1, 2, 9, 9, 9, 4, 1, 2, 3], dtype=np.uint64)
     owner = np.array([0] * 12 + [1] * 3)
