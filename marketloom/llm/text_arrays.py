@@ -25,12 +25,13 @@ _tables: dict[int, np.ndarray] = {}
 
 
 def powers(n: int, base: np.uint64 = _BASE) -> np.ndarray:
-    """The first ``n`` powers of ``base`` modulo 2**64."""
+    """The first ``n`` powers of ``base`` modulo 2**64; a worker remembers them up to the size of a step."""
     known = _tables.get(int(base))
     if known is None or len(known) < n:
         factors = np.full(max(n, STEP_BYTES + 1), base, dtype=np.uint64)
         factors[0] = 1
-        known = _tables[int(base)] = np.cumprod(factors)
+        known = np.cumprod(factors)
+        _tables[int(base)] = known[: STEP_BYTES + 1].copy()
     return known[:n]
 
 
