@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketloom.llm.text_arrays import SPACE, column_bytes, lower_ascii, mix, powers, prefix_hash, span_hash, spans, steps
+from marketloom.llm.text_arrays import SPACE, column_bytes, count_equal, lower_ascii, mix, powers, prefix_hash, span_hash, spans, steps
 
 TERM_WORDS = 5
 SAMPLES = 64
@@ -44,11 +44,7 @@ def weighted_terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     for k, factor in enumerate(powers(TERM_WORDS)[1:], 1):
         same = owner[k:] == owner[:-k]
         terms[k:][same] += words[:-k][same] * factor
-    terms = mix(terms)
-    order = np.lexsort((terms, owner))
-    terms, owner = terms[order], owner[order]
-    new = np.flatnonzero(np.append(True, (terms[1:] != terms[:-1]) | (owner[1:] != owner[:-1]))[: len(terms)])
-    return owner[new], terms[new], np.diff(new, append=len(terms))
+    return count_equal(mix(terms), owner)
 
 
 def _uniform(x: np.ndarray) -> np.ndarray:

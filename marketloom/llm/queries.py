@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.llm import languages, leaks, pieces, repeats, repetition, token_blocks
+from marketloom.llm import languages, leaks, pieces, ranked_search, repeats, repetition, token_blocks
 from marketloom.llm import near_duplicates as duplicates
 from marketloom.llm.tokenizing import vocabulary_path
 from marketloom.session import work_path
@@ -71,3 +71,10 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of every document is a passage of 400 bytes or more that occurs elsewhere, and what remains."""
     docs = read(spark, sf_dir, "documents").select("doc_id", "text")
     return repeats.remove_repeats(docs).drop("text")
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    docs = read(spark, sf_dir, "documents")
+    index = ranked_search.write_index(docs, work_path(spark, "signatures"))
+    return ranked_search.search(docs, read(spark, sf_dir, "benchmark"), index)

@@ -123,3 +123,11 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
 def per_text(values: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
     """Sum of ``values`` for each text number."""
     return np.bincount(owner, weights=values, minlength=texts).astype(np.int64)
+
+
+def count_equal(values: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, value and number of occurrences of each text's distinct values, in this order."""
+    order = np.lexsort((values, owner))
+    values, owner = values[order], owner[order]
+    new = np.flatnonzero(np.append(True, (values[1:] != values[:-1]) | (owner[1:] != owner[:-1]))[: len(values)])
+    return owner[new], values[new], np.diff(new, append=len(values))
