@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import os
 import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from marketloom.llm import pieces, token_blocks
 from marketloom.llm.separators import scan_documents
 from marketloom.llm.tokenizing import vocabulary_path
+from marketloom.tables import read
 from tests.llm.rows import ODD, documents, prose
 
 TEXTS = [*ODD, *(prose(i) for i in range(12)), prose(3), "<|endoftext|> inside"]
@@ -58,24 +62,28 @@ def test_separators_across_blocks(spark, tmp_path, id_bytes):
         assert sorted(map(tuple, found.collect())) == sorted(want)
 
 
-def test_streaming_search_finds_the_best_sum():
-    vocabulary = pieces.Vocabulary(vocabulary_path("piece_bpe_32k.model"))
-    search = pieces.StreamingViterbi(vocabulary)
-    for text in ["▁the▁river▁stones", "x" * 300, "ab▁" * 70 + "漢é😀", "▁" * 50]:
-        best = [0.0] + [-np.inf] * len(text)
-        for j in range(1, len(text) + 1):
-            best[j] = best[j - 1] + vocabulary.unknown
-            for i in range(max(0, j - vocabulary.longest), j):
-                if found := vocabulary.pieces.get(text[i:j]):
-                    best[j] = max(best[j], best[i] + found[0])
-        ids = [i for part in (text[:7], text[7:]) for i in search.feed(part)]
-        assert ids or len(text) < 60  # a long text's first ids are final before it ends
-        ids += search.finish()
-        assert b"".join(vocabulary.texts[i] for i in ids).decode() == text.replace("▁", " ")
-        scores = {i: s for s, i in filter(None, vocabulary.pieces.values())}
-        raw = sum(i in vocabulary.byte_ids for i in ids)
-        unknown = sum(c not in vocabulary.pieces or vocabulary.pieces[c] is None for c in text) if raw else 0
-        assert sum(scores.get(i, 0) for i in ids) + unknown * vocabulary.unknown == best[-1]
+def library_ids(texts: list[str]) -> list[list[int]]:
+    return SentencePieceProcessor(model_file=vocabulary_path("piece_bpe_32k.model")).encode(texts)
+
+
+def test_streaming_search_gives_the_library_ids_early():
+    search = pieces.StreamingViterbi(pieces.Vocabulary(vocabulary_path("piece_bpe_32k.model")))
+    for text in ["the river stones", "x" * 300, "ab " * 70 + "漢é😀", " " * 50, "internationalisation" * 20, prose(8, 400)]:
+        marked = "▁" + text.replace(" ", "▁")
+        early = [i for at in range(0, len(marked), 7) for i in search.feed(marked[at : at + 7])]
+        assert early or len(text) < 60  # a long text's first ids are final before it ends
+        assert len(search.text) <= 2 * search.vocabulary.longest + 7
+        assert early + search.finish() == library_ids([text])[0]
+
+
+def test_piece_ids_are_the_library_ids(spark, data_dir):
+    docs = read(spark, os.path.join(data_dir, "sf0.01"), "documents").select("doc_id", "text")
+    docs = docs.unionByName(documents(spark, TEXTS).select((F.col("doc_id") + 10**6).alias("doc_id"), "text"))
+    found = {row.doc_id: row.ids for row in pieces.encode_pieces(docs, vocabulary_path("piece_bpe_32k.model")).collect()}
+    rows = docs.collect()
+    wanted = library_ids([row.text or "" for row in rows])
+    assert all(found[row.doc_id] == ids for row, ids in zip(rows, wanted, strict=True))
+    assert pieces.encode_pieces(docs.limit(0), vocabulary_path("piece_bpe_32k.model")).count() == 0
 
 
 def test_pieces_round_trip(spark):
