@@ -8,7 +8,8 @@ always meet the same value in the document: a question with new parameters is
 consistent in that way, a chance likeness is not. Words that were put in or left
 out move the rest of an item, so neighbouring alignments that agree count together.
 
-Each text has two templates. In the strict one, a sentence's first word is no
+Each text has three templates. The plain one has no placeholders and no case, so that a
+copy in capitals or in lower case is found. In the strict one, a sentence's first word is no
 name, and windows of few words of their own keep their numbers and names. In the
 loose one every capitalised word may be a name, since the text around a copy
 decides where its sentence begins, and all values are placeholders; where few words
@@ -25,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.llm.text_arrays import column_bytes, lower_ascii, mix, prefix_hash, span_hash, spans, steps
+from marketloom.llm.text_arrays import bound_batches, column_bytes, lower_ascii, mix, prefix_hash, span_hash, spans, steps
 
 WINDOW = 8
 # A shorter item can't be told from an everyday phrase and isn't looked for.
@@ -39,6 +40,7 @@ LEAST_SHARE_OF_VALUES = 0.8
 # Bits of the filter that spares most windows the join; fixed, however long the benchmark is.
 FILTER_BITS = 1 << 23
 
+LOOSE = 1  # the number of this template
 NUMBER, NAME, UNIT = (np.uint64(n) for n in (11, 12, 13))
 SIGNS = np.isin(np.arange(256), np.frombuffer(b"+-*/^=<>", np.uint8))
 UNITS = (
@@ -50,7 +52,7 @@ UNITS = (
 
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, ...]]:
-    """For the strict and the loose template: each word's hash, placeholder type (0: none) and text number.
+    """For the strict, the loose and the plain template: each word's hash, placeholder type (0: none) and text number.
 
     Adjacent words of a name are one word. The fourth array has a hash of the
     signs between a word and the next one, or 0, the last two have hashes of a
@@ -97,7 +99,8 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, ...]
         between = span_hash(sign_prefix, signs[last[end]], signs[after])
         merged = span_hash(prefix, first[begin], last[end])
         found.append((merged, kind[begin], owner[begin], between, hashes[begin], hashes[end]))
-    return found
+    nothing = np.zeros(len(hashes), dtype=np.uint64)
+    return [*found, (hashes, nothing, owner, nothing, hashes, hashes)]
 
 
 def _chain(words: np.ndarray, first: np.ndarray, size: int) -> np.ndarray:
@@ -108,7 +111,7 @@ def _chain(words: np.ndarray, first: np.ndarray, size: int) -> np.ndarray:
     return total
 
 
-def _windows(words: tuple[np.ndarray, ...], size: int, loose: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _windows(words: tuple[np.ndarray, ...], size: int, template: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash and first word of each template window, and how many words or signs it has besides placeholders."""
     hashes, kind, owner, signs = words[:4]
     n = len(hashes) - size + 1
@@ -118,26 +121,25 @@ def _windows(words: tuple[np.ndarray, ...], size: int, loose: bool) -> tuple[np.
     signed = np.concatenate([[0], np.cumsum(signs > 0)])
     whole = np.flatnonzero(owner[:n] == owner[size - 1 :])
     own = plain[whole + size] - plain[whole]
-    if loose:
+    if template == LOOSE:
         # Nothing but placeholders is like any other list of values.
         telling = own + signed[whole + size - 1] - signed[whole] > 0
         whole, own = whole[telling], own[telling]
     total = _chain(np.where(kind > 0, kind, hashes), whole, size)
     few = np.flatnonzero(own < LEAST_WORDS)
-    if loose:
+    if template == LOOSE:
         total[few] += _chain(signs, whole[few], size - 1)
         own[few] += signed[whole[few] + size - 1] - signed[whole[few]]
-        total = mix(total + np.uint64(1))
     else:
         total[few] = _chain(hashes, whole[few], size)
         own[few] = size
-    return total, whole, own
+    return mix(total + np.uint64(template)), whole, own
 
 
 def template_windows(texts: DataFrame, key: str, size: int, wanted: bytes | None = None) -> DataFrame:
     """The template windows of ``size`` words of every text, or those that the filter ``wanted`` may hold.
 
-    Returns ``key``, loose (which template), window (its hash), at (its first
+    Returns ``key``, template (its number), window (its hash), at (its first
     word), own (how many words or signs it has besides placeholders) and values:
     for each of its words the hash of what stands behind the placeholder, or 0, and
     then the last part of its first word and the first part of its last one.
@@ -147,8 +149,8 @@ def template_windows(texts: DataFrame, key: str, size: int, wanted: bytes | None
         bits = None if wanted is None else np.unpackbits(np.frombuffer(wanted, np.uint8))
         for batch in batches:
             for step in steps(batch, "text"):
-                for loose, words in enumerate(_words(*column_bytes(step.column("text")))):
-                    window, at, own = _windows(words, size, bool(loose))
+                for template, words in enumerate(_words(*column_bytes(step.column("text")))):
+                    window, at, own = _windows(words, size, template)
                     if bits is not None:
                         hit = np.flatnonzero(bits[window % np.uint64(FILTER_BITS)])
                         window, at, own = window[hit], at[hit], own[hit]
@@ -159,16 +161,16 @@ def template_windows(texts: DataFrame, key: str, size: int, wanted: bytes | None
                     yield pa.RecordBatch.from_arrays(
                         [
                             step.column(key).take(pa.array(owner[at])),
-                            pa.array(np.full(len(at), bool(loose))),
+                            pa.array(np.full(len(at), template, dtype=np.int32)),
                             pa.array(window.view(np.int64)),
                             pa.array(at - np.searchsorted(owner, owner[at])),
                             pa.array(own.astype(np.int32)),
                             pa.ListArray.from_arrays(np.arange(len(at) + 1, dtype=np.int32) * (size + 2), values),
                         ],
-                        [key, "loose", "window", "at", "own", "values"],
+                        [key, "template", "window", "at", "own", "values"],
                     )
 
-    schema = f"{key} {texts.schema[key].dataType.simpleString()}, loose boolean, window long, at long, own int, values array<bigint>"
+    schema = f"{key} {texts.schema[key].dataType.simpleString()}, template int, window long, at long, own int, values array<bigint>"
     return texts.select(key, "text").mapInArrow(run, schema)
 
 
@@ -238,6 +240,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST
     empty texts match nothing. Repeated documents or items with the same id
     count once. Other columns are ignored.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("text is not null")
     items = benchmark.select("item_id", "text").where("text is not null and item_id is not null")
     found = None
@@ -246,22 +249,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST
         # Only items shorter than a window are matched as one window of their own length.
         own = template_windows(items, "item_id", size).withColumnsRenamed({"at": "item_at", "values": "item_values"})
         if size < WINDOW:
-            longer = template_windows(items, "item_id", size + 1).select("item_id", "loose")
-            own = own.join(longer, ["item_id", "loose"], "left_anti")
+            longer = template_windows(items, "item_id", size + 1).select("item_id", "template")
+            own = own.join(longer, ["item_id", "template"], "left_anti")
         own = own.distinct()
         if size < WINDOW and own.isEmpty():
             continue
-        hits = template_windows(docs, "doc_id", size, _filter(own)).drop("own").join(own, ["window", "loose"])
+        hits = template_windows(docs, "doc_id", size, _filter(own)).drop("own").join(own, ["window", "template"])
         least = F.when(F.col("own") < LEAST_WORDS, max(least_share, LEAST_SHARE_OF_VALUES)).otherwise(least_share)
-        windows = own.select("item_id", "loose", "item_at", least.alias("least")).distinct()
-        totals = windows.groupBy("item_id", "loose").agg(
+        windows = own.select("item_id", "template", "item_at", least.alias("least")).distinct()
+        totals = windows.groupBy("item_id", "template").agg(
             F.count_distinct("item_at").alias("windows"), F.avg("least").alias("least"), F.max("item_at").alias("final")
         )
         totals = totals.withColumn("least", F.round("least", 9) - 1e-9)  # a sum of shares may end just above them
         found = hits if found is None else found.unionByName(hits)
         covered = totals if covered is None else covered.unionByName(totals)
     hit = F.struct("at", "item_at", "own", "values", "item_values")
-    pairs = found.groupBy("doc_id", "item_id", "loose").agg(F.collect_set(hit).alias("hits")).join(covered, ["item_id", "loose"])
+    pairs = found.groupBy("doc_id", "item_id", "template").agg(F.collect_set(hit).alias("hits")).join(covered, ["item_id", "template"])
     held = F.size(F.array_distinct(F.transform("hits", lambda h: h["item_at"])))
     pairs = pairs.where(held / F.col("windows") >= F.col("least")).select("doc_id", "item_id", "windows", "least", "final", "hits")
 

@@ -8,7 +8,7 @@ that such an answer may carry.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.llm.addresses import canonical_url
@@ -19,6 +19,26 @@ RENEWED = ("cache-control", "content-location", "date", "etag", "expires", "last
 SPAN_SECONDS = 86_400
 
 
+def _by_name(headers: Column) -> Column:
+    """Headers by lower-case name; the values of a repeated name are joined by commas, as HTTP has it.
+
+    A map has no order, so they are sorted.
+    """
+    entries = F.map_entries(headers)
+    names = F.array_distinct(F.transform(entries, lambda e: F.lower(e["key"])))
+
+    def value(name: Column) -> Column:
+        own = F.filter(entries, lambda e: (F.lower(e["key"]) == name) & e["value"].isNotNull())
+        return F.when(F.size(own) > 0, F.array_join(F.array_sort(F.transform(own, lambda e: e["value"])), ", "))
+
+    return F.map_from_arrays(names, F.transform(names, value))
+
+
+def _etag(headers: str) -> Column:
+    """The etag without the mark of a weak one, which a "not modified" answer may add or leave out."""
+    return F.regexp_replace(F.trim(F.element_at(headers, F.lit("etag"))), "^W/", "")
+
+
 def resolve_revisits(captures: DataFrame, span_seconds: int = SPAN_SECONDS) -> DataFrame:
     """One row for each revisit (status 304) with the page that it stands for.
 
@@ -29,10 +49,10 @@ def resolve_revisits(captures: DataFrame, span_seconds: int = SPAN_SECONDS) -> D
     (no validator on both sides; the page is still taken) or ``missing`` (no
     earlier full response, no address or no time). Of full responses at the
     same time the one with the largest capture_id counts; one at the revisit's
-    own time isn't earlier. Repeated rows of a capture_id count once.
+    own time isn't earlier. Repeated rows of a capture_id count once. Header names
+    may differ in case, and an etag may be weak on one side.
     """
-    lowered = F.map_from_entries(F.transform(F.map_entries("headers"), lambda e: F.struct(F.lower(e["key"]), e["value"])))
-    known = captures.select("capture_id", "url", "fetched_at", "status", lowered.alias("headers"), "body")
+    known = captures.select("capture_id", "url", "fetched_at", "status", _by_name(F.col("headers")).alias("headers"), "body")
     light = known.select(
         "capture_id",
         canonical_url(F.col("url")).alias("page"),
@@ -56,7 +76,7 @@ def resolve_revisits(captures: DataFrame, span_seconds: int = SPAN_SECONDS) -> D
     pages = pages.select(F.col("capture_id").alias("source_id"), F.col("headers").alias("old"), "body")
     joined = revisits.join(found.dropDuplicates(["capture_id"]), "capture_id", "left").join(pages, "source_id", "left")
     same = F.coalesce(
-        F.element_at("headers", F.lit("etag")) == F.element_at("old", F.lit("etag")),
+        _etag("headers") == _etag("old"),
         F.element_at("headers", F.lit("last-modified")) == F.element_at("old", F.lit("last-modified")),
     )
     outcome = F.when(F.col("source_id").isNull(), "missing").when(same, "resolved").when(~same, "changed").otherwise("unchecked")

@@ -31,7 +31,14 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
 
 
 def _names(page: Column) -> Column:
-    """Everything an entry may name to cover a page: its host, the domains above, and each step of its path."""
+    """Everything an entry may name to cover a page: its host, the domains above, and each step of its path.
+
+    An entry without a port covers all ports.
+    """
+    return F.array_distinct(F.concat(_parts_of(page), _parts_of(F.regexp_replace(page, r"^([^/?:]*):\d+", "$1"))))
+
+
+def _parts_of(page: Column) -> Column:
     address = F.split(page, r"[/?]", 2)[0]
     labels = F.split(address, r"\.")
     domains = F.transform(
@@ -39,7 +46,7 @@ def _names(page: Column) -> Column:
     )
     parts = F.split(F.split(page, r"\?", 2)[0], "/")
     paths = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, F.lit(1), i), "/"))
-    return F.array_distinct(F.concat(domains, paths, F.array(page)))
+    return F.concat(domains, paths, F.array(page))
 
 
 def check_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:

@@ -64,6 +64,22 @@ def test_leaks_whose_words_have_moved(spark):
     assert {(r.doc_id, r.item_id, r.changed) for r in found.collect()} == {(0, 0, 2), (1, 0, 0), (2, 0, 0)}
 
 
+def test_leaks_in_capitals_and_in_lower_case(spark):
+    texts = [ITEM.upper(), ITEM.lower(), ITEM.title(), f"{prose(1)} {ITEM.upper()} {prose(2)}", prose(3).upper()]
+    found = leaks.find_leaks(documents(spark, texts), spark.createDataFrame(BENCHMARK, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, 0) for i in range(4)}
+
+
+def test_every_given_item_is_found_in_any_case(spark, data_dir):
+    items = read(spark, os.path.join(data_dir, "sf0.01"), "benchmark").where("size(split(text, ' ')) >= 8")
+    texts = {i * 3 + k: change(r.text) for i, r in enumerate(items.orderBy("item_id").collect()) for k, change in enumerate([str, str.upper, str.lower])}
+    # Some letters have no capitals of their own length in UTF-8; these items change more than their case.
+    same = {i for i, text in texts.items() if len(text.encode()) == len(texts[i - i % 3].encode())}
+    found = leaks.find_leaks(documents(spark, [texts[i] for i in range(len(texts))]), items)
+    wanted = {(i * 3 + k, r.item_id) for i, r in enumerate(items.orderBy("item_id").collect()) for k in range(3) if i * 3 + k in same}
+    assert wanted <= {(r.doc_id, r.item_id) for r in found.collect()}
+
+
 def test_leaks_made_mostly_of_numbers(spark):
     items = ["What is 12 + 15 * 3 - 7 + 20 / 4 + 9?", "Compute the mean of 3, 5, 8, 13, 21, 34, 55, 89 and 14", "Which city is in France"]
     texts = ["they asked Peter What is 12 + 15 * 3 - 7 + 20 / 4 + 9? and left", "Next: what is this. What is 31 + 8 * 6 - 2 + 44 / 11 + 5?",
@@ -99,6 +115,28 @@ def test_revisits_take_the_latest_earlier_page(spark):
             assert got[i].headers == {"etag": tags[0], "date": headers["Date"], "x-own": source[4]["X-Own"]}
 
 
+def test_revisit_headers_may_differ_in_case_and_strength(spark):
+    rows = [
+        (1, "http://a.example/", DAY[1], 200, {"Link": "x", "link": "y", "ETag": 'W/"v"'}, "page"),
+        (2, "http://a.example/", DAY[2], 304, {"Date": "d", "DATE": None, "etag": '"v"'}, None),
+        (3, "http://a.example/", DAY[3], 304, {"etag": '"w"'}, None),
+    ]
+    schema = "capture_id long, url string, fetched_at timestamp, status int, headers map<string,string>, body string"
+    captures = spark.createDataFrame(rows, schema)
+    got = {r.capture_id: r for r in resolve_revisits(captures).collect()}
+    assert (got[2].outcome, got[2].body, got[3].outcome) == ("resolved", "page", "changed")
+    assert got[2].headers == {"link": "x, y", "date": "d", "etag": '"v"'}
+    assert resolve_revisits(captures.limit(0)).count() == 0
+
+
+def test_lists_cover_unusual_ports(spark):
+    changes = spark.createDataFrame([("bad.example", True, DAY[0]), ("odd.example:8443", True, DAY[0])], "entry string, listed boolean, changed_at timestamp")
+    urls = ["http://bad.example:8080/x", "https://a.bad.example:81", "http://odd.example:8443/", "http://odd.example/"]
+    captures = spark.createDataFrame([(i, url, DAY[1]) for i, url in enumerate(urls)], "capture_id long, url string, fetched_at timestamp")
+    assert [r.blocked for r in check_captures(captures, changes).orderBy("capture_id").collect()] == [True, True, True, False]
+    assert check_captures(captures.limit(0), changes.limit(0)).count() == 0
+
+
 def test_lists_count_as_of_the_fetch(spark):
     changes = [("bad.example", True, DAY[2]), ("bad.example", True, DAY[3]), ("BAD.example", False, DAY[6]), ("bad.example", True, DAY[9]),
                ("ok.example/ads", True, DAY[0]), ("sub.bad.example", True, DAY[5]), (None, True, DAY[0]), ("x.example", False, DAY[0])]
