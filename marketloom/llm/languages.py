@@ -17,12 +17,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketloom.llm.text_arrays import column_bytes, lower_ascii, steps
+from marketloom.llm.text_arrays import bound_batches, column_bytes, lower_ascii, steps
 from marketloom.session import work_path
 
 SEQUENCES = 1 << 16
-# Labelled texts per language that the model is fitted on.
-SAMPLE_TEXTS = 2_000
+# Labelled texts per language that the model is fitted on. Up to 1,000, Spark cuts the ranking of keys before
+# its shuffle, so no task gets all keys of a language.
+SAMPLE_TEXTS = 1_000
 # Sequences of one text are not independent; all of them together count as this many.
 TEXT_WEIGHT = 60.0
 # Records that a domain's or the whole table's shares stand for beside a host's own.
@@ -116,8 +117,9 @@ def identify(records: DataFrame, labelled: DataFrame, least_posterior: float = L
     has a posterior under ``least_posterior``. Equal languages are settled by
     their names' order.
     """
-    languages, model = fit(labelled)
     spark = records.sparkSession
+    bound_batches(spark)
+    languages, model = fit(labelled)
     if not languages:
         nothing = F.lit(None).cast("string")
         return records.select("key", nothing.alias("language"), nothing.alias("text_language"),

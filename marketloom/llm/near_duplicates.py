@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from marketloom.llm.components import components
 from marketloom.llm.text_arrays import (
     SPACE,
+    bound_batches,
     column_bytes,
     lower_ascii,
     mix,
@@ -38,6 +39,8 @@ from marketloom.session import work_path
 SHINGLE = 5
 # Shingles whose frequency the common order knows; the others count as rare. Any number gives the same links.
 KNOWN_FREQUENT = 1 << 17
+# Shingles that a task gathers before it counts them.
+COUNTED_AT_ONCE = 1 << 22
 # Members of an inverted list that are paired one by one; longer lists meet as groups.
 PAIRED_LIST = 32
 # Documents of a group that one task compares; a larger group is split, and every two parts meet.
@@ -85,11 +88,20 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def often(gathered: list[np.ndarray]) -> pa.RecordBatch:
+            seen, times = np.unique(np.concatenate(gathered), return_counts=True)
+            twice = times > 1
+            return pa.RecordBatch.from_arrays([pa.array(seen[twice].view(np.int64)), pa.array(times[twice])], ["token", "n"])
+
+        gathered, held = [np.zeros(0, np.uint64)], 0
         for batch in batches:
-            tokens = [shingle_sets(step.column("text"))[0] for step in steps(batch, "text")]
-            seen, times = np.unique(np.concatenate(tokens or [np.zeros(0, np.uint64)]), return_counts=True)
-            often = times > 1
-            yield pa.RecordBatch.from_arrays([pa.array(seen[often].view(np.int64)), pa.array(times[often])], ["token", "n"])
+            for step in steps(batch, "text"):
+                gathered.append(shingle_sets(step.column("text"))[0])
+                held += len(gathered[-1])
+                if held > COUNTED_AT_ONCE:
+                    yield often(gathered)
+                    gathered, held = [np.zeros(0, np.uint64)], 0
+        yield often(gathered)
 
     counts = docs.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     top = counts.where("n > 8").orderBy(F.desc("n"), "token").limit(KNOWN_FREQUENT).toArrow()
@@ -242,6 +254,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     doc_id are left out; other columns are ignored.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     path = work_path(spark, "first-shingles")
     first_shingles(docs, frequent_shingles(docs)).write.parquet(path)

@@ -70,7 +70,7 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of every document is a passage of 400 bytes or more that occurs elsewhere, and what remains."""
     docs = read(spark, sf_dir, "documents").select("doc_id", "text")
-    return repeats.remove_repeats(docs).drop("text")
+    return repeats.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text")
 
 
 def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
