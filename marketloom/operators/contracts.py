@@ -43,6 +43,11 @@ def check_rules(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> DataFrame
     return df.withColumn("failed", failed).withColumn("valid", F.size("failed") == 0)
 
 
+def first_broken(*rules: tuple[str, Column]) -> Column:
+    """The name of the first rule that a record breaks, null if it keeps them all."""
+    return F.coalesce(*[F.when(broken, F.lit(name)) for name, broken in rules])
+
+
 def enforce_contract(df: DataFrame, contract: Contract) -> DataFrame:
     """Conform ``df`` to ``contract`` and mark each row with the rules it breaks."""
     raws = []

@@ -8,10 +8,12 @@ bars, whose rows per symbol are bounded by the number of trading days.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketloom.operators.keyed import month_bucket, upsert_into
+from marketloom.operators.deliveries import DeliveryTable
 from marketloom.operators.merge import latest_by
 from marketloom.plans import common
 from marketloom.session import stored_table_path
@@ -184,14 +186,17 @@ def all_time_range(spark: SparkSession, root: str) -> DataFrame:
 
 
 def eod_bars_upsert(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
-    """Merge all daily bar deliveries into the stored bar table (a later load time wins).
+    """Merge the daily bar deliveries that are newer than the stored bars into these; a later load time wins.
 
-    Only the months that the deliveries touch are rewritten. ``table_path`` names another table.
+    ``table_path`` names another table.
     """
     path = table_path or stored_table_path(spark, root, "eod_bars")
     bars = catalog(spark, root).eod_bars.select(*common.BAR_KEY, *common.BAR_VALUES)
-    stored = upsert_into(spark, path, bars, common.BAR_KEY, ["loaded_at"], common.BAR_VALUES, bucket=month_bucket("trade_date"))
-    return stored.select(*common.BAR_KEY, *common.BAR_VALUES)
+    table = DeliveryTable(path, common.BAR_KEY, ["loaded_at"], common.BAR_VALUES)
+    stored = table.deliveries(spark)
+    newest = stored.agg(F.max("loaded_at")).first()[0] if stored is not None else None
+    table.append(bars if newest is None else bars.where(F.col("loaded_at") > F.lit(newest)), time.time_ns() // 1000)
+    return table.read(spark).select(*common.BAR_KEY, *common.BAR_VALUES)
 
 
 def price_history(spark: SparkSession, root: str, end: str = "2025-12-31", days: int = 30, limit: int = 500) -> DataFrame:

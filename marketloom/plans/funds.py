@@ -9,11 +9,14 @@ from __future__ import annotations
 
 import math
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketloom.functions import cleaning as C
 from marketloom.operators.asof import asof_backward
 from marketloom.plans import common
+from marketloom.plans.reference import index_weights, nse_master
 from marketloom.tables import catalog
 
 BENCHMARK = "NIFTY 50"
@@ -202,18 +205,62 @@ def benchmark_close_by_day(cat, symbol: str = BENCHMARK) -> DataFrame:
     return asof_backward(days, _benchmark_bars(cat, symbol), ["symbol"], "date", "trade_date", ["close"]).select("date", "close")
 
 
-def fund_regression(spark: SparkSession, root: str, pairs: int = 756) -> DataFrame:
-    """Beta, alpha, R², tracking error and information ratio of each scheme against the benchmark index.
-
-    The benchmark is one index series, bounded by the number of trading days,
-    so it is broadcast to the schemes.
-    """
+def _return_pairs(spark: SparkSession, root: str, pairs: int) -> DataFrame:
+    """Each scheme's last ``pairs`` daily returns (r) with the index's returns (rb) of the same days."""
     cat = catalog(spark, root)
     nav = common.latest_navs(cat, ["nav", "nav_id", "loaded_at"]).select("scheme_code", "nav_date", "nav")
     r = nav.withColumn("r", F.try_divide("nav", F.lag("nav").over(_by_scheme())) - 1).where(F.col("r").isNotNull())
     j = r.join(benchmark_returns(cat).where(F.col("rb").isNotNull()), "nav_date")
     j = j.withColumn("_rn", F.row_number().over(Window.partitionBy("scheme_code").orderBy(F.desc("nav_date")))).where(F.col("_rn") <= pairs)
-    g = j.groupBy("scheme_code").agg(
+    return j.select("scheme_code", "r", "rb")
+
+
+ALPHA_PAIRS = 756
+
+
+def fund_alpha_test(spark: SparkSession, root: str, pairs: int = ALPHA_PAIRS) -> DataFrame:
+    """Whether each scheme's alpha differs from chance, and its beta on days when the index rises or falls.
+
+    Alpha is the intercept of a least-squares line through the daily return pairs.
+    Its t statistic is divided by the standard error; the p value is two-sided, from the normal
+    distribution. Schemes with fewer pairs are left out.
+    """
+    own = Window.partitionBy("scheme_code")
+    fitted = _return_pairs(spark, root, pairs).select(
+        "*",
+        F.count("*").over(own).alias("n"),
+        F.regr_slope("r", "rb").over(own).alias("slope"),
+        F.avg("r").over(own).alias("mean_r"),
+        F.avg("rb").over(own).alias("mean_rb"),
+    )
+    # From deviations, not from sums of squares, whose difference would lose the digits of a close fit.
+    residual = (F.col("r") - F.col("mean_r")) - F.col("slope") * (F.col("rb") - F.col("mean_rb"))
+    rises, falls = F.col("rb") > 0, F.col("rb") < 0
+    g = fitted.where(F.col("n") >= pairs).groupBy("scheme_code", "n", "slope", "mean_r", "mean_rb").agg(
+        F.sum(residual * residual).alias("sse"),
+        F.sum(F.pow(F.col("rb") - F.col("mean_rb"), 2)).alias("sxx"),
+        F.regr_slope(F.when(rises, F.col("r")), F.when(rises, F.col("rb"))).alias("upside_beta"),
+        F.regr_slope(F.when(falls, F.col("r")), F.when(falls, F.col("rb"))).alias("downside_beta"),
+    )
+    alpha = F.col("mean_r") - F.col("slope") * F.col("mean_rb")
+    error = F.sqrt(F.col("sse") / (F.col("n") - 2) * (1 / F.col("n") + F.try_divide(F.pow("mean_rb", F.lit(2)), F.col("sxx"))))
+    t = F.try_divide(alpha, F.when(error != 0, error))
+
+    def two_sided(values: pd.Series) -> pd.Series:
+        return values.map(lambda x: math.erfc(abs(x) / math.sqrt(2)), na_action="ignore")
+
+    p = F.pandas_udf(two_sided, "double")  # for one number of each scheme
+    g = g.select("scheme_code", t.alias("alpha_t_stat"), "upside_beta", "downside_beta")
+    return g.select("scheme_code", "alpha_t_stat", p("alpha_t_stat").alias("alpha_p_value"), "upside_beta", "downside_beta")
+
+
+def fund_regression(spark: SparkSession, root: str, pairs: int = ALPHA_PAIRS) -> DataFrame:
+    """Beta, alpha, R², tracking error and information ratio of each scheme against the benchmark index.
+
+    The benchmark is one index series, bounded by the number of trading days,
+    so it is broadcast to the schemes.
+    """
+    g = _return_pairs(spark, root, pairs).groupBy("scheme_code").agg(
         F.count("*").alias("_n"),
         F.covar_samp("r", "rb").alias("_cov"),
         F.var_samp("rb").alias("_var"),
@@ -242,6 +289,39 @@ def fund_allocation(spark: SparkSession, root: str) -> DataFrame:
     return by_type.unionByName(by_sector).groupBy("scheme_code", "as_of_month", "dimension", "bucket").agg(F.sum("weight_pct").alias("weight"))
 
 
+def fund_active_share(spark: SparkSession, root: str, index: str = BENCHMARK) -> DataFrame:
+    """How far each scheme's stocks differ from the index every month: active share, and overweight by sector.
+
+    Weights are shares of the scheme's stocks. A stock that one side lacks weighs 0 there. Only held stocks meet
+    the index's members one by one; the members that a scheme lacks count through the index's sector sums.
+    """
+    cat, month = catalog(spark, root), ["scheme_code", "as_of_month"]
+    held = cat.fund_holdings.where((F.col("instrument_type") == "Equity") & F.col("symbol").isNotNull())
+    held = held.groupBy(*month, "symbol").agg(F.sum("weight_pct").alias("w"))
+    held = held.withColumn("total", F.sum("w").over(Window.partitionBy(*month))).where("total > 0")
+    members = index_weights(spark, root).where(F.col("index_name") == index)
+    members = members.select(F.col("as_of").alias("as_of_month"), "symbol", F.col("share_pct").alias("b"))
+    sectors = nse_master(cat).select("symbol", C.sector(F.col("sector")).alias("sector"))
+    by_sector = members.join(sectors, "symbol", "left").groupBy("as_of_month", "sector").agg(F.sum("b").alias("b"))
+
+    fund = held.select(*month, "symbol", (F.col("w") / F.col("total") * 100).alias("f")).join(members, ["as_of_month", "symbol"], "left")
+    both = F.coalesce("b", F.lit(0.0))
+    # What a held stock adds to the difference beyond the whole weight of the index, which comes from the sector sums.
+    fund = fund.join(sectors, "symbol", "left").select(*month, "sector", "f", F.lit(0.0).alias("b"), (F.abs(F.col("f") - both) - both).alias("gap"))
+    months = held.select(*month).distinct()
+    whole = months.join(by_sector, "as_of_month").select(*month, "sector", F.lit(0.0).alias("f"), "b", F.col("b").alias("gap"))
+    sums = fund.join(by_sector.select("as_of_month").distinct(), "as_of_month", "left_semi").unionByName(whole)
+    sums = sums.groupBy(*month, "sector").agg(F.sum("f").alias("weight_pct"), F.sum("b").alias("benchmark_sector_weight_pct"), F.sum("gap").alias("gap"))
+    return sums.select(
+        *month,
+        "sector",
+        "weight_pct",
+        "benchmark_sector_weight_pct",
+        (F.col("weight_pct") - F.col("benchmark_sector_weight_pct")).alias("overweight_pct"),
+        (F.sum("gap").over(Window.partitionBy(*month)) / 2).alias("active_share_pct"),
+    )
+
+
 def top_holdings(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The ``n`` largest holdings by weight per scheme and month; ties to the lower holding id."""
     h = catalog(spark, root).fund_holdings.select("scheme_code", "as_of_month", "holding_id", "instrument_name", "weight_pct")

@@ -1,9 +1,8 @@
 """Feed loads: landed payloads to keyed tables.
 
-Each load scans one entity's successful payloads, conforms the records, and
-merges them by the table's natural key in input order
-``(fetched_at, payload_id, pos)``. Loads that the data team runs as
-scheduled jobs also write the table and append a run-log row.
+Each load reads the successful payloads that landed since the last one, conforms
+their records, and appends them to its stored table with a run-log row. Per
+natural key, the latest record in input order ``(fetched_at, payload_id, pos)`` counts.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions import classify
 from marketloom.functions import cleaning as C
-from marketloom.operators.keyed import day_bucket, month_bucket, upsert_into
+from marketloom.operators.loading import Feed, load_new
 from marketloom.operators.merge import earliest_by, latest_by, write_table
 from marketloom.session import stored_table_path, work_path
 from marketloom.sources import html_pages, landed
@@ -23,46 +22,10 @@ from marketloom.tables import catalog
 ORDER = ["fetched_at", "payload_id", "pos"]
 
 
-def load_run_log(spark: SparkSession, source: str, rows: DataFrame, started_at, status: str = "success") -> DataFrame:
-    """One run-log row for a load: rows submitted, status and the load's time span."""
-    n = rows.count()
-    status = "skipped" if n == 0 else status
-    return spark.createDataFrame(
-        [(source, status, n, 0, None, started_at)],
-        "source string, status string, records_inserted int, records_skipped int, error_msg string, started_at timestamp",
-    ).withColumn("ended_at", F.current_timestamp()).withColumn(
-        "duration_ms", ((F.unix_micros("ended_at") - F.unix_micros("started_at")) / 1000).cast("int")
-    )
-
-
-def _load_and_log(
-    spark: SparkSession,
-    source: str,
-    rows: DataFrame,
-    keys: list[str],
-    cols: list[str],
-    table_path: str,
-    bucket: F.Column | None = None,
-) -> DataFrame:
-    """Merge a load's rows into its stored table, append the run-log row, and return the stored table.
-
-    ``rows`` carry the input order; within them and against stored rows the
-    latest in that order wins per key. Only the key buckets that the load
-    touches are rewritten.
-    """
-    import datetime as _dt
-
-    started = _dt.datetime.now(_dt.timezone.utc)
-    epoch = int(started.timestamp() * 1_000_000)
-    # Kept between the merge and the count, so that payloads are parsed once.
-    rows = latest_by(rows, keys, ORDER, [*cols, *ORDER]).persist()
-    try:
-        stored = upsert_into(spark, table_path, rows, keys, ORDER, cols, epoch=epoch, bucket=bucket).select(*keys, *cols)
-        log_path = work_path(spark, "tables", "scraper_run_log", unique=False)
-        write_table(load_run_log(spark, source, rows, started), log_path, mode="append")
-    finally:
-        rows.unpersist()
-    return stored
+def load_current(spark: SparkSession, root: str, feed: Feed, path: str) -> DataFrame:
+    """Load the feed's new payloads into the table at ``path`` and return its current rows."""
+    load_new(spark, catalog(spark, root).landed_payloads, feed, path)
+    return feed.table(path).read(spark)
 
 
 # --- fund NAV files ---------------------------------------------------------
@@ -70,18 +33,17 @@ def _load_and_log(
 NAV_COLUMNS = ["scheme_code", "nav_date", "isin_payout", "isin_growth", "scheme_name", "amc_name", "category", "nav", "plan"]
 
 
-def nav_file_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Conformed NAV rows of every landed file, before the keyed merge."""
-    return conform_nav(nav_file_scan(catalog(spark, root).landed_payloads))
+def nav_file_rows(landed_df: DataFrame) -> DataFrame:
+    """Conformed NAV rows of the landed files, before the keyed merge."""
+    return conform_nav(nav_file_scan(landed_df))
+
+
+NAV_FEED = Feed("amfi", ["nav_file"], nav_file_rows, ["scheme_code", "nav_date"], NAV_COLUMNS)
 
 
 def nav_file_load(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
-    """Load every landed NAV file into the fund NAV table, latest line winning per (scheme, date)."""
-    keys = ["scheme_code", "nav_date"]
-    rows = nav_file_rows(spark, root).select(*NAV_COLUMNS, *ORDER)
-    cols = [c for c in NAV_COLUMNS if c not in keys]
-    path = table_path or stored_table_path(spark, root, "mutual_funds")
-    return _load_and_log(spark, "amfi", rows, keys, cols, path, month_bucket("nav_date")).select(*NAV_COLUMNS)
+    """Load the landed NAV files into the fund NAV table, latest line winning per (scheme, date)."""
+    return load_current(spark, root, NAV_FEED, table_path or stored_table_path(spark, root, "mutual_funds")).select(*NAV_COLUMNS)
 
 
 def nav_history_backfill(spark: SparkSession, root: str, as_of: str = "2025-12-31", days_back: int = 365) -> DataFrame:
@@ -121,12 +83,12 @@ def quote_snapshot_table(landed_df: DataFrame) -> DataFrame:
     return latest_by(landed.quote_snapshots(landed_df), ["symbol", "ts"], ORDER, QUOTE_COLUMNS)
 
 
+QUOTE_FEED = Feed("nse", ["quotes"], landed.quote_snapshots, ["symbol", "ts"], QUOTE_COLUMNS)
+
+
 def quote_snapshot_load(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
     """Landed quote payloads to the price snapshot table keyed by (symbol, ts)."""
-    rows = landed.quote_snapshots(catalog(spark, root).landed_payloads)
-    cols = [c for c in QUOTE_COLUMNS if c not in ("symbol", "ts")]
-    path = table_path or stored_table_path(spark, root, "stock_prices")
-    return _load_and_log(spark, "nse", rows, ["symbol", "ts"], cols, path, day_bucket("ts")).select(*QUOTE_COLUMNS)
+    return load_current(spark, root, QUOTE_FEED, table_path or stored_table_path(spark, root, "stock_prices")).select(*QUOTE_COLUMNS)
 
 
 MOVER_COLUMNS = ["symbol", "type", "ts", "ltp", "change_pct", "volume"]
@@ -137,11 +99,12 @@ def movers_table(landed_df: DataFrame) -> DataFrame:
     return latest_by(landed.mover_rows(landed_df), ["symbol", "type", "ts"], ORDER, MOVER_COLUMNS)
 
 
+MOVER_FEED = Feed("nse", ["gainers", "losers"], landed.mover_rows, ["symbol", "type", "ts"], MOVER_COLUMNS)
+
+
 def movers_load(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
-    """Gainer and loser payloads merged into the stored movers table keyed by (symbol, type, ts)."""
-    rows = landed.mover_rows(catalog(spark, root).landed_payloads)
-    path = table_path or stored_table_path(spark, root, "movers")
-    return upsert_into(spark, path, rows, ["symbol", "type", "ts"], ORDER, MOVER_COLUMNS, bucket=month_bucket("ts")).select(*MOVER_COLUMNS)
+    """Gainer and loser payloads loaded into the stored movers table keyed by (symbol, type, ts)."""
+    return load_current(spark, root, MOVER_FEED, table_path or stored_table_path(spark, root, "movers")).select(*MOVER_COLUMNS)
 
 
 def _top_movers(spark: SparkSession, root: str, kind: str, limit: int) -> DataFrame:
@@ -167,11 +130,12 @@ def top_losers(spark: SparkSession, root: str, limit: int = 20) -> DataFrame:
 INDEX_COLUMNS = ["index_name", "ts", "open", "high", "low", "close", "change_pct", "advances", "declines"]
 
 
+INDEX_FEED = Feed("nse", ["indices"], landed.index_rows, ["index_name", "ts"], INDEX_COLUMNS)
+
+
 def index_snapshot_load(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
-    """Landed index payloads merged into the stored index level table keyed by (index_name, ts)."""
-    rows = landed.index_rows(catalog(spark, root).landed_payloads)
-    path = table_path or stored_table_path(spark, root, "index_levels")
-    return upsert_into(spark, path, rows, ["index_name", "ts"], ORDER, INDEX_COLUMNS, bucket=month_bucket("ts")).select(*INDEX_COLUMNS)
+    """Landed index payloads loaded into the stored index level table keyed by (index_name, ts)."""
+    return load_current(spark, root, INDEX_FEED, table_path or stored_table_path(spark, root, "index_levels")).select(*INDEX_COLUMNS)
 
 
 # --- security master --------------------------------------------------------
@@ -179,17 +143,24 @@ def index_snapshot_load(spark: SparkSession, root: str, table_path: str | None =
 MASTER_COLUMNS = ["symbol", "exchange", "isin", "bse_code", "company_name", "industry", "sector", "is_active"]
 
 
-def security_master_split(landed_df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Accepted master rows (one per symbol) and every row quarantined for an ISIN clash."""
+def master_listings(landed_df: DataFrame) -> DataFrame:
+    """The master records that each payload delivers: the first one per ISIN, and all without an ISIN."""
     rows = landed.master_rows(landed_df)
     first_per_isin = earliest_by(rows.where(F.col("isin").isNotNull()), ["payload_id", "isin"], ORDER)
     kept = first_per_isin.unionByName(rows.where(F.col("isin").isNull()).select(*first_per_isin.columns))
-    kept = kept.withColumn("exchange", F.lit("BSE")).withColumn("is_active", F.lit(True))
+    return kept.withColumn("exchange", F.lit("BSE")).withColumn("is_active", F.lit(True))
+
+
+MASTER_FEED = Feed("bse", ["master"], master_listings, ["payload_id", "pos"], [*MASTER_COLUMNS, "raw_payload"])
+
+
+def security_master_split(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted master rows (one per symbol) and every row quarantined for an ISIN clash, from all listings delivered."""
     # An ISIN belongs to the symbol that held it first, whatever later payloads say.
-    owner = earliest_by(kept.where(F.col("isin").isNotNull()), ["isin"], ORDER, ["symbol"]).withColumnRenamed(
+    owner = earliest_by(listings.where(F.col("isin").isNotNull()), ["isin"], ORDER, ["symbol"]).withColumnRenamed(
         "symbol", "_owner"
     )
-    tagged = kept.join(owner, "isin", "left")
+    tagged = listings.join(owner, "isin", "left")
     own = F.coalesce(F.col("_owner") == F.col("symbol"), F.lit(True))
     accepted = latest_by(tagged.where(own), ["symbol"], ORDER)
     rejected = tagged.where(~own).withColumn("reason", F.lit("isin_clash"))
@@ -198,23 +169,14 @@ def security_master_split(landed_df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def security_master_load(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
-    """Landed master payloads merged into the stored security master by (symbol, exchange); ISIN clashes go to quarantine.
+    """Landed master payloads loaded into the stored listings; returns the security master with one row per symbol.
 
-    Accepted and quarantined rows are written once, as the two partitions of
-    one load table (``load_status=accepted`` and ``load_status=quarantined``),
-    so the payloads are parsed once. The accepted ones are then merged.
+    Rows with the ISIN of another symbol are written to a quarantine table and not returned.
     """
-    accepted, rejected = security_master_split(catalog(spark, root).landed_payloads)
-    both = accepted.withColumn("reason", F.lit(None).cast("string")).withColumn("load_status", F.lit("accepted")).unionByName(
-        rejected.withColumn("load_status", F.lit("quarantined"))
-    )
-    path = work_path(spark, "tables", "stocks_master")
-    write_table(both, path, partition_by=["load_status"])
-    accepted = spark.read.schema(both.schema).parquet(path).where("load_status = 'accepted'")
-    master = table_path or stored_table_path(spark, root, "stocks_master")
-    # The master has one row per listed company, so one bucket holds it.
-    stored = upsert_into(spark, master, accepted, ["symbol", "exchange"], ORDER, [*MASTER_COLUMNS, "raw_payload"], bucket=F.lit(0))
-    return stored.select(*MASTER_COLUMNS)
+    path = table_path or stored_table_path(spark, root, "stocks_master")
+    accepted, rejected = security_master_split(load_current(spark, root, MASTER_FEED, path))
+    write_table(rejected, work_path(spark, "quarantine", "stocks_master"))
+    return accepted.select(*MASTER_COLUMNS)
 
 
 # --- filings ----------------------------------------------------------------
@@ -248,12 +210,12 @@ def filing_rows(landed_df: DataFrame) -> DataFrame:
     )
 
 
+FILING_FEED = Feed("bse", ["filings"], filing_rows, ["symbol", "title", "filing_date"], FILING_COLUMNS)
+
+
 def filings_load(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
-    """Announcement payloads merged into the stored filings table keyed by (symbol, title, filing_date)."""
-    rows = filing_rows(catalog(spark, root).landed_payloads)
-    keys = ["symbol", "title", "filing_date"]
-    path = table_path or stored_table_path(spark, root, "filings")
-    return upsert_into(spark, path, rows, keys, ORDER, FILING_COLUMNS, bucket=month_bucket("filing_date")).select(*FILING_COLUMNS)
+    """Announcement payloads loaded into the stored filings table keyed by (symbol, title, filing_date)."""
+    return load_current(spark, root, FILING_FEED, table_path or stored_table_path(spark, root, "filings")).select(*FILING_COLUMNS)
 
 
 def filing_categories(spark: SparkSession, root: str) -> DataFrame:
@@ -392,13 +354,20 @@ def annual_statement_rows(cells: DataFrame) -> DataFrame:
     )
 
 
+STATEMENT_KEYS = ["symbol", "period_end_date"]
+STATEMENT_FEED = Feed(
+    "screener",
+    ["company_page"],
+    lambda landed_df: annual_statement_rows(html_pages.company_page_cells(landed_df)),
+    STATEMENT_KEYS,
+    STATEMENT_COLUMNS,
+)
+
+
 def annual_statements(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
-    """Yearly balance sheets and cash flows from company pages, merged into the stored statements; the latest page wins."""
-    rows = annual_statement_rows(html_pages.company_page_cells(catalog(spark, root).landed_payloads))
-    keys = ["symbol", "period_end_date"]
+    """Yearly balance sheets and cash flows from company pages, loaded into the stored statements; the latest page wins."""
     path = table_path or stored_table_path(spark, root, "annual_statements")
-    stored = upsert_into(spark, path, rows, keys, ORDER, STATEMENT_COLUMNS)
-    return stored.select(*keys, *STATEMENT_COLUMNS)
+    return load_current(spark, root, STATEMENT_FEED, path).select(*STATEMENT_KEYS, *STATEMENT_COLUMNS)
 
 
 def shareholding_pattern(spark: SparkSession, root: str) -> DataFrame:
@@ -439,11 +408,12 @@ def news_table(landed_df: DataFrame) -> DataFrame:
     return earliest_by(news_rows(landed_df), ["url_hash"], ORDER, NEWS_COLUMNS[1:]).select(*NEWS_COLUMNS)
 
 
+NEWS_FEED = Feed("moneycontrol", ["news_page"], news_rows, ["url_hash"], NEWS_COLUMNS, first_wins=True)
+
+
 def news_listing_load(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
-    """News items inserted into the stored news table once per link hash, the earliest sighting winning."""
-    rows = news_rows(catalog(spark, root).landed_payloads)
-    path = table_path or stored_table_path(spark, root, "news")
-    return upsert_into(spark, path, rows, ["url_hash"], ORDER, NEWS_COLUMNS, first_wins=True).select(*NEWS_COLUMNS)
+    """News items loaded into the stored news table, one per link hash, the earliest sighting winning."""
+    return load_current(spark, root, NEWS_FEED, table_path or stored_table_path(spark, root, "news")).select(*NEWS_COLUMNS)
 
 
 def news_feed(

@@ -11,8 +11,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketloom.operators.keyed import KeyedTable, read_if_stored
-from marketloom.operators.merge import write_table
+from marketloom.operators.deliveries import DeliveryTable
 from marketloom.session import stored_table_path
 from marketloom.tables import catalog
 
@@ -132,15 +131,13 @@ def _newest_times(checkpoints: DataFrame) -> DataFrame:
 
 
 def checkpoint_merge(spark: SparkSession, root: str) -> DataFrame:
-    """One checkpoint row per source from the run log, merged into the stored checkpoint table."""
-    # One row per source, so one bucket holds them.
-    table = KeyedTable(spark, stored_table_path(spark, root, "scraper_checkpoints"), ["source"], bucket=F.lit(0))
+    """One checkpoint row per source from the run log, merged with the stored checkpoints.
 
-    def merge(stored, new):
-        return _newest_times(new if stored is None else stored.unionByName(new))
-
-    table.merge(checkpoints_from_runs(catalog(spark, root).scraper_runs), time.time_ns() // 1000, merge)
-    return table.read()
+    Every merge appends a row per source. Times only move on, so the newest ones of all stored rows count.
+    """
+    path = stored_table_path(spark, root, "scraper_checkpoints")
+    checkpoints_from_runs(catalog(spark, root).scraper_runs).coalesce(1).write.mode("append").parquet(path)
+    return _newest_times(spark.read.parquet(path))
 
 
 # Allowed age of the last success per source, in hours.
@@ -160,7 +157,11 @@ def dq_freshness(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFram
 
 
 def run_log_build(spark: SparkSession, root: str) -> DataFrame:
-    """One run-log row per run from its landed fetch attempts; runs that the stored log lacks are appended to it."""
+    """One run-log row per run from its landed fetch attempts.
+
+    The state of every run that is new, or has more attempts than the stored log knows, is
+    appended to it. The state with most attempts counts.
+    """
     cat = catalog(spark, root)
     p = cat.landed_payloads.select("run_id", "fetched_at", "payload_id", "http_status", "body")
     ok = (F.col("http_status") == 200) & F.col("body").isNotNull()
@@ -182,9 +183,12 @@ def run_log_build(spark: SparkSession, root: str) -> DataFrame:
     out = g.join(runs, "run_id", "left").select(
         "run_id", "source", "fetches", "ok", "failed", status.alias("status"), "started_at", "ended_at", "first_error"
     )
-    path = stored_table_path(spark, root, "run_log")
-    log = read_if_stored(spark, path)
-    if log is not None:
-        logged = log.select(F.col("run_id").alias("_logged"))
-        out = out.join(logged, F.col("run_id").eqNullSafe(F.col("_logged")), "left_anti")
-    return write_table(out, path, mode="append")
+    columns = out.columns
+    log = DeliveryTable(stored_table_path(spark, root, "run_log"), ["run_id"], ["fetches"], columns)
+    stored = log.deliveries(spark)
+    if stored is not None:
+        logged = stored.select(F.col("run_id").alias("_logged"), F.col("fetches").alias("_fetches"))
+        known = F.col("run_id").eqNullSafe(F.col("_logged")) & (F.col("_fetches") >= F.col("fetches"))
+        out = out.join(logged, known, "left_anti")
+    log.append(out, time.time_ns() // 1000)
+    return log.read(spark).select(*columns)

@@ -120,7 +120,8 @@ def industry_rollup(spark: SparkSession, root: str) -> DataFrame:
     return g.select(level.alias("level"), "sector", "industry", "companies", "mcap_cr")
 
 
-def _nse_master(cat) -> DataFrame:
+def nse_master(cat) -> DataFrame:
+    """The NSE listing of each symbol; of repeated ones, the lowest security_id."""
     s = cat.securities.where(F.col("exchange") == "NSE")
     return earliest_by(s, ["symbol"], ["security_id"])
 
@@ -200,7 +201,7 @@ def index_weights(spark: SparkSession, root: str) -> DataFrame:
     """Each member's share of free-float capitalisation in its index on each month end."""
     cat = catalog(spark, root)
     members = members_on_month_ends(cat)
-    caps = _nse_master(cat).select("symbol", (F.col("market_cap_cr") * F.col("free_float_pct") / 100).alias("ff_cap_cr"))
+    caps = nse_master(cat).select("symbol", (F.col("market_cap_cr") * F.col("free_float_pct") / 100).alias("ff_cap_cr"))
     j = members.join(caps, "symbol").where(F.col("ff_cap_cr").isNotNull())
     w = Window.partitionBy("index_name", "as_of")
     return j.select("as_of", "index_name", "symbol", "ff_cap_cr", (F.col("ff_cap_cr") / F.sum("ff_cap_cr").over(w) * 100).alias("share_pct"))

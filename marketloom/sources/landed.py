@@ -3,6 +3,10 @@
 Every scan keeps the input order ``(fetched_at, payload_id, pos)`` because
 the merge rules downstream are first-wins or last-wins in that order. ``pos``
 is the position of a record inside its payload body.
+
+The ``..._records`` scans give every record with ``reason``, the first record rule
+that it breaks, and ``raw``, its content as landed. Loads take the records without a
+reason, so what is stored and what is refused come from one parse.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions import cleaning as C
+from marketloom.operators.contracts import first_broken
 
 IST = "Asia/Kolkata"
 ORDER_COLS = ["fetched_at", "payload_id", "pos"]
@@ -43,7 +48,7 @@ def json_records(payloads: DataFrame, array_path: str, keep=("payload_id", "enti
     v = F.try_parse_json("body")
     stamped = payloads.select(*keep, "body", F.try_variant_get(v, "$.timestamp", "string").alias("timestamp"))
     arr = F.try_variant_get(v, array_path, "array<variant>")
-    return stamped.select(*keep, "timestamp", F.posexplode_outer(arr).alias("pos", "item")).where(F.col("item").isNotNull())
+    return stamped.select(*keep, "timestamp", F.posexplode_outer(arr).alias("pos", "item")).where(F.col("pos").isNotNull())
 
 
 def field(item: str | Column, name: str) -> Column:
@@ -82,15 +87,28 @@ def first_field_is_numeric_zero_or_missing(item, *names: str) -> Column:
     return ~present
 
 
+def accepted(records: DataFrame) -> DataFrame:
+    """The records that break no rule, without the columns about refusal."""
+    return records.where(F.col("reason").isNull()).drop("reason", "raw", "entity")
+
+
 def quote_snapshots(landed: DataFrame) -> DataFrame:
-    """Price snapshot rows from quote payloads, before deduplication.
+    """Price snapshot rows from quote payloads, before deduplication."""
+    return accepted(quote_records(landed))
+
+
+def quote_records(landed: DataFrame) -> DataFrame:
+    """Every quote but the index's own one, with the reason if it is refused.
 
     ``close`` carries the feed's previousClose, as the feed defines it.
     """
     recs = json_records(ok_payloads(landed, "quotes"), "$.data")
     sym_raw = field("item", "symbol")
     ts = F.coalesce(ist_text_to_utc("timestamp", "dd-MMM-yyyy HH:mm:ss"), F.col("fetched_at"))
-    return recs.where(sym_raw.isNotNull() & (sym_raw != "NIFTY 50")).select(
+    return recs.where(~sym_raw.eqNullSafe(F.lit("NIFTY 50"))).select(
+        "entity",
+        first_broken(("symbol", C.symbol(sym_raw).isNull())).alias("reason"),
+        F.to_json("item").alias("raw"),
         "payload_id",
         "fetched_at",
         "pos",
@@ -102,11 +120,16 @@ def quote_snapshots(landed: DataFrame) -> DataFrame:
         C.numeric_text(field("item", "previousClose")).alias("close"),
         C.numeric_text(field("item", "lastPrice")).alias("ltp"),
         C.numeric_text(field("item", "totalTradedVolume"), "long").alias("volume"),
-    ).where(F.col("symbol").isNotNull())
+    )
 
 
 def mover_rows(landed: DataFrame) -> DataFrame:
     """Gainer and loser rows, each stamped with its payload's fetch time."""
+    return accepted(mover_records(landed))
+
+
+def mover_records(landed: DataFrame) -> DataFrame:
+    """Every gainer and loser, with the reason if it is refused."""
     recs = json_records(ok_payloads(landed, "gainers", "losers"), "$.NIFTY.data")
     ltp_txt = first_field("item", "ltp", "lastPrice")
     chg_txt = first_field("item", "perChange", "pChange")
@@ -118,6 +141,8 @@ def mover_rows(landed: DataFrame) -> DataFrame:
     ltp_zero = first_field_is_numeric_zero_or_missing("item", "ltp", "lastPrice")
     chg_zero = first_field_is_numeric_zero_or_missing("item", "perChange", "pChange")
     out = recs.select(
+        "entity",
+        F.to_json("item").alias("raw"),
         "payload_id",
         "fetched_at",
         "pos",
@@ -128,15 +153,24 @@ def mover_rows(landed: DataFrame) -> DataFrame:
         strict_number(chg_txt, chg_zero).alias("change_pct"),
         C.numeric_text(vol_txt, "long").alias("volume"),
     )
-    return out.where(F.col("symbol").isNotNull() & F.col("ltp").isNotNull() & F.col("change_pct").isNotNull())
+    unread = F.col("ltp").isNull() | F.col("change_pct").isNull()
+    return out.withColumn("reason", first_broken(("symbol", F.col("symbol").isNull()), ("number", unread)))
 
 
 def index_rows(landed: DataFrame) -> DataFrame:
-    """Index level rows; blank names are dropped."""
+    """Index level rows; those without a name are dropped."""
+    return accepted(index_records(landed))
+
+
+def index_records(landed: DataFrame) -> DataFrame:
+    """Every index level, with the reason if it is refused."""
     recs = json_records(ok_payloads(landed, "indices"), "$.data")
     name = C.strip(first_field("item", "indexSymbol", "index"))
     ts = F.coalesce(ist_text_to_utc("timestamp", "dd-MMM-yyyy HH:mm"), F.col("fetched_at"))
     return recs.select(
+        "entity",
+        first_broken(("index_name", name.isNull() | (name == ""))).alias("reason"),
+        F.to_json("item").alias("raw"),
         "payload_id",
         "fetched_at",
         "pos",
@@ -149,7 +183,7 @@ def index_rows(landed: DataFrame) -> DataFrame:
         C.numeric_text(field("item", "percentChange")).alias("change_pct"),
         C.numeric_text(field("item", "advances"), "int").alias("advances"),
         C.numeric_text(field("item", "declines"), "int").alias("declines"),
-    ).where(F.col("index_name").isNotNull() & (F.col("index_name") != ""))
+    )
 
 
 def _optional_text(c: Column) -> Column:
@@ -158,15 +192,22 @@ def _optional_text(c: Column) -> Column:
 
 
 def master_rows(landed: DataFrame) -> DataFrame:
-    """Exchange master rows from a bare array or a ``{Table: [...]}`` body."""
+    """Exchange master rows that have a symbol; one whose ISIN has an odd length is reported but stays."""
+    records = master_records(landed).withColumnRenamed("raw", "raw_payload")
+    return records.where(F.col("symbol").isNotNull()).drop("reason", "entity")
+
+
+def master_records(landed: DataFrame) -> DataFrame:
+    """Every exchange master record, from a bare array or a ``{Table: [...]}`` body, with the reason if a rule is broken."""
     payloads = ok_payloads(landed, "master")
     v = F.try_parse_json("body")
     arr = F.coalesce(F.try_variant_get(v, "$.Table", "array<variant>"), F.try_variant_get(v, "$", "array<variant>"))
-    recs = payloads.select("payload_id", "fetched_at", F.posexplode_outer(arr).alias("pos", "item")).where(
-        F.col("item").isNotNull()
+    recs = payloads.select("entity", "payload_id", "fetched_at", F.posexplode_outer(arr).alias("pos", "item")).where(
+        F.col("pos").isNotNull()
     )
     sym = first_field("item", "scrip_id", "ScripID", "SC_ID")
-    return recs.select(
+    rows = recs.select(
+        "entity",
         "payload_id",
         "fetched_at",
         "pos",
@@ -176,8 +217,9 @@ def master_rows(landed: DataFrame) -> DataFrame:
         _optional_text(first_field("item", "scrip_name", "Scripname")).alias("company_name"),
         _optional_text(first_field("item", "INDUSTRY", "Industry")).alias("industry"),
         _optional_text(first_field("item", "SECTOR_NAME", "Sector")).alias("sector"),
-        F.to_json(F.col("item")).alias("raw_payload"),
-    ).where(F.col("symbol").isNotNull())
+        F.to_json("item").alias("raw"),
+    )
+    return rows.withColumn("reason", first_broken(("symbol", F.col("symbol").isNull()), ("isin", F.length("isin") != 12)))
 
 
 FILING_LINK_BASE = "https://www.bseindia.com/xml-data/corpfiling/AttachLive/"
@@ -186,7 +228,7 @@ FILING_LINK_BASE = "https://www.bseindia.com/xml-data/corpfiling/AttachLive/"
 def filing_records(landed: DataFrame) -> DataFrame:
     """Raw announcement records with their category text."""
     recs = json_records(ok_payloads(landed, "filings"), "$.Table")
-    return recs.select(
+    return recs.where(F.col("item").isNotNull()).select(
         "payload_id",
         "fetched_at",
         "pos",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions import classify
 from marketloom.functions import cleaning as C
+from marketloom.operators.contracts import first_broken
 from marketloom.sources.landed import ok_payloads
 
 # Section lines that name a category rather than a fund house.
@@ -54,29 +55,44 @@ def nav_file_scan(landed: DataFrame) -> DataFrame:
     date does not parse are dropped. ``isin_growth`` keeps the third field as
     given, '-' included.
     """
+    kept = F.col("reason").isNull() | (F.col("reason") == "nav_date")
+    return nav_records(landed).where(kept).drop("reason", "raw", "entity")
+
+
+def nav_records(landed: DataFrame) -> DataFrame:
+    """Every data line of the NAV files, with the reason if it is refused; ``pos`` counts all lines of its file."""
     lines = nav_lines(ok_payloads(landed, "nav_file").select("payload_id", "fetched_at", "body"))
     parts = F.transform(F.split(F.col("line"), ";"), lambda p: C.strip(p))
-    data = lines.where(~F.col("is_section")).select("*", parts.alias("parts")).where(F.size("parts") >= 6)
-    nav = F.replace(F.col("parts")[4], F.lit(","), F.lit("")).try_cast("double")
-    code = F.col("parts")[0]
+    data = lines.where(~F.col("is_section")).select("*", parts.alias("parts"))
+    nav = F.replace(F.get("parts", 4), F.lit(","), F.lit("")).try_cast("double")
+    code = F.get("parts", 0)
 
     def opt(i):
-        return F.when(F.col("parts")[i] != "", F.col("parts")[i])
+        return F.when(F.get("parts", i) != "", F.get("parts", i))
 
     rows = data.select(
+        F.lit("nav_file").alias("entity"),
+        F.col("line").alias("raw"),
+        (F.size("parts") < 6).alias("short"),
         "payload_id",
         "fetched_at",
         "pos",
         code.alias("scheme_code"),
         opt(1).alias("isin_payout"),
         opt(2).alias("isin_growth"),
-        F.col("parts")[3].alias("scheme_name"),
+        F.get("parts", 3).alias("scheme_name"),
         nav.alias("nav"),
-        F.try_to_date(F.col("parts")[5], NAV_DATE_FORMAT).alias("nav_date"),
+        F.try_to_date(F.get("parts", 5), NAV_DATE_FORMAT).alias("nav_date"),
         "amc_name",
         "category",
-    ).where((F.col("scheme_code") != "") & (F.lower("scheme_code") != "scheme code") & F.col("nav").isNotNull())
-    return rows
+    )
+    reason = first_broken(
+        ("fields", F.col("short")),
+        ("scheme_code", F.lower("scheme_code").isin("", "scheme code")),
+        ("nav", F.col("nav").isNull()),
+        ("nav_date", F.col("nav_date").isNull()),
+    )
+    return rows.withColumn("reason", reason).drop("short")
 
 
 def conform_nav(rows: DataFrame) -> DataFrame:

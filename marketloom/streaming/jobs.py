@@ -1,25 +1,26 @@
 """Structured Streaming jobs over landing folders.
 
 Every stream reads Parquet files as they land, keeps its progress in a
-checkpoint folder, and merges each micro-batch into a ``KeyedTable`` from
-``foreachBatch``, rewriting only the key buckets the batch touches. Rows are never dropped for lateness in the keyed merges:
-each stored row keeps its order key, so a payload that lands late but is
-earlier in input order cannot overwrite a later one, and the final table
-equals a batch load of everything landed.
+checkpoint folder, and appends its rows with Spark's own file sink, which writes each
+batch once whatever happens. Readers take one row per key (``DeliveryTable``), so no
+row is dropped for lateness: a payload that lands late but is earlier in input
+order can't replace a later one, and the table equals a batch load of everything landed.
 """
 
 from __future__ import annotations
 
+import time
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from marketloom.operators.merge import earliest_by, latest_by
-from marketloom.plans import ingest
-from marketloom.sources import landed
-from marketloom.plans import common
-from marketloom.operators.keyed import EpochLog, KeyedTable, day_bucket, month_bucket
-
-ORDER = ingest.ORDER
+from marketloom.operators.deliveries import STORED, DeliveryTable
+from marketloom.operators.loading import Feed
+from marketloom.plans import common, ingest
+from marketloom.session import ship_by_value
 
 
 def _stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
@@ -29,89 +30,66 @@ def _stream(spark: SparkSession, path: str, schema, max_files: int | None = None
     return reader.parquet(path)
 
 
-def _run(query_df: DataFrame, fn, checkpoint: str, available_now: bool = True):
-    w = query_df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 minutes")
-    q = w.start()
-    if available_now:
-        q.awaitTermination()
-    return q
-
-
-def _merge_latest(table: KeyedTable, keys, order, cols):
-    def apply(batch: DataFrame, epoch: int) -> None:
-        rows = batch.select(*keys, *cols, *order)
-
-        def merge(stored, new):
-            both = new if stored is None else stored.unionByName(new)
-            return latest_by(both, keys, order, cols + order)
-
-        table.merge(rows, epoch, merge)
-
-    return apply
+def _run(writer, checkpoint: str) -> None:
+    """Take up everything landed since the checkpoint."""
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
-def _merge_earliest(table: KeyedTable, keys, order, cols):
-    def apply(batch: DataFrame, epoch: int) -> None:
-        rows = batch.select(*keys, *cols, *order)
-
-        def merge(stored, new):
-            both = new if stored is None else stored.unionByName(new)
-            return earliest_by(both, keys, order, cols + order)
+def _append(rows: DataFrame, table: DeliveryTable, checkpoint: str) -> DeliveryTable:
+    stored = rows.select(*table.columns, F.unix_micros(F.current_timestamp()).alias(STORED))
+    _run(stored.writeStream.format("parquet").option("path", table.path), checkpoint)
+    return table
 
-        table.merge(rows, epoch, merge)
 
-    return apply
+def _stream_feed(feed: Feed, spark, landing, table_path, checkpoint, schema, max_files) -> DeliveryTable:
+    return _append(feed.rows(_stream(spark, landing, schema, max_files)), feed.table(table_path), checkpoint)
 
 
 def stream_market_snapshots(spark: SparkSession, landing: str, table_path: str, checkpoint: str, schema, max_files: int | None = None):
     """Stream landed quote payloads into the price snapshot table keyed by (symbol, ts)."""
-    table = KeyedTable(spark, table_path, ["symbol", "ts"], bucket=day_bucket("ts"))
-    cols = [c for c in ingest.QUOTE_COLUMNS if c not in ("symbol", "ts")]
-
-    def apply(batch: DataFrame, epoch: int) -> None:
-        _merge_latest(table, ["symbol", "ts"], ORDER, cols)(landed.quote_snapshots(batch), epoch)
+    return _stream_feed(ingest.QUOTE_FEED, spark, landing, table_path, checkpoint, schema, max_files)
 
-    q = _run(_stream(spark, landing, schema, max_files), apply, checkpoint)
-    return q, table
 
+def stream_filings(spark: SparkSession, landing: str, table_path: str, checkpoint: str, schema, max_files: int | None = None):
+    """Stream landed announcement payloads into the filings table keyed by (symbol, title, filing_date), latest winning."""
+    return _stream_feed(ingest.FILING_FEED, spark, landing, table_path, checkpoint, schema, max_files)
 
-def stream_news_dedup(spark: SparkSession, landing: str, table_path: str, checkpoint: str, schema, max_files: int | None = None):
-    """Stream news listing pages; each link is stored once, the earliest sighting in input order winning."""
-    table = KeyedTable(spark, table_path, ["url_hash"])
-    cols = [c for c in ingest.NEWS_COLUMNS if c != "url_hash"]
-
-    def apply(batch: DataFrame, epoch: int) -> None:
-        _merge_earliest(table, ["url_hash"], ORDER, cols)(ingest.news_rows(batch), epoch)
-
-    q = _run(_stream(spark, landing, schema, max_files), apply, checkpoint)
-    return q, table
 
+def stream_movers(spark: SparkSession, landing: str, table_path: str, checkpoint: str, schema, max_files: int | None = None):
+    """Stream landed gainer and loser payloads into the movers table keyed by (symbol, type, ts), latest winning."""
+    return _stream_feed(ingest.MOVER_FEED, spark, landing, table_path, checkpoint, schema, max_files)
 
-def stream_filings(spark: SparkSession, landing: str, table_path: str, checkpoint: str, schema, max_files: int | None = None):
-    """Stream landed announcement payloads into the filings table keyed by (symbol, title, filing_date), latest winning."""
-    keys = ["symbol", "title", "filing_date"]
-    table = KeyedTable(spark, table_path, keys, bucket=month_bucket("filing_date"))
-    cols = [c for c in ingest.FILING_COLUMNS if c not in keys]
 
-    def apply(batch: DataFrame, epoch: int) -> None:
-        _merge_latest(table, keys, ORDER, cols)(ingest.filing_rows(batch), epoch)
+SIGHTING = "fetched_us long, payload_id string, pos int"
 
-    q = _run(_stream(spark, landing, schema, max_files), apply, checkpoint)
-    return q, table
 
+def first_sightings(_key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The earliest item of a link, if it is earlier than the one known from former batches, which it then replaces."""
+    known = state.getOption
+    best, row = known, None
+    for frame in frames:
+        places = zip(frame["fetched_us"].tolist(), frame["payload_id"].tolist(), frame["pos"].tolist(), strict=True)
+        place, at = min((place, i) for i, place in enumerate(places))
+        if best is None or place < tuple(best):
+            best, row = place, frame.iloc[[at]]
+    if row is not None:
+        state.update(best)
+        yield row.drop(columns="fetched_us")
 
-def stream_movers(spark: SparkSession, landing: str, table_path: str, checkpoint: str, schema, max_files: int | None = None):
-    """Stream landed gainer and loser payloads into the movers table keyed by (symbol, type, ts), latest winning."""
-    keys = ["symbol", "type", "ts"]
-    table = KeyedTable(spark, table_path, keys, bucket=month_bucket("ts"))
-    cols = [c for c in ingest.MOVER_COLUMNS if c not in keys]
 
-    def apply(batch: DataFrame, epoch: int) -> None:
-        _merge_latest(table, keys, ORDER, cols)(landed.mover_rows(batch), epoch)
+def stream_news_dedup(spark: SparkSession, landing: str, table_path: str, checkpoint: str, schema, max_files: int | None = None):
+    """Stream news listing pages; each link is stored once, the earliest sighting in input order winning.
 
-    q = _run(_stream(spark, landing, schema, max_files), apply, checkpoint)
-    return q, table
+    The stream's state remembers every link's earliest sighting for ever. A link is stored again only
+    when an earlier sighting lands late, and the stored one is then passed over.
+    """
+    table = ingest.NEWS_FEED.table(table_path)
+    items = ingest.news_rows(_stream(spark, landing, schema, max_files)).select(*table.columns)
+    located = items.withColumn("fetched_us", F.unix_micros("fetched_at"))
+    first = located.groupBy("url_hash").applyInPandasWithState(
+        first_sightings, items.schema, SIGHTING, "append", GroupStateTimeout.NoTimeout
+    )
+    return _append(first, table, checkpoint)
 
 
 NAV_STREAM_COLUMNS = ["nav", "scheme_name", "amc_name", "category", "loaded_at", "nav_id"]
@@ -119,11 +97,8 @@ NAV_STREAM_COLUMNS = ["nav", "scheme_name", "amc_name", "category", "loaded_at",
 
 def stream_nav_revisions(spark: SparkSession, landing: str, table_path: str, checkpoint: str, schema, max_files: int | None = None):
     """Fold overlapping NAV deliveries into one row per (scheme, date): greatest loaded_at, then nav_id."""
-    keys = ["scheme_code", "nav_date"]
-    table = KeyedTable(spark, table_path, keys, bucket=month_bucket("nav_date"))
-    apply = _merge_latest(table, keys, ["loaded_at", "nav_id"], [c for c in NAV_STREAM_COLUMNS if c not in ("loaded_at", "nav_id")])
-    q = _run(_stream(spark, landing, schema, max_files), apply, checkpoint)
-    return q, table
+    table = DeliveryTable(table_path, ["scheme_code", "nav_date"], ["loaded_at", "nav_id"], NAV_STREAM_COLUMNS)
+    return _append(_stream(spark, landing, schema, max_files), table, checkpoint)
 
 
 LATENESS_MINUTES = 10
@@ -165,8 +140,10 @@ def _partial_bars(ticks: DataFrame) -> DataFrame:
     )
 
 
-def _combine_bars(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("symbol", "minute").agg(
+def _combine_bars(parts: DataFrame, minutes: int = 1) -> DataFrame:
+    """Bars of ``minutes`` from the parts or bars of shorter windows that lie in them."""
+    start = F.window("minute", f"{minutes} minutes")["start"]
+    return parts.groupBy("symbol", start.alias("minute")).agg(
         F.min_by("o", F.col("o.k")).alias("o"),
         F.max_by("c", F.col("c.k")).alias("c"),
         F.max("high").alias("high"),
@@ -176,36 +153,46 @@ def _combine_bars(parts: DataFrame) -> DataFrame:
     )
 
 
+def bar_parts(table_path: str) -> DeliveryTable:
+    """What each batch of the trade stream adds to the one-minute bars; a repeated batch replaces its own parts."""
+    return DeliveryTable(table_path, ["symbol", "minute", "epoch"], ["epoch"], ["o", "c", "high", "low", "volume", "trades"])
+
+
 def stream_intraday_bars(spark: SparkSession, landing: str, table_path: str, checkpoint: str, schema, max_files: int | None = None):
     """Stream ticks (landing in arrival order) into one-minute bars, accepting ticks up to ten minutes late.
 
     A watermark on trade time bounds the deduplication state; it trails the
     exact lateness rule, so it drops only ticks the rule would drop too, and
-    the rule itself runs per micro-batch against the newest trade time seen.
+    the rule itself runs per micro-batch against the newest trade time seen. ``bars_view`` makes
+    bars of any length from the stored parts.
     """
-    table = KeyedTable(spark, table_path, ["symbol", "minute"], bucket=day_bucket("minute"))
-    state = EpochLog(spark, table_path + "_watermark")
+    parts = bar_parts(table_path)
+    newest = DeliveryTable(f"{table_path}_newest", ["epoch"], ["epoch"], ["trade_us"])
     src = _stream(spark, landing, schema, max_files).withWatermark("trade_ts", f"{LATENESS_MINUTES} minutes")
     src = src.dropDuplicatesWithinWatermark(["tick_id"])
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        prior_max = state.before(epoch, "max_tx")
+        own, stored = batch.sparkSession, time.time_ns() // 1000
+        seen = newest.deliveries(own)
+        before = None if seen is None else seen.where(F.col("epoch") < epoch).agg(F.max("trade_us")).first()[0]
         batch = batch.persist()
-        kept = _on_time(batch, prior_max).where(F.col("price").isNotNull())
+        try:
+            kept = _on_time(batch, before).where(F.col("price").isNotNull())
+            parts.append(_partial_bars(kept).withColumn("epoch", F.lit(epoch).cast("long")), stored)
+            top = batch.agg(F.max(F.unix_micros("trade_ts")).alias("trade_us"), F.lit(epoch).cast("long").alias("epoch"))
+            newest.append(top, stored)
+        finally:
+            batch.unpersist()
 
-        def merge(stored, new):
-            return _combine_bars(new if stored is None else stored.unionByName(new))
+    _run(src.writeStream.foreachBatch(apply), checkpoint)
+    return parts
 
-        table.merge(_partial_bars(kept), epoch, merge)
-        new_max = batch.agg(F.max(F.unix_micros("trade_ts")).alias("m")).first()["m"]
-        top = max([x for x in (prior_max, new_max) if x is not None], default=None)
-        state.append(spark.createDataFrame([(epoch, top)], "epoch long, max_tx long"))
-        batch.unpersist()
 
-    q = _run(src, apply, checkpoint)
-    return q, table
+def bars_view(parts: DataFrame, minutes: int = 1) -> DataFrame:
+    """Bars of ``minutes`` from the stored parts, the longer ones built from one-minute bars."""
+    bars = _combine_bars(parts)
+    bars = bars if minutes == 1 else _combine_bars(bars, minutes)
+    return bars.select("symbol", "minute", F.col("o.p").alias("open"), "high", "low", F.col("c.p").alias("close"), "volume", "trades")
 
 
-def bars_view(stored: DataFrame) -> DataFrame:
-    """The stored partial-aggregate bars as final one-minute bars."""
-    return stored.select("symbol", "minute", F.col("o.p").alias("open"), "high", "low", F.col("c.p").alias("close"), "volume", "trades")
+ship_by_value(__import__(__name__, fromlist=["_"]))

@@ -32,8 +32,8 @@ def replay(spark: SparkSession, rows: DataFrame, order: F.Column, job, name: str
         part = rows if low is None else rows.where(place > low)
         part = part if high is None else part.where(place <= high)
         part.write.mode("append").parquet(f"{base}/landing")
-        _query, table = job(spark, f"{base}/landing", f"{base}/table", f"{base}/checkpoint", rows.schema)
-    return table.read()
+        table = job(spark, f"{base}/landing", f"{base}/table", f"{base}/checkpoint", rows.schema)
+    return table.read(spark)
 
 
 def _mixed(key: str) -> F.Column:
@@ -75,3 +75,10 @@ def intraday_bars(spark: SparkSession, root: str) -> DataFrame:
     """One-minute bars, filled by their stream from all trades in the order of their arrival."""
     trades = read(spark, root, "ticks")
     return jobs.bars_view(replay(spark, trades, F.unix_micros("received_at"), jobs.stream_intraday_bars, "intraday_bars"))
+
+
+def longer_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Bars of five and fifteen minutes, built from the one-minute bars of the trade stream."""
+    parts = replay(spark, read(spark, root, "ticks"), F.unix_micros("received_at"), jobs.stream_intraday_bars, "intraday_bars")
+    five, fifteen = (jobs.bars_view(parts, n).withColumn("minutes", F.lit(n)) for n in (5, 15))
+    return five.unionByName(fifteen).select("minutes", F.col("minute").alias("window_start"), "symbol", "open", "high", "low", "close", "volume", "trades")

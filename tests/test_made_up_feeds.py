@@ -46,7 +46,7 @@ def test_an_isin_stays_with_its_first_holder(spark, tmp_path):
     row = lambda symbol: json.dumps([{"scrip_id": symbol, "ISIN_NUMBER": "INE000000001", "scrip_name": symbol}])
     land(spark, root, "master", [row("RIGHT"), row("WRONG"), row("RIGHT")])
     assert [r.symbol for r in ingest.security_master_load(spark, root).collect()] == ["RIGHT"]
-    _accepted, rejected = ingest.security_master_split(read(spark, root, "landed_payloads"))
+    _accepted, rejected = ingest.security_master_split(ingest.master_listings(read(spark, root, "landed_payloads")))
     assert [(r.symbol, r.reason) for r in rejected.collect()] == [("WRONG", "isin_clash")]
 
 
@@ -130,7 +130,7 @@ def test_checkpoints_and_run_log_build_on_the_stored_rows(spark, tmp_path):
     fetches([(2, day(2), 2, 500, None)])
     (row,) = monitoring.checkpoint_merge(spark, root).select(F.day("last_run_at"), F.day("last_success_at")).collect()
     assert tuple(row) == (2, 1)
-    for _ in range(2):  # a repeated run appends nothing
+    for _ in range(2):  # a repeated run changes nothing
         assert sorted((r.run_id, r.status) for r in monitoring.run_log_build(spark, root).collect()) == [(1, "success"), (2, "failed")]
 
 
@@ -138,3 +138,13 @@ def test_a_plan_that_is_days_old_has_its_yearly_rate(spark):
     flows = F.array(*[F.struct(F.lit(float(d)).alias("days"), F.lit(cf).alias("cf")) for d, cf in [(0, -100.0), (5, 110.0)]])
     (row,) = spark.range(1).select(funds._xirr(flows)).collect()
     assert abs(row[0] / (1.1 ** 73 - 1) - 1) < 1e-9
+
+
+def test_a_run_that_was_logged_before_gets_its_later_attempts(spark, tmp_path):
+    root = str(tmp_path)
+    schema = "run_id long, fetched_at timestamp, payload_id long, http_status int, body string"
+    attempt = lambda n, status: (1, dt.datetime(2025, 1, 1, 10, n), n, status, "x")
+    spark.createDataFrame([(1, "nse")], "run_id long, source string").write.parquet(f"{root}/scraper_runs.parquet")
+    for n, status, want in [(1, 200, (1, "success")), (2, 500, (2, "partial"))]:
+        spark.createDataFrame([attempt(n, status)], schema).write.mode("append").parquet(f"{root}/landed_payloads.parquet")
+        assert [(r.fetches, r.status) for r in monitoring.run_log_build(spark, root).collect()] == [want]

@@ -98,48 +98,21 @@ def test_json_round_trip_keeps_malformed_text(spark):
     assert kept[1] == "not json"
 
 
-def test_keyed_table_applies_each_epoch_once(spark):
-    from marketloom.operators.keyed import KeyedTable
+def test_deliveries_give_one_current_row_per_key(spark, tmp_path):
+    from marketloom.operators.deliveries import DeliveryTable
 
-    path = os.path.join(tempfile.mkdtemp(prefix="keyed-"), "totals")
-    table = KeyedTable(spark, path, ["k"], buckets=4)
+    def rows(*values):
+        return spark.createDataFrame(values, "k string, at int, v string")
 
-    def add(stored, new):
-        both = new if stored is None else stored.unionByName(new)
-        return both.groupBy("k").agg(F.sum("n").alias("n"))
-
-    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long")
-    second = spark.createDataFrame([("a", 10), ("c", 5)], "k string, n long")
-    table.merge(first, 0, add)
-    table.merge(second, 1, add)
-    # A replayed epoch finds its buckets already written and changes nothing.
-    table.merge(second, 1, add)
-    assert sorted(table.read().collect()) == [("a", 11), ("b", 2), ("c", 5)]
-
-
-def test_keyed_table_restores_partitions_lost_while_they_were_replaced(spark, monkeypatch):
-    from marketloom.operators.keyed import KeyedTable
-
-    path = os.path.join(tempfile.mkdtemp(prefix="keyed-"), "totals")
-    table = KeyedTable(spark, path, ["k"], bucket=F.lit(0))
-
-    def add(stored, new):
-        both = new if stored is None else stored.unionByName(new)
-        return both.groupBy("k").agg(F.sum("n").alias("n"))
-
-    table.merge(spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long"), 0, add)
-    second = spark.createDataFrame([("a", 10)], "k string, n long")
-    with monkeypatch.context() as patch:
-
-        def lose(merged):
-            shutil.rmtree(f"{path}/bucket=0")
-            raise RuntimeError("the job dies after the old partition is gone")
-
-        patch.setattr(table, "_replace", lose)
-        with pytest.raises(RuntimeError):
-            table.merge(second, 1, add)
-    table.merge(second, 1, add)
-    assert sorted(table.read().collect()) == [("a", 11), ("b", 2)]
+    latest = DeliveryTable(str(tmp_path / "latest"), ["k"], ["at"], ["v"])
+    first = DeliveryTable(str(tmp_path / "first"), ["k"], ["at"], ["v"], first_wins=True)
+    assert latest.deliveries(spark) is None
+    for table in (latest, first):
+        table.append(rows(("a", 2, "x"), ("a", 3, "y"), (None, 1, "n")), 10)
+        table.append(rows(("a", 1, "late"), ("b", 1, None), (None, 1, "parsed anew")), 20)
+    current = lambda table: {(r.k, r.at, r.v) for r in table.read(spark).collect()}
+    assert current(latest) == {("a", 3, "y"), ("b", 1, None), (None, 1, "parsed anew")}
+    assert current(first) == {("a", 1, "late"), ("b", 1, None), (None, 1, "parsed anew")}
 
 
 def test_enforce_contract_lists_broken_rules_in_order(spark):
@@ -193,19 +166,14 @@ def test_stitch_symbol_history_follows_rename_chains(spark):
     ]
 
 
-def test_date_buckets_leave_other_months_untouched(spark):
-    from marketloom.operators.keyed import KeyedTable, month_bucket
-
-    path = os.path.join(tempfile.mkdtemp(prefix="keyed-"), "navs")
-    table = KeyedTable(spark, path, ["scheme_code", "nav_date"], bucket=month_bucket("nav_date"))
-
-    def latest(stored, new):
-        both = new if stored is None else stored.unionByName(new)
-        return both.groupBy("scheme_code", "nav_date").agg(F.max("nav").alias("nav"))
+def test_a_reused_symbol_belongs_to_one_series_at_a_time(spark):
+    from marketloom.operators.aliases import stitch_symbol_history
 
-    schema = "scheme_code string, nav_date date, nav double"
-    table.merge(spark.createDataFrame([("100001", dt.date(2025, 1, 31), 10.0)], schema), 0, latest)
-    table.merge(spark.createDataFrame([("100001", dt.date(2025, 2, 28), 11.0)], schema), 1, latest)
-    stored = {(r.bucket, r._epoch) for r in spark.read.parquet(path).collect()}
-    # January's partition was written by the first batch only.
-    assert stored == {(202501, 0), (202502, 1)}
+    d = dt.date
+    aliases = [("A", "B", d(2018, 1, 1), None), ("A", "C", d(2020, 1, 1), None), ("B", "D", d(2021, 1, 1), None)]
+    aliases = spark.createDataFrame(aliases, "old_symbol string, new_symbol string, effective_date date, ratio double")
+    bars = [("A", d(2017, 5, 1)), ("A", d(2019, 5, 1)), ("A", d(2022, 5, 1)), ("B", d(2019, 5, 1)), ("C", d(2020, 5, 1))]
+    found = stitch_symbol_history(spark.createDataFrame(bars, "symbol string, trade_date date"), aliases)
+    assert {(r.symbol, r.trade_date.year, r.source_symbol) for r in found.collect()} == {
+        ("D", 2017, "A"), ("C", 2019, "A"), ("A", 2022, "A"), ("D", 2019, "B"), ("C", 2020, "C")
+    }
