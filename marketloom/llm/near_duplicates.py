@@ -40,7 +40,7 @@ SHINGLE = 5
 # Shingles whose frequency the common order knows; the others count as rare. Any number gives the same links.
 KNOWN_FREQUENT = 1 << 17
 # Shingles that a task gathers before it counts them.
-COUNTED_AT_ONCE = 1 << 22
+COUNTED_AT_ONCE = 1 << 21
 # Members of an inverted list that are paired one by one; longer lists meet as groups.
 PAIRED_LIST = 32
 # Documents of a group that one task compares; a larger group is split, and every two parts meet.

@@ -7,6 +7,7 @@ cross texts.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 # Bytes of text that one vectorised step handles; a longer text makes a step of its own.
-STEP_BYTES = 1 << 20
+STEP_BYTES = 1 << 18
 # Rows that reach Python at once. Each batch is held on both sides, so rows of text need smaller ones than numbers.
 BATCH_ROWS = 2_000
 
@@ -34,6 +35,14 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(name, BATCH_ROWS)
 
 
+def give_back() -> None:
+    """Return freed memory to the system. Workers outlive their tasks and would keep it from those that run beside them."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def powers(n: int, base: np.uint64 = _BASE) -> np.ndarray:
     """The first ``n`` powers of ``base`` modulo 2**64; a worker remembers them up to the size of a step."""
     known = _tables.get(int(base))
@@ -55,7 +64,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def steps(batch: pa.RecordBatch, column: str, size: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of ``batch`` whose texts hold about ``size`` bytes each."""
+    """Slices of ``batch`` whose texts hold about ``size`` bytes each; what they took is given back after the last one."""
     if not batch.num_rows:
         return
     _data, offsets = column_bytes(batch.column(column))
@@ -64,6 +73,7 @@ def steps(batch: pa.RecordBatch, column: str, size: int = STEP_BYTES) -> Iterato
     for begin, end in zip(cuts, cuts[1:], strict=False):
         if end > begin:
             yield batch.slice(begin, end - begin)
+    give_back()
 
 
 def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
