@@ -110,3 +110,18 @@ def test_movers_stream_equals_batch(spark, data_dir, dataset):
     got = replay.movers(spark, root).toPandas()
     want = ingest.movers_load(spark, root).toPandas()
     same_rows(got, want)
+
+
+def test_longer_bars_are_built_from_the_minutes(spark, data_dir):
+    root = root_of(data_dir, "sf0.01")
+    got = replay.longer_bars(spark, root).toPandas()
+    ticks = read(spark, root, "ticks").select("tick_id", "symbol", "trade_ts", "price", "quantity", "received_at").toPandas()
+    minutes = intraday_bars_sequential(ticks).sort_values(["symbol", "minute"])
+    for n in (5, 15):
+        bars = minutes.assign(window_start=minutes.minute.dt.floor(f"{n}min")).groupby(["symbol", "window_start"]).agg(
+            open=("open", "first"), high=("high", "max"), low=("low", "min"), close=("close", "last"), volume=("volume", "sum"), trades=("trades", "sum")
+        ).reset_index()
+        m = got[got.minutes == n].merge(bars, on=["symbol", "window_start"], how="outer", suffixes=("_g", "_w"), indicator=True)
+        assert len(m) and (m["_merge"] == "both").all()
+        for col in ["open", "high", "low", "close", "volume", "trades"]:
+            assert (m[f"{col}_g"].astype(float) == m[f"{col}_w"].astype(float)).all(), col
