@@ -357,3 +357,57 @@ def quote_board(spark: SparkSession, root: str, as_of: str = "2025-12-31", band_
         "high_52w",
         "low_52w",
     )
+
+
+def trade_spreads(spark: SparkSession, root: str) -> DataFrame:
+    """The effective spread per stock and day, estimated from the bounce of successive trade prices.
+
+    Buys and sells alternate between the two sides of the spread, so successive
+    returns move against each other, by the more the wider the spread is.
+    Trades are put in order within one minute each, so a busy stock's day isn't
+    sorted in one task; a minute's first two trades get the prices before them
+    from the minutes before.
+    """
+    ticks = catalog(spark, root).ticks.where((F.col("price") > 0) & common.in_market_hours("trade_ts"))
+    trades = ticks.select("tick_id", "symbol", "exchange", "trade_ts", "price").distinct()
+    day = ["symbol", "exchange", "trade_date"]
+    trades = trades.withColumn("trade_date", common.ist_date("trade_ts")).withColumn("minute", F.date_trunc("minute", "trade_ts"))
+    order = Window.partitionBy(*day, "minute").orderBy("trade_ts", "tick_id")
+    trades = trades.select(
+        *day,
+        "minute",
+        "price",
+        F.lag("price").over(order).alias("p1"),
+        F.lag("price", 2).over(order).alias("p2"),
+        F.row_number().over(order).alias("place"),
+        F.lead("price").over(order).isNull().alias("is_last"),
+    )
+
+    def pair(now: F.Column, before: F.Column, earlier: F.Column) -> list[F.Column]:
+        whole = earlier.isNotNull()
+        return [F.when(whole, F.ln(now / before)).alias("r"), F.when(whole, F.ln(before / earlier)).alias("r_before")]
+
+    inside = trades.select(*day, F.lit(1).alias("trades"), *pair(F.col("price"), F.col("p1"), F.col("p2")))
+
+    def only(condition: F.Column, price: str) -> F.Column:
+        return F.max(F.when(condition, F.col(price)))
+
+    minutes = trades.groupBy(*day, "minute").agg(
+        only(F.col("place") == 1, "price").alias("first"),
+        only(F.col("place") == 2, "price").alias("second"),
+        only(F.col("is_last"), "price").alias("last"),
+        only(F.col("is_last"), "p1").alias("last_but_one"),
+    )
+    # A stock has at most 376 minutes a day.
+    earlier = Window.partitionBy(*day).orderBy("minute")
+    minutes = minutes.withColumn("p1", F.lag("last").over(earlier))
+    minutes = minutes.withColumn("p2", F.coalesce(F.lag("last_but_one").over(earlier), F.lag("last", 2).over(earlier)))
+    starts = minutes.select(*day, F.lit(0).alias("trades"), *pair(F.col("first"), F.col("p1"), F.col("p2")))
+    seconds = minutes.where("second is not null").select(
+        *day, F.lit(0).alias("trades"), *pair(F.col("second"), F.col("first"), F.col("p1"))
+    )
+    days = inside.unionByName(starts).unionByName(seconds).groupBy(*day).agg(
+        F.sum("trades").alias("trades"), F.count("r").alias("pairs"), F.covar_pop("r", "r_before").alias("covariance")
+    )
+    bounce = F.when(F.col("covariance") < 0, 2 * F.sqrt(-F.col("covariance")) * 10000)
+    return days.select(*day, "trades", "pairs", bounce.alias("effective_bps"))

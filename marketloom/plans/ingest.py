@@ -14,6 +14,7 @@ from marketloom.functions import classify
 from marketloom.functions import cleaning as C
 from marketloom.operators.loading import Feed, load_new
 from marketloom.operators.merge import earliest_by, latest_by, write_table
+from marketloom.plans import common
 from marketloom.session import stored_table_path, work_path
 from marketloom.sources import html_pages, landed
 from marketloom.sources.nav_file import conform_nav, nav_file_scan
@@ -190,6 +191,17 @@ def _filing_time(txt) -> F.Column:
     return F.to_utc_timestamp(local, landed.IST)
 
 
+def _filed_at() -> F.Column:
+    return F.coalesce(_filing_time(landed.first_field("item", "NEWS_DT", "DT_TM")), F.col("fetched_at"))
+
+
+def board_meetings(landed_df: DataFrame) -> DataFrame:
+    """The scrip code and IST date of every announced board meeting outcome."""
+    recs = landed.filing_records(landed_df).where(F.lower("category_text").contains("board meeting outcome"))
+    scrip = C.strip(landed.first_field("item", "SCRIP_CD", "scrip_id"))
+    return recs.select(scrip.alias("bse_code"), common.ist_date(_filed_at()).alias("meeting_date")).distinct()
+
+
 def filing_rows(landed_df: DataFrame) -> DataFrame:
     """Conformed announcement rows of every filings payload, in input order, before the keyed merge."""
     recs = landed.filing_records(landed_df)
@@ -203,7 +215,7 @@ def filing_rows(landed_df: DataFrame) -> DataFrame:
         *ORDER,
         C.strip(landed.first_field("item", "SCRIP_CD", "scrip_id")).alias("symbol"),
         F.when(title.isNull() | (title == ""), F.lit("(no headline)")).otherwise(title).alias("title"),
-        F.coalesce(_filing_time(landed.first_field("item", "NEWS_DT", "DT_TM")), F.col("fetched_at")).alias("filing_date"),
+        _filed_at().alias("filing_date"),
         classify.filing_type("category_text").alias("filing_type"),
         link.alias("document_url"),
         F.lit("BSE").alias("exchange"),

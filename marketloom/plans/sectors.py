@@ -15,27 +15,33 @@ from marketloom.tables import catalog
 YEAR_ROWS = 252
 
 
-def _listings(cat) -> DataFrame:
+def nse_listings(cat) -> DataFrame:
     """The NSE master row of each symbol, the lowest id winning, with the canonical sector."""
     columns = ["symbol", "security_id", "sector", "market_cap_cr", "free_float_pct", "shares_outstanding"]
     nse = cat.securities.where(F.col("exchange") == "NSE").select(*columns)
     return earliest_by(nse, ["symbol"], ["security_id"]).withColumn("sector", C.sector("sector"))
 
 
-def sector_performance(spark: SparkSession, root: str) -> DataFrame:
-    """Daily return of each sector, weighted by free-float capitalisation, and its compound over 5 to 252 rows.
-
-    Returns come from adjusted closes, so splits and bonuses are no losses.
-    """
+def daily_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Each NSE stock's return ``r`` against its bar before, from adjusted closes, so splits and bonuses are no losses."""
     w = Window.partitionBy("symbol").orderBy("trade_date")
     adjusted = adjusted_prices(spark, root).select("symbol", "trade_date", "adj_close")
-    moves = adjusted.withColumn("r", F.try_divide("adj_close", F.lag("adj_close").over(w)) - 1).where("r is not null")
+    return adjusted.withColumn("r", F.try_divide("adj_close", F.lag("adj_close").over(w)) - 1).where("r is not null")
+
+
+def sector_days(moves: DataFrame, cat) -> DataFrame:
+    """Each sector's return on every trading day in percent, weighted by free-float capitalisation."""
     weight = F.col("market_cap_cr") * F.col("free_float_pct")
-    weights = _listings(catalog(spark, root)).select("symbol", "sector", weight.alias("weight"))
+    weights = nse_listings(cat).select("symbol", "sector", weight.alias("weight"))
     joined = moves.join(weights.where("sector is not null and weight > 0"), "symbol")
-    daily = joined.groupBy("sector", "trade_date").agg(
+    return joined.groupBy("sector", "trade_date").agg(
         F.count("*").alias("stocks"), (F.sum(F.col("r") * F.col("weight")) / F.sum("weight") * 100).alias("ret_1d")
     )
+
+
+def sector_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Daily return of each sector, weighted by free-float capitalisation, and its compound over 5 to 252 rows."""
+    daily = sector_days(daily_moves(spark, root), catalog(spark, root))
     # One row per sector and trading day is left here.
     days = Window.partitionBy("sector").orderBy("trade_date")
 
@@ -63,7 +69,7 @@ def delivery_trend(spark: SparkSession, root: str, bars: int = 20) -> DataFrame:
         F.count("*").over(frame).alias("n"),
     )
     pct = F.when(F.col("n") == bars, F.try_divide("delivered", "traded") * 100)
-    own = own.withColumn("delivery_pct_20", pct).join(_listings(cat).select("symbol", "sector"), "symbol", "left")
+    own = own.withColumn("delivery_pct_20", pct).join(nse_listings(cat).select("symbol", "sector"), "symbol", "left")
     pooled = own.where("delivery_pct_20 is not null and sector is not null").groupBy("sector", "trade_date").agg(
         (F.try_divide(F.sum("delivered"), F.sum("traded")) * 100).alias("sector_pct_20")
     )
@@ -101,7 +107,7 @@ def factor_scores(spark: SparkSession, root: str) -> DataFrame:
     )
     figures = ["ttm_eps", "ttm_pat_cr", "ttm_revenue_cr"]
     last = asof_backward(last, published_trailing(cat), ["symbol"], "trade_date", "result_date", figures, inclusive=True)
-    last = last.join(_listings(cat).select("symbol", "sector"), "symbol", "left").select(
+    last = last.join(nse_listings(cat).select("symbol", "sector"), "symbol", "left").select(
         "symbol",
         "trade_date",
         "sector",
@@ -165,7 +171,7 @@ def stock_fund_holders(spark: SparkSession, root: str) -> DataFrame:
     )
     left = F.col("after").isNotNull() & ~F.col("stays")
     rows = held.select("symbol", "scheme_code", F.explode(F.when(left, F.array(present, gone)).otherwise(F.array(present))).alias("row"))
-    rows = rows.select("symbol", "scheme_code", "row.*").join(_listings(cat).select("symbol", "shares_outstanding"), "symbol", "left")
+    rows = rows.select("symbol", "scheme_code", "row.*").join(nse_listings(cat).select("symbol", "shares_outstanding"), "symbol", "left")
     return rows.select(
         "symbol",
         "as_of_month",

@@ -13,16 +13,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Quotes are doubled, and outer spaces and line breaks of a text are kept.
+EXACT_TEXT = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "nullValue": "",
+}
+# A text may hold line breaks, so a file is read in one piece; this bounds its size.
+FILE_ROWS = 1_000_000
 
 
 def write_csv_snapshot(df: DataFrame, path: str) -> None:
     """Write a table snapshot as CSV with a header; nulls become empty fields."""
     (
         df.write.mode("overwrite")
-        .option("header", True)
+        .options(**EXACT_TEXT)
         .option("timestampFormat", TIMESTAMP_FORMAT)
-        .option("nullValue", "")
         .option("emptyValue", "")
+        .option("maxRecordsPerFile", FILE_ROWS)
         .csv(path)
     )
 
@@ -30,7 +41,7 @@ def write_csv_snapshot(df: DataFrame, path: str) -> None:
 def read_csv_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV snapshot with a known schema; empty fields are null, both UTC offset spellings parse."""
     as_text = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
-    raw = spark.read.option("header", True).option("nullValue", "").schema(as_text).csv(path)
+    raw = spark.read.options(**EXACT_TEXT).option("multiLine", True).schema(as_text).csv(path)
     cols = []
     for f in schema.fields:
         c = F.col(f.name)

@@ -14,6 +14,7 @@ from marketloom.plans import (
     indicators,
     ingest,
     monitoring,
+    portfolios,
     quality,
     reference,
     research,
@@ -22,7 +23,7 @@ from marketloom.plans import (
 from marketloom.plans.reference_sql import all_sql
 from tests.frames import diff, duck
 
-MODULES = [ingest, bars, monitoring, reference, funds, fundamentals, derivatives, indicators, quality, research, sectors]
+MODULES = [ingest, bars, monitoring, reference, funds, fundamentals, derivatives, indicators, quality, research, sectors, portfolios]
 
 
 def job(name):
