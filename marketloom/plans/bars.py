@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from marketloom.operators.deliveries import DeliveryTable
 from marketloom.operators.merge import latest_by
+from marketloom.operators.sliding import sliding_range
 from marketloom.plans import common
 from marketloom.session import stored_table_path
 from marketloom.tables import catalog
 
 
+YEAR_ROWS = 252
 # The trade columns bar and value jobs read.
 TRADE_COLUMNS = ["tick_id", "symbol", "trade_ts", "price", "quantity"]
 
@@ -308,13 +310,12 @@ def reconcile_exchanges(spark: SparkSession, root: str, tolerance_pct: float = 0
 def market_breadth(spark: SparkSession, root: str) -> DataFrame:
     """Daily advances, declines, unchanged, their ratio and new 52-week highs over NSE stocks."""
     bars = common.nse_bars(catalog(spark, root), "EQ").select("symbol", "trade_date", "close", "prev_close", "high")
-    w = Window.partitionBy("symbol").orderBy("trade_date").rowsBetween(-251, 0)
-    bars = bars.withColumn("_hi", F.max("high").over(w))
+    bars = sliding_range(bars, "symbol", "trade_date", YEAR_ROWS, "high", "high")
     g = bars.groupBy("trade_date").agg(
         F.count_if(F.col("close") > F.col("prev_close")).alias("advances"),
         F.count_if(F.col("close") < F.col("prev_close")).alias("declines"),
         F.count_if(F.col("close") == F.col("prev_close")).alias("unchanged"),
-        F.count_if(F.col("high") >= F.col("_hi")).alias("at_52w_high"),
+        F.count_if(F.col("high") >= F.col("top")).alias("at_52w_high"),
     )
     return g.select(
         "trade_date", "advances", "declines", "unchanged",
@@ -323,6 +324,30 @@ def market_breadth(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def market_extremes(spark: SparkSession, root: str, band_pct: float = 20.0, days: int = 10) -> DataFrame:
+    """NSE stocks at their 52-week high or low and at their circuit limits, per day, with the high-low index.
+
+    A stock counts once it has a whole year of bars. The limits lie
+    ``band_pct`` above and below the previous close. The index is the mean
+    share of highs among highs and lows over ``days`` days, in percent.
+    """
+    bars = common.nse_bars(catalog(spark, root), "EQ").select("symbol", "trade_date", "close", "prev_close", "high", "low")
+    bars = sliding_range(bars, "symbol", "trade_date", YEAR_ROWS, "high", "low")
+    nth = F.row_number().over(Window.partitionBy("symbol").orderBy("trade_date"))
+    bars = bars.withColumn("known", nth >= YEAR_ROWS)
+    move = F.when(F.col("prev_close") > 0, F.col("close") / F.col("prev_close") - 1) * 100
+    daily = bars.groupBy("trade_date").agg(
+        F.count_if(F.col("known") & (F.col("high") >= F.col("top"))).alias("highs"),
+        F.count_if(F.col("known") & (F.col("low") <= F.col("bottom"))).alias("lows"),
+        F.count_if(move >= band_pct).alias("upper_circuit"),
+        F.count_if(move <= -band_pct).alias("lower_circuit"),
+    )
+    # One row per trading day is left here.
+    recent = Window.orderBy("trade_date").rowsBetween(-(days - 1), 0)
+    share = F.try_divide(F.col("highs") * 100, F.col("highs") + F.col("lows"))
+    return daily.withColumn("high_low_index", F.avg(share).over(recent))
+
+
 def quote_board(spark: SparkSession, root: str, as_of: str = "2025-12-31", band_pct: float = 20.0) -> DataFrame:
     """Latest quote per stock and index with change against the last daily close, circuit limits and 52-week range.
 

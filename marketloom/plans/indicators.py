@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketloom.operators.sliding import sliding_drawdown
 from marketloom.plans import common
 from marketloom.session import ship_by_value
 from marketloom.tables import catalog
@@ -255,12 +256,7 @@ def rolling_beta(spark: SparkSession, root: str, n: int = YEAR_ROWS) -> DataFram
 
 
 def volatility_history(spark: SparkSession, root: str) -> DataFrame:
-    """Annualised rolling volatility (30, 90, 252 returns), downside deviation and one-year maximum drawdown.
-
-    The drawdown needs the running peak inside each 252-bar frame, so the
-    frame's closes are folded with ``aggregate``; the work per bar is bounded
-    by the frame length.
-    """
+    """Annualised rolling volatility (30, 90, 252 returns), downside deviation and one-year maximum drawdown."""
     b = _bars(spark, root).select("symbol", "trade_date", "close")
     b = _returns(b)
     ann = math.sqrt(YEAR_ROWS)
@@ -268,19 +264,8 @@ def volatility_history(spark: SparkSession, root: str) -> DataFrame:
         b = b.withColumn(f"vol_{n}", _framed("r", F.stddev_samp, n, full_col="r") * ann)
     down = F.pow(F.least(F.col("r"), F.lit(0.0)), 2)
     b = b.withColumn("downside_252", F.sqrt(_framed(down, F.avg, 252, full_col="r")) * ann)
-    frame = _w().rowsBetween(-(YEAR_ROWS - 1), 0)
-    closes = F.collect_list("close").over(frame)
-    fold = F.aggregate(
-        closes,
-        F.struct(F.lit(None).cast("double").alias("peak"), F.lit(0.0).alias("mdd")),
-        lambda acc, c: F.struct(
-            F.greatest(acc["peak"], c).alias("peak"),
-            F.least(acc["mdd"], F.try_divide(c, F.greatest(acc["peak"], c)) - 1).alias("mdd"),
-        ),
-        lambda acc: acc["mdd"],
-    )
-    b = b.withColumn("mdd_252", F.when(F.count(F.lit(1)).over(frame) == YEAR_ROWS, fold))
-    return b.select("symbol", "trade_date", F.col("r").alias("ret"), "vol_30", "vol_90", "vol_252", "downside_252", "mdd_252")
+    b = sliding_drawdown(b, "symbol", "trade_date", YEAR_ROWS, "close")
+    return b.select("symbol", "trade_date", F.col("r").alias("ret"), "vol_30", "vol_90", "vol_252", "downside_252", F.col("drawdown").alias("mdd_252"))
 
 
 def support_resistance(spark: SparkSession, root: str, swing: int = 20) -> DataFrame:

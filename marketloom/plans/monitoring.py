@@ -45,6 +45,27 @@ def run_duration_p95(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def run_duration_windows(spark: SparkSession, root: str, minutes: int = 5) -> DataFrame:
+    """95th-percentile run duration per source over the last ``minutes`` minutes, at every minute with a run in reach.
+
+    Each minute's durations go into one small quantile sketch, and a window
+    merges the sketches of its minutes, so a run is read once, however much the
+    windows overlap. The result's rank is within about two percent of the exact
+    one, and small windows are exact.
+    """
+    runs = catalog(spark, root).scraper_runs.where("ended_at is not null")
+    sketches = runs.groupBy("source", F.date_trunc("minute", "ended_at").alias("minute")).agg(
+        F.expr("kll_sketch_agg_double(CAST(unix_micros(ended_at) - unix_micros(started_at) AS DOUBLE) / 1000)").alias("sketch"),
+        F.count("*").alias("runs"),
+    )
+    ends = F.transform(F.sequence(F.lit(1), F.lit(minutes)), lambda m: F.col("minute") + F.make_dt_interval(mins=m))
+    windows = sketches.withColumn("window_end", F.explode(ends)).groupBy("source", "window_end").agg(
+        F.expr("kll_merge_agg_double(sketch)").alias("sketch"), F.sum("runs").alias("runs")
+    )
+    p95 = F.expr("kll_sketch_get_quantile_double(sketch, 0.95D)")
+    return windows.select("source", "window_end", p95.alias("p95_ms"), "runs")
+
+
 def failure_streaks(spark: SparkSession, root: str, threshold: int = 3) -> DataFrame:
     """Maximal runs of consecutive failed fetches per source, flagged at ``threshold``.
 
