@@ -48,10 +48,27 @@ def holder_changes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Statement rows used for the ratios, by section.
+# Statement rows used for the ratios, by section. Many pages lack some of them.
 STATEMENT_ROWS = {
-    "profit-loss": {"Sales": "revenue", "Revenue": "revenue", "Net Profit": "net_profit", "Net profit": "net_profit"},
-    "balance-sheet": {"Equity Capital": "equity_capital", "Reserves": "reserves", "Borrowings": "borrowings", "Total Assets": "total_assets"},
+    "profit-loss": {
+        "Sales": "revenue",
+        "Revenue": "revenue",
+        "Operating Profit": "operating_profit",
+        "Interest": "interest",
+        "Depreciation": "depreciation",
+        "Profit before tax": "profit_before_tax",
+        "Tax %": "tax_rate_pct",
+        "Net Profit": "net_profit",
+        "Net profit": "net_profit",
+    },
+    "balance-sheet": {
+        "Equity Capital": "equity_capital",
+        "Reserves": "reserves",
+        "Borrowings": "borrowings",
+        "Other Liabilities": "other_liabilities",
+        "Other Assets": "other_assets",
+        "Total Assets": "total_assets",
+    },
     "cash-flow": {
         "Cash from Operating Activity": "cfo",
         "Cash from Investing Activity": "cfi",
@@ -60,32 +77,48 @@ STATEMENT_ROWS = {
 }
 
 
+def _wide(rows: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
+    """One row per key with a column for each of ``names``, from the newest page that shows it."""
+    newest = latest_by(rows, [*keys, "item"], PAGE_ORDER, ["value"])
+    return newest.groupBy(*keys).agg(*[F.max(F.when(F.col("item") == name, F.col("value"))).alias(name) for name in names])
+
+
 def financial_ratios(spark: SparkSession, root: str) -> DataFrame:
-    """Annual working-capital, cash-flow, profitability, solvency and efficiency ratios per company.
+    """Annual working-capital, cash-flow, profitability, solvency, efficiency and valuation ratios per company.
 
     Statement figures are those of the newest page that shows them, as printed
     there (profit and loss, balance sheet and cash flow tables); the trailing
     standalone EPS of the same fiscal year end comes from the results table.
+    Amounts are in crores, so an amount over the number of shares in crores is
+    in rupees. Working capital is other assets less other liabilities. A page
+    shows one price, today's, so only the newest year has a valuation. A ratio
+    is null if the pages lack one of its figures.
     """
     cat = catalog(spark, root)
-    cells = html_pages.company_page_cells(cat.landed_payloads).where(F.col("kind") == "cell")
+    cells = html_pages.company_page_cells(cat.landed_payloads)
     mapping = [(sec, label, name) for sec, rows in STATEMENT_ROWS.items() for label, name in rows.items()]
     m = spark.createDataFrame(mapping, "section string, label string, item string")
     # The label map is a fixed list of statement rows.
-    c = cells.join(F.broadcast(m), ["section", "label"]).select(
+    c = cells.where("kind = 'cell'").join(F.broadcast(m), ["section", "label"]).select(
         "symbol", "item", F.last_day(classify.period_end("header")).alias("period_end_date"),
-        C.currency("text").alias("value"), *PAGE_ORDER,
+        C.panel_number("text").alias("value"), *PAGE_ORDER,
     ).where(F.col("period_end_date").isNotNull())
-    c = latest_by(c, ["symbol", "period_end_date", "item"], PAGE_ORDER, ["value"])
-    items = sorted({n for rows in STATEMENT_ROWS.values() for n in rows.values()})
-    wide = c.groupBy("symbol", "period_end_date").agg(*[F.max(F.when(F.col("item") == i, F.col("value"))).alias(i) for i in items])
+    wide = _wide(c, ["symbol", "period_end_date"], sorted({n for rows in STATEMENT_ROWS.values() for n in rows.values()}))
+    panel = cells.where("kind = 'ratio' and label in ('current_price', 'face_value')").select(
+        "symbol", F.col("label").alias("item"), C.panel_number("text").alias("value"), *PAGE_ORDER
+    )
+    wide = wide.join(_wide(panel, ["symbol"], ["current_price", "face_value"]), "symbol", "left")
     ttm = trailing_twelve_months(common.latest_results(cat).where(~F.col("consolidated"))).select("symbol", "period_end_date", "ttm_eps")
     wide = wide.join(ttm, ["symbol", "period_end_date"], "left")
-    equity = F.col("equity_capital") + F.col("reserves")
 
     def ratio(a, b):
         return F.try_divide(a, F.when(b != 0, b))
 
+    equity = F.col("equity_capital") + F.col("reserves")
+    shares = ratio(F.col("equity_capital"), F.col("face_value"))
+    working_capital = F.col("other_assets") - F.col("other_liabilities")
+    newest = F.col("period_end_date") == F.max("period_end_date").over(Window.partitionBy("symbol"))
+    market_cap = F.when(newest, F.col("current_price") * shares)
     return wide.select(
         "symbol", "period_end_date", "revenue", "net_profit", equity.alias("net_worth"), "borrowings", "total_assets",
         "cfo", (F.col("cfo") + F.col("cfi")).alias("free_cash_flow"),
@@ -95,6 +128,16 @@ def financial_ratios(spark: SparkSession, root: str) -> DataFrame:
         ratio(F.col("revenue"), F.col("total_assets")).alias("asset_turnover"),
         ratio(F.col("cfo"), F.col("net_profit")).alias("cash_conversion"),
         "ttm_eps",
+        working_capital.alias("working_capital"),
+        (ratio(working_capital, F.col("revenue")) * 365).alias("working_capital_days"),
+        "tax_rate_pct",
+        ratio(F.col("profit_before_tax") + F.col("interest"), F.col("interest")).alias("interest_cover"),
+        ratio(F.col("net_profit") + F.col("depreciation"), shares).alias("cash_eps"),
+        market_cap.alias("market_cap"),
+        ratio(market_cap, F.col("net_profit")).alias("price_earnings"),
+        ratio(market_cap, equity).alias("price_book"),
+        ratio(market_cap, F.col("revenue")).alias("price_sales"),
+        ratio(market_cap + F.col("borrowings"), F.col("operating_profit")).alias("ev_ebitda"),
     )
 
 

@@ -23,6 +23,19 @@ from marketloom.sources.landed import ok_payloads
 
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
+# Elements whose end tag a page may omit: which open elements a new one ends, and where the search for them stops.
+_ROW = {"td", "th", "tr"}
+_GROUP = _ROW | {"thead", "tbody", "tfoot"}
+IMPLIED_ENDS = {
+    "li": ({"li"}, {"ul", "ol"}),
+    "td": ({"td", "th"}, {"table"}),
+    "th": ({"td", "th"}, {"table"}),
+    "tr": (_ROW, {"table"}),
+    "thead": (_GROUP, {"table"}),
+    "tbody": (_GROUP, {"table"}),
+    "tfoot": (_GROUP, {"table"}),
+}
+
 
 class Node:
     __slots__ = ("tag", "attrs", "children", "parent")
@@ -71,7 +84,16 @@ class _TreeBuilder(HTMLParser):
         self.root = Node("#root", {}, None)
         self.cur = self.root
 
+    def _end_implied(self, tag):
+        ended, scope = IMPLIED_ENDS.get(tag, ((), ()))
+        node = self.cur
+        while ended and node.parent is not None and node.tag not in scope:
+            if node.tag in ended:
+                self.cur = node.parent
+            node = node.parent
+
     def handle_starttag(self, tag, attrs):
+        self._end_implied(tag)
         node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.cur)
         self.cur.children.append(node)
         if tag not in VOID_TAGS:

@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from marketloom.plans import bars, funds, indicators, ingest, monitoring, reference
-from marketloom.sources import landed
+from marketloom.plans import bars, funds, indicators, ingest, monitoring, reference, research, storage
+from marketloom.sources import html_pages, landed
 from marketloom.tables import read
 
 LANDED = "payload_id string, run_id long, source string, entity string, url string, fetched_at timestamp, http_status int, latency_ms int, body string"
@@ -148,3 +149,80 @@ def test_a_run_that_was_logged_before_gets_its_later_attempts(spark, tmp_path):
     for n, status, want in [(1, 200, (1, "success")), (2, 500, (2, "partial"))]:
         spark.createDataFrame([attempt(n, status)], schema).write.mode("append").parquet(f"{root}/landed_payloads.parquet")
         assert [(r.fetches, r.status) for r in monitoring.run_log_build(spark, root).collect()] == [want]
+
+
+def statement(section, columns, rows):
+    """A statement table as company pages have it."""
+    head = "".join(f"<th>{c}</th>" for c in ["", *columns])
+    body = "".join(f"<tr><td>{label}&nbsp;+</td>" + "".join(f"<td>{v}</td>" for v in values) + "</tr>" for label, values in rows.items())
+    return f'<section id="{section}"><table><thead><tr>{head}</tr></thead><tbody>{body}</tbody></table></section>'
+
+
+ENTRY = '<li><span class="name">{}</span><span class="value">{}</span></li>'
+PAGE = (
+    '<ul id="top-ratios">' + ENTRY.format("Current Price", "₹ 100") + ENTRY.format("Face Value", "₹ 2.0") + "</ul>"
+    + statement("profit-loss", ["Mar 2023", "Mar 2024"], {
+        "Sales": [100, 200], "Operating Profit": [20, 55], "Interest": ["", 5], "Depreciation": [4, 5],
+        "Profit before tax": [8, 25], "Tax %": ["25%", "20%"], "Net Profit": [6, 20],
+    })
+    + statement("balance-sheet", ["Mar 2023", "Mar 2024"], {
+        "Equity Capital": [10, 10], "Reserves": [70, 90], "Borrowings": [50, 50], "Other Liabilities": [30, 40],
+        "Other Assets": [20, 60], "Total Assets": [160, 190],
+    })
+)
+
+
+def without_end_tags(page):
+    return re.sub("</(li|td|th|tr|thead|tbody)>", "", page)
+
+
+@pytest.mark.parametrize("page", [PAGE, without_end_tags(PAGE)], ids=["whole", "without end tags"])
+def test_ratios_of_a_page(spark, data_dir, tmp_path, page):
+    root = str(tmp_path)
+    land(spark, root, "company_page", [page], url="https://example.org/company/ACME/")
+    read(spark, os.path.join(data_dir, "sf0.001"), "quarterly_results").limit(0).write.parquet(f"{root}/quarterly_results.parquet")
+    before, now = research.financial_ratios(spark, root).orderBy("period_end_date").collect()
+    assert (before.period_end_date, now.period_end_date) == (dt.date(2023, 3, 31), dt.date(2024, 3, 31))
+    names = ["working_capital", "working_capital_days", "tax_rate_pct", "interest_cover", "cash_eps"]
+    assert [before[n] for n in names] == [-10.0, -36.5, 25.0, None, 2.0]
+    assert [now[n] for n in names] == [20.0, 36.5, 20.0, 6.0, 5.0]
+    names = ["market_cap", "price_earnings", "price_book", "price_sales", "ev_ebitda"]
+    assert [before[n] for n in names] == [None] * 5
+    assert [now[n] for n in names] == [500.0, 25.0, 5.0, 2.5, 10.0]
+
+
+def test_pages_may_omit_end_tags(spark, data_dir):
+    pages = read(spark, os.path.join(data_dir, "sf0.01"), "landed_payloads").where("http_status = 200")
+    for entity, rows in (("company_page", html_pages.company_page_rows), ("news_page", html_pages.news_rows)):
+        bodies = [r.body for r in pages.where(f"entity = '{entity}' and body is not null").collect()]
+        assert bodies
+        for body in bodies:
+            assert rows("p", without_end_tags(body)) == rows("p", body)
+
+
+def test_a_failing_second_store_leaves_the_first(spark, tmp_path):
+    batch = spark.createDataFrame([(1, "a"), (2, None)], "id int, text string")
+    first, second = f"{tmp_path}/first", f"{tmp_path}/second"
+    status = storage.dual_write(batch, first, second, fmt_secondary="no_such_format")
+    assert [row[2] for row in status] == ["ok", "failed"] and status[1][3]
+    assert sorted(map(tuple, spark.read.parquet(first).collect())) == [(1, "a"), (2, None)]
+    with pytest.raises(Exception):
+        storage.dual_write(batch, "no-such-store://first", second)
+    assert not os.path.exists(second)
+
+
+def test_factsheet_of_one_scheme(spark, data_dir, tmp_path):
+    root, source = str(tmp_path), os.path.join(data_dir, "sf0.001")
+    navs = [("F1", dt.date(2025, m, d), nav, i, dt.datetime(2025, 6, 1)) for i, (m, d, nav) in enumerate([(1, 30, 10.0), (1, 31, 20.0), (2, 27, 25.0)])]
+    schema = "scheme_code string, nav_date date, nav double, nav_id long, loaded_at timestamp"
+    like = read(spark, source, "nav_history").limit(0)
+    like.unionByName(spark.createDataFrame(navs, schema), allowMissingColumns=True).write.parquet(f"{root}/nav_history.parquet")
+    held = [("F1", dt.date(2025, 2, 28), kind, weight, weight * 2) for kind, weight in
+            [("Equity", 60.0), ("Equity", 10.0), ("Debt", 15.0), ("Money Market", 5.0), ("Cash", 10.0)]]
+    schema = "scheme_code string, as_of_month date, instrument_type string, weight_pct double, market_value_cr double"
+    like = read(spark, source, "fund_holdings").limit(0)
+    like.unionByName(spark.createDataFrame(held, schema), allowMissingColumns=True).write.parquet(f"{root}/fund_holdings.parquet")
+    january, february = funds.fund_factsheet(spark, root).orderBy("as_of_month").collect()
+    names = ["nav", "aum_cr", "ret_1m", "ret_1y", "equity_pct", "debt_pct", "cash_pct"]
+    assert [january[n] for n in names] == [20.0, None, None, None, None, None, None]
+    assert [february[n] for n in names] == [25.0, 200.0, 25.0, None, 70.0, 20.0, 10.0]
