@@ -408,11 +408,11 @@ def trade_spreads(spark: SparkSession, root: str) -> DataFrame:
         F.lead("price").over(order).isNull().alias("is_last"),
     )
 
-    def pair(now: F.Column, before: F.Column, earlier: F.Column) -> list[F.Column]:
+    def pair(now: F.Column, before: F.Column, earlier: F.Column) -> F.Column:
         whole = earlier.isNotNull()
-        return [F.when(whole, F.ln(now / before)).alias("r"), F.when(whole, F.ln(before / earlier)).alias("r_before")]
+        return F.struct(F.when(whole, F.ln(now / before)).alias("r"), F.when(whole, F.ln(before / earlier)).alias("r_before"))
 
-    inside = trades.select(*day, F.lit(1).alias("trades"), *pair(F.col("price"), F.col("p1"), F.col("p2")))
+    inside = trades.select(*day, F.lit(1).alias("trades"), pair(F.col("price"), F.col("p1"), F.col("p2")).alias("pair"))
 
     def only(condition: F.Column, price: str) -> F.Column:
         return F.max(F.when(condition, F.col(price)))
@@ -427,11 +427,11 @@ def trade_spreads(spark: SparkSession, root: str) -> DataFrame:
     earlier = Window.partitionBy(*day).orderBy("minute")
     minutes = minutes.withColumn("p1", F.lag("last").over(earlier))
     minutes = minutes.withColumn("p2", F.coalesce(F.lag("last_but_one").over(earlier), F.lag("last", 2).over(earlier)))
-    starts = minutes.select(*day, F.lit(0).alias("trades"), *pair(F.col("first"), F.col("p1"), F.col("p2")))
-    seconds = minutes.where("second is not null").select(
-        *day, F.lit(0).alias("trades"), *pair(F.col("second"), F.col("first"), F.col("p1"))
-    )
-    days = inside.unionByName(starts).unionByName(seconds).groupBy(*day).agg(
+    # Without a second trade, its returns are null and don't count.
+    starts = F.array(pair(F.col("first"), F.col("p1"), F.col("p2")), pair(F.col("second"), F.col("first"), F.col("p1")))
+    starts = minutes.select(*day, F.lit(0).alias("trades"), F.explode(starts).alias("pair"))
+    pairs = inside.unionByName(starts).select(*day, "trades", "pair.*")
+    days = pairs.groupBy(*day).agg(
         F.sum("trades").alias("trades"), F.count("r").alias("pairs"), F.covar_pop("r", "r_before").alias("covariance")
     )
     bounce = F.when(F.col("covariance") < 0, 2 * F.sqrt(-F.col("covariance")) * 10000)
