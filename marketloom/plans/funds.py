@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from marketloom.functions import cleaning as C
 from marketloom.operators.asof import asof_backward
 from marketloom.plans import common
 from marketloom.plans.reference import index_weights, nse_master
+from marketloom.session import ship_by_value
 from marketloom.tables import catalog
 
 BENCHMARK = "NIFTY 50"
@@ -95,7 +97,33 @@ def rolling_returns(spark: SparkSession, root: str, rows: int = YEAR_ROWS) -> Da
     )
 
 
-def _xirr(flows: F.Column, iterations: int = 200) -> F.Column:
+def _yearly_rates(days: pd.Series, amounts: pd.Series) -> pd.Series:
+    """The rate of each plan; all plans of a batch halve their brackets together."""
+    rates = np.full(len(days), np.nan)
+    size = np.array([0 if d is None else len(d) for d in days], dtype=np.int64)
+    some = np.flatnonzero(size)
+    if not len(some):
+        return pd.Series(rates)
+    size = size[some]
+    first = np.cumsum(size) - size
+    day, amount = np.concatenate(days.iloc[some].to_list()), np.concatenate(amounts.iloc[some].to_list())
+    years = (np.repeat(day[first + size - 1], size) - day) / 365.0
+
+    def npv(log_rate):
+        return np.add.reduceat(amount * np.exp(np.repeat(log_rate, size) * years), first)
+
+    lo, hi = np.full(len(some), -700.0), np.full(len(some), 700.0)
+    with np.errstate(over="ignore", invalid="ignore"):
+        solvable = (npv(lo) > 0) & (npv(hi) < 0)
+        for _ in range(200):
+            mid = (lo + hi) / 2
+            above = npv(mid) > 0
+            lo, hi = np.where(above, mid, lo), np.where(above, hi, mid)
+    rates[some] = np.where(solvable, np.expm1((lo + hi) / 2), np.nan)
+    return pd.Series(rates)
+
+
+def _xirr(flows: F.Column) -> F.Column:
     """Annual rate r with sum(cf * (1 + r) ** (-days / 365)) = 0, by bisection on log(1 + r).
 
     ``flows`` is an array of (days, cf) from the first flow, the last one at
@@ -103,23 +131,7 @@ def _xirr(flows: F.Column, iterations: int = 200) -> F.Column:
     compounded to the last day, which has the same root and can't overflow at
     low rates. Null when no rate solves it, for instance if all is lost.
     """
-    last = F.element_at(flows, -1)["days"]
-
-    def npv(log_rate):
-        return F.aggregate(flows, F.lit(0.0), lambda acc, f: acc + f["cf"] * F.exp(log_rate * (last - f["days"]) / 365.0))
-
-    lo, hi = -700.0, 700.0
-    init = F.struct(F.lit(lo).alias("lo"), F.lit(hi).alias("hi"))
-
-    def step(acc, _):
-        mid = (acc["lo"] + acc["hi"]) / 2
-        return F.when(npv(mid) > 0, F.struct(mid.alias("lo"), acc["hi"].alias("hi"))).otherwise(
-            F.struct(acc["lo"].alias("lo"), mid.alias("hi"))
-        )
-
-    root = F.aggregate(F.sequence(F.lit(1), F.lit(iterations)), init, step, lambda acc: F.expm1((acc["lo"] + acc["hi"]) / 2))
-    bracket = (npv(F.lit(lo)) > 0) & (npv(F.lit(hi)) < 0)
-    return F.when(bracket, root)
+    return F.pandas_udf(_yearly_rates, "double")(flows["days"], flows["cf"])
 
 
 def sip_returns(
@@ -542,3 +554,6 @@ def fund_factsheet(spark: SparkSession, root: str) -> DataFrame:
         "scheme_code", "as_of_month", "scheme_name", "amc_name", "category", "nav_date", "nav", "aum_cr",
         "ret_1m", "ret_1y", "vol_1y", "equity_pct", "debt_pct", "cash_pct",
     )
+
+
+ship_by_value(__import__(__name__, fromlist=["_"]))

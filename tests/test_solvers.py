@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import time
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from marketloom.plans import derivatives, funds
 from marketloom.tables import read
@@ -118,3 +120,23 @@ def test_implied_volatility_reprices_each_option(spark, data_dir, dataset):
         assert math.isclose(r.delta, norm_cdf(d1) - (0 if call else 1), rel_tol=1e-6, abs_tol=1e-9)
         checked += 1
     assert checked > 0
+
+
+def test_rates_of_many_plans_are_found_within_a_minute(spark):
+    """Plans made up to grow at a known rate, all in one partition, as a shuffle of small rows leaves them."""
+    day = F.transform(F.sequence(F.lit(0), F.lit(35)), lambda month: (month * 30).cast("double"))
+    plans = spark.range(0, 10_000, 1, 1).withColumn("rate", F.col("id") / 10_000 - 0.5)
+    value = F.aggregate(day, F.lit(0.0), lambda total, d: total + 5000 * F.pow(1 + F.col("rate"), (1080 - d) / 365))
+    buys = F.transform(day, lambda d: F.struct(d.alias("days"), F.lit(-5000.0).alias("cf")))
+    plans = plans.withColumn("flows", F.concat(buys, F.array(F.struct(F.lit(1080.0).alias("days"), value.alias("cf")))))
+    began = time.monotonic()
+    got = plans.select("rate", funds._xirr(F.col("flows")).alias("xirr")).toPandas()
+    assert time.monotonic() - began < 60
+    assert np.allclose(got.xirr, got.rate, rtol=1e-9, atol=1e-12)
+
+
+def test_plans_without_a_rate_have_none(spark):
+    rows = [(1, [(0.0, -100.0), (365.0, 0.0)]), (2, []), (3, None), (4, [(0.0, -100.0), (365.0, 121.0)])]
+    plans = spark.createDataFrame(rows, "id int, flows array<struct<days: double, cf: double>>")
+    got = {r.id: r.xirr for r in plans.select("id", funds._xirr(F.col("flows")).alias("xirr")).collect()}
+    assert (got[1], got[2], got[3]) == (None, None, None) and math.isclose(got[4], 0.21, rel_tol=1e-9)
