@@ -18,6 +18,7 @@ from marketloom.tables import catalog
 BENCHMARK = "NIFTY 50"
 YEAR_ROWS = 252
 BLOCK_SCHEMES = 400
+REPLAYED_SCHEMES = 50
 
 
 def stock_weights(holdings: DataFrame) -> DataFrame:
@@ -100,19 +101,60 @@ def fund_overlap(spark: SparkSession, root: str) -> DataFrame:
     return portfolio_overlaps(stock_weights(catalog(spark, root).fund_holdings))
 
 
-def replayed_days(portfolios: DataFrame, returns: DataFrame) -> DataFrame:
+def return_series(returns: DataFrame, key: str) -> DataFrame:
+    """One row per ``key`` with its returns ``r`` and their dates, as two arrays in the same order."""
+    known = returns.where("r is not null")
+    return known.groupBy(key).agg(F.collect_list(F.unix_date("trade_date")).alias("days"), F.collect_list("r").alias("returns"))
+
+
+def _days_of_block(held: pd.DataFrame, series: pd.DataFrame) -> pd.DataFrame:
+    """The daily returns of a block's portfolios from the series of its stocks and sectors."""
+    calendar = np.unique(np.concatenate([*series.days, np.empty(0, dtype=np.int32)]))
+    places = [np.searchsorted(calendar, days) for days in series.days]
+    stocks = {s: past for s, *past in zip(series.symbol, places, series.returns) if not pd.isna(s)}
+    sectors = {s: past for s, *past in zip(series.sector, places, series.returns) if not pd.isna(s)}
+    found = []
+    for (scheme, month), portfolio in held.groupby(["scheme_code", "as_of_month"]):
+        gain, total = np.zeros(len(calendar)), np.zeros(len(calendar))
+        for symbol, sector, weight in zip(portfolio.symbol, portfolio.sector, portfolio.weight.fillna(0)):
+            r, known = np.zeros(len(calendar)), np.zeros(len(calendar), dtype=bool)
+            # The stock's own returns replace those of its sector.
+            for at, returns in filter(None, (sectors.get(sector), stocks.get(symbol))):
+                r[at], known[at] = returns, True
+            gain += weight * r
+            total += weight * known
+        counts = total != 0
+        found.append(
+            pd.DataFrame({"scheme_code": scheme, "as_of_month": month, "day": calendar[counts], "r": gain[counts] / total[counts]})
+        )
+    return pd.concat(found) if found else pd.DataFrame(columns=["scheme_code", "as_of_month", "day", "r"])
+
+
+def replayed_days(portfolios: DataFrame, own: DataFrame, by_sector: DataFrame, block_schemes: int = REPLAYED_SCHEMES) -> DataFrame:
     """Each portfolio's return on every past day: the mean return of its stocks by weight.
 
-    ``portfolios`` has a scheme's stocks with their ``weight``; ``returns`` has
-    a return ``r`` per stock and day. A stock that every fund holds is joined
-    in twelve parts, one per calendar month.
+    ``portfolios`` has a scheme's stocks with their ``sector`` and ``weight``;
+    ``own`` and ``by_sector`` have a return ``r`` per day of each stock and each
+    sector. A stock without a return takes its sector's.
+
+    A row for every stock, day and fund would be many times the input. Instead,
+    schemes are dealt into blocks of about ``block_schemes``, and a block gets
+    one row with the whole series of each stock and sector that it needs.
     """
-    parts = portfolios.withColumn("part", F.explode(F.sequence(F.lit(1), F.lit(12))))
-    joined = parts.join(returns.withColumn("part", F.month("trade_date")), ["symbol", "part"])
-    days = joined.groupBy("scheme_code", "as_of_month", "trade_date").agg(
-        F.sum(F.col("weight") * F.col("r")).alias("gain"), F.sum("weight").alias("weight")
+    blocks = portfolios.agg(F.ceil(F.approx_count_distinct("scheme_code") / block_schemes).cast("int").alias("blocks"))
+    # A global aggregate is exactly one row.
+    dealt = portfolios.crossJoin(F.broadcast(blocks))
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("scheme_code"), F.col("blocks")).cast("int")).drop("blocks")
+    columns = ["block", "symbol", "sector", "days", "returns"]
+    none = F.lit(None).cast("string")
+    of_stocks = dealt.select("block", "symbol").distinct().join(return_series(own, "symbol"), "symbol").withColumn("sector", none)
+    of_sectors = dealt.select("block", "sector").distinct().join(return_series(by_sector, "sector"), "sector").withColumn("symbol", none)
+    # New names tell the columns apart from those of the portfolios.
+    series = of_stocks.select(*columns).union(of_sectors.select(*columns)).toDF(*columns)
+    days = dealt.groupBy("block").cogroup(series.groupBy("block")).applyInPandas(
+        _days_of_block, "scheme_code string, as_of_month date, day int, r double"
     )
-    return days.where("weight <> 0").select("scheme_code", "as_of_month", "trade_date", (F.col("gain") / F.col("weight")).alias("r"))
+    return days.select("scheme_code", "as_of_month", F.date_from_unix_date("day").alias("trade_date"), "r")
 
 
 def fund_stress_test(spark: SparkSession, root: str) -> DataFrame:
@@ -127,16 +169,10 @@ def fund_stress_test(spark: SparkSession, root: str) -> DataFrame:
     portfolios = weights.join(newest, ["scheme_code", "as_of_month"])
 
     moves = daily_moves(spark, root)
-    own = moves.select("symbol", "trade_date", (F.col("r") * 100).alias("own"), F.lit(None).cast("double").alias("sector_r"))
-    held = portfolios.select("symbol").distinct()
-    listed = nse_listings(cat).select("symbol", "sector").join(held, "symbol")
-    by_sector = listed.join(sector_days(moves, cat), "sector").select(
-        "symbol", "trade_date", F.lit(None).cast("double").alias("own"), F.col("ret_1d").alias("sector_r")
-    )
-    returns = own.join(held, "symbol", "left_semi").unionByName(by_sector).groupBy("symbol", "trade_date").agg(
-        F.coalesce(F.max("own"), F.max("sector_r")).alias("r")
-    )
-    days = replayed_days(portfolios, returns.where("r is not null"))
+    own = moves.select("symbol", "trade_date", (F.col("r") * 100).alias("r"))
+    by_sector = sector_days(moves, cat).select("sector", "trade_date", F.col("ret_1d").alias("r"))
+    listed = portfolios.join(nse_listings(cat).select("symbol", "sector"), "symbol", "left")
+    days = replayed_days(listed, own, by_sector)
     # A scheme has one row per trading day here.
     scheme = Window.partitionBy("scheme_code", "as_of_month")
     days = days.withColumn("tails", F.percentile("r", F.array(F.lit(0.01), F.lit(0.05))).over(scheme))

@@ -82,6 +82,39 @@ def test_stress_of_the_newest_portfolio(spark, data_dir, dataset):
         assert np.allclose(figures, [-p5, -p1, -every[every <= p5].mean(), every.min()])
 
 
+@pytest.mark.parametrize("block_schemes", [1, 3, 50])
+def test_replayed_days_are_the_same_in_any_number_of_blocks(spark, block_schemes):
+    rng = random.Random(3)
+    days = [JAN + dt.timedelta(n) for n in range(40)]
+    sector_of = {f"stock {i}": (None, "Banks", "Metals", "not traded")[i % 4] for i in range(16)}
+    own = {(s, day): rng.gauss(0, 2) for s in list(sector_of)[:10] for day in days if rng.random() > 0.3}
+    by_sector = {(s, day): rng.gauss(0, 1) for s in ("Banks", "Metals") for day in days[5:]}
+    held = {f"S{i}": {"stock 1": 2.5} | {s: rng.randint(1, 9) / 4 for s in rng.sample(list(sector_of), 5)} for i in range(12)}
+    held |= {"no returns": {"stock 11": 1.0}, "no weight": {"stock 2": 0.0}, "evened out": {"stock 13": 1.5, "stock 14": -1.5}}
+    want = {}
+    for scheme, stocks in held.items():
+        for day in days:
+            found = [(own.get((s, day), by_sector.get((sector_of[s], day))), w) for s, w in stocks.items()]
+            total = sum(w for r, w in found if r is not None)
+            if total:
+                want[(scheme, JAN, day)] = sum(r * w for r, w in found if r is not None) / total
+
+    table = lambda rows, key: spark.createDataFrame([(*k, r) for k, r in rows.items()], f"{key} string, trade_date date, r double")
+    rows = [(scheme, JAN, s, sector_of[s], w) for scheme, stocks in held.items() for s, w in stocks.items()]
+    portfolio = spark.createDataFrame(rows, "scheme_code string, as_of_month date, symbol string, sector string, weight double")
+    got = portfolios.replayed_days(portfolio, table(own, "symbol"), table(by_sector, "sector"), block_schemes).collect()
+    assert len(got) == len(want) and {tuple(r)[:3]: r.r for r in got} == pytest.approx(want)
+
+
+def test_a_stock_has_one_row_for_all_its_days(spark):
+    """However long the history is, so that funds can share it without a row per stock, day and fund."""
+    rows = [(f"stock {i}", JAN + dt.timedelta(n), None if n == 7 else float(n)) for i in range(3) for n in range(50)]
+    got = portfolios.return_series(spark.createDataFrame(rows, "symbol string, trade_date date, r double"), "symbol").collect()
+    first = (JAN - dt.date(1970, 1, 1)).days
+    assert sorted(r.symbol for r in got) == ["stock 0", "stock 1", "stock 2"]
+    assert all(dict(zip(r.days, r.returns)) == {first + n: float(n) for n in range(50) if n != 7} for r in got)
+
+
 def test_backtest_against_a_plain_loop(spark):
     rng = random.Random(11)
     days = [dt.date(2024, 1, 1) + dt.timedelta(n) for n in range(0, 300, 3)]
